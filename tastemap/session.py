@@ -1,0 +1,8 @@
+"""A Spark session for the command line. The library itself works in any session."""
+
+from pyspark.sql import SparkSession
+
+
+def open_session(name: str) -> SparkSession:
+    """Cluster address, connectors, credentials and ``spark.checkpoint.dir`` come from ``spark-submit``."""
+    return SparkSession.builder.appName(f"tastemap {name}").config("spark.ui.enabled", "false").getOrCreate()
