@@ -1,5 +1,7 @@
 """Reading, writing and checking JSON records."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, StructField, StructType
@@ -15,6 +17,13 @@ def parse_record(payload: Column, schema: StructType) -> Column:
     return F.from_json(closed, schema, {"allowSingleQuotes": "false"})
 
 
+def unquoted_float(payload: Column, name: str) -> Column:
+    """The parsed float ``name``. Spark's parser rejects quoted numbers, but takes the text "Infinity" for one."""
+    raw = F.try_variant_get(F.try_parse_json(payload.cast("string")), f"$.{name}", "variant")
+    is_quoted_infinity = (F.abs(name) == math.inf) & (F.schema_of_variant(raw) == "STRING")
+    return F.when(F.col(name).isNull() | is_quoted_infinity, None).otherwise(F.col(name))
+
+
 def format_record(columns: list[str]) -> Column:
     """The non-null ones of ``columns`` as a JSON object on a single line."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import FloatType, LongType, StructField, StructType
 
 from tastemap.entities import PURCHASE, TRANSACTIONS, Entity
-from tastemap.functions.records import bad_fields, format_record, is_blank, is_complete, parse_record
+from tastemap.functions.records import bad_fields, format_record, is_blank, is_complete, parse_record, unquoted_float
 from tastemap.operators.cleaning import drop_incomplete
 
 _REQUEST = StructType([StructField("user_id", LongType())])
@@ -56,4 +56,6 @@ def split_by_time(log: DataFrame, column: str, parts: int) -> list[DataFrame]:
 
 def _parse(rows: DataFrame, payload: str, schema: StructType, keep: Sequence[str]) -> DataFrame:
     # Behind a generator the JSON is parsed once; in a projection every pushed-down filter would parse it again.
-    return rows.select(*keep, F.inline_outer(F.array(parse_record(F.col(payload), schema))))
+    parsed = rows.select("*", F.inline_outer(F.array(parse_record(F.col(payload), schema))))
+    floats = {field.name: unquoted_float(F.col(payload), field.name) for field in schema if field.dataType == FloatType()}
+    return parsed.withColumns(floats).select(*keep, *schema.names)

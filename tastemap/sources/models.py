@@ -136,14 +136,19 @@ class ModelStore:
         """The number of the run in service, or 0."""
         return self._log.latest()[0]
 
+    def paths(self, run: int | None = None) -> tuple[str, str]:
+        """Where the model and the user table in service are, or those of an earlier ``run``."""
+        if not (run := run or self.latest_run()):
+            raise ModelNotFound(f"Nothing has been published under {self._root}")
+        folder = f"{self._root}/runs/{self._log.entry(run)['name']}"
+        return f"{folder}/model", f"{folder}/users"
+
     def release(self, run: int | None = None) -> Release:
         """The pair in service, or that of an earlier ``run``."""
         run = run or self.latest_run()
-        if not run:
-            raise ModelNotFound(f"Nothing has been published under {self._root}")
-        folder = f"{self._root}/runs/{self._log.entry(run)['name']}"
-        users = _from_lines(self._spark.read.schema(_USER_LINES).json(f"{folder}/users", mode="FAILFAST"))
-        return Release(run, load_model(self._spark, f"{folder}/model"), users)
+        model_path, users_path = self.paths(run)
+        lines = self._spark.read.schema(_USER_LINES).json(users_path, mode="FAILFAST")
+        return Release(run, load_model(self._spark, model_path), _from_lines(lines))
 
 
 def _as_vectors(rows: DataFrame, id_column: str) -> DataFrame:
