@@ -27,6 +27,11 @@ def cosine(left: str, right: str, size: int) -> Column:
     return F.expr(f"try_divide({_dot(left, right, size)}, {norms})")
 
 
+def rounded(score: Column, decimals: int) -> Column:
+    """The same as in NumPy, and without the detour through decimal text that makes ``round`` slow."""
+    return F.rint(score * 10**decimals) / 10**decimals
+
+
 def distance(left: str, right: str, size: int) -> Column:
     return F.sqrt(F.expr(" + ".join(f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(size))))
 

@@ -70,10 +70,10 @@ class CellTree:
     def _ceiling(self, queries: np.ndarray, nodes) -> np.ndarray:
         """An upper bound on the inner product of each query with any item under its node."""
         low, high = self._low[nodes], self._high[nodes]
-        gap = queries - np.clip(queries, low, high)
+        gap = queries - np.minimum(np.maximum(queries, low), high)
         lengths = np.einsum("ij,ij->i", queries, queries) + self._longest[nodes]
         by_distance = (lengths - np.einsum("ij,ij->i", gap, gap)) / 2
-        by_corner = np.einsum("ij,ij->i", queries, np.where(queries > 0, high, low))
+        by_corner = np.einsum("ij->i", np.maximum(queries * low, queries * high))
         return np.minimum(by_distance, by_corner) + _SLACK * lengths
 
     def _descend(self, roots: np.ndarray, goes_right: Callable) -> np.ndarray:

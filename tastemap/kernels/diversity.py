@@ -10,7 +10,9 @@ from tastemap.kernels.arrays import to_matrix
 from tastemap.kernels.matching import positions_by_value
 
 
-def pick_diverse(k: int, relevance: float, decimals: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pick_diverse(
+    k: int, relevance: float, decimals: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """``candidates`` lists a user's (product_id, similarity, vector) by ascending id, which settles ties."""
     for batch in batches:
         for count, rows in positions_by_value(pc.list_value_length(batch["candidates"]).to_numpy()).items():

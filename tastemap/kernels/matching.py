@@ -8,7 +8,7 @@ import numpy as np
 from tastemap.kernels.cells import CellTree
 
 # A block of this many queries by this many items is scored at once and fits the processor's cache.
-_BLOCK_QUERIES = 256
+_BLOCK_QUERIES = 128
 _BLOCK_ITEMS = 512
 
 
@@ -19,6 +19,10 @@ class Wanted(NamedTuple):
     exact_ranks: int
     decimals: int | None
 
+    @property
+    def resolution(self) -> float:
+        return 0.0 if self.decimals is None else 10.0**-self.decimals
+
     def rounded(self, scores: np.ndarray) -> np.ndarray:
         # Adding zero turns -0.0 into 0.0.
         return scores if self.decimals is None else scores.round(self.decimals) + 0.0
@@ -89,16 +93,19 @@ class ItemIndex:
     def _score_cell(self, cell, rows, queries, floor, bans, wanted: Wanted) -> Iterator[tuple]:
         """(rows, ids, scores) of the cell's items that may be among the best of the queries ``rows``."""
         members = self._members[cell]
-        items, kth = self._vectors[members].T, max(len(members) - wanted.k, 0)
-        rounding = 0 if wanted.decimals is None else 10.0**-wanted.decimals
+        items = np.ascontiguousarray(self._vectors[members].T)
         for start in range(0, len(rows), _BLOCK_QUERIES):
             block = rows[start : start + _BLOCK_QUERIES]
             scores = queries[block] @ items
             if bans is not None:
                 at, present = _find(block, bans[0])
                 scores[at[present], bans[1][present]] = -np.inf
-            least = np.maximum(np.partition(scores, kth, axis=1)[:, kth], floor[block]) - rounding
-            flat = np.flatnonzero(scores >= np.nan_to_num(least)[:, None])
+            keep = scores > np.nextafter(floor[block] - wanted.resolution, -np.inf)[:, None]
+            if np.count_nonzero(keep) > wanted.k * len(block):
+                # Members ascend by id, so this slight tilt breaks ties of the rounded scores the right way.
+                tilted = wanted.rounded(scores) - np.linspace(0, wanted.resolution / 2, len(members))
+                keep &= tilted >= np.partition(tilted, -wanted.k, axis=1)[:, -wanted.k, None]
+            flat = np.flatnonzero(keep)
             row, column = np.divmod(flat, len(members))
             yield block[row], self._ids[members[column]], wanted.rounded(scores.ravel()[flat])
 
@@ -125,7 +132,8 @@ def _find(ascending: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _keep_best(found: list[tuple], k: int) -> Matches:
     rows, ids, scores = map(np.concatenate, zip(*found))
-    order = np.lexsort((ids, -scores, rows))
-    ranks = np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) + 1
+    order = np.lexsort((ids, -scores, rows.astype(np.min_scalar_type(rows.max(initial=0)))))
+    counts = np.bincount(rows)
+    ranks = np.arange(len(order)) - np.repeat(counts.cumsum() - counts, counts) + 1
     kept = order[ranks <= k]
     return Matches(rows[kept], ids[kept], scores[kept], ranks[ranks <= k].astype(np.int32))

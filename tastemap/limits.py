@@ -21,7 +21,7 @@ class Limit:
 # A key with more rows than this is split over several tasks in joins and ordered scans.
 GROUP_ROWS = Limit("spark.tastemap.groupRows", 100_000)
 
-# Up to this many vectors are searched by broadcast; larger tables are cut into cells of this size.
+# Up to this many vectors are searched by broadcast; larger tables are cut into cells and shuffled.
 INDEX_ROWS = Limit("spark.tastemap.indexRows", 200_000)
 
 # Purchases that one task learns from in one training step.

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.vectors import vector_mean
 from tastemap.learning.skipgram import Model
-from tastemap.operators.skew import attach
+from tastemap.operators.skew import Salt, attach
 from tastemap.sources.scratch import materialize
 
-_EDGES_PER_TASK = 2_000_000
+_EDGES_PER_TASK = 1_000_000
 
 
 def mutual(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -58,15 +58,19 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     loops = nodes.selectExpr("id AS source", "id AS target", "0 AS weight")
     edges = materialize(edges.toDF("source", "target", "weight").unionByName(loops))
     edge_count, node_count = edges.agg(F.count("*"), F.count_if(F.col("weight") == 0)).first()
+    if not node_count:
+        return nodes.select("id", F.lit(0.0).alias("score"))
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     shares = attach(edges, totals, ["source"]).selectExpr("source", "target", "weight / greatest(total, 1) AS share")
     # Partitioned once, the edges stay in place and only scores move.
-    shares = shares.repartition(math.ceil(edge_count / _EDGES_PER_TASK) or 1, "source").persist()
+    salt = Salt(edges, ["source"])
+    shares = salt.spread(shares).repartition(math.ceil(edge_count / _EDGES_PER_TASK), *salt.keys).persist()
 
-    scores = totals.select("source", F.lit(1 / max(node_count, 1)).alias("score"))
-    for _ in range(iterations if node_count else 0):
+    scores = totals.select("source", F.lit(1 / node_count).alias("score"))
+    for _ in range(iterations):
         passed = Observation()
-        received = shares.join(scores, "source").groupBy("target").agg(F.expr("sum(share * score) AS received"))
+        flows = shares.join(salt.copy(scores), salt.keys)
+        received = flows.groupBy("target").agg(F.expr("sum(share * score) AS received"))
         received = materialize(received.observe(passed, F.sum("received").alias("total")))
         spread = (1 - damping * passed.get["total"]) / node_count
         scores = received.select(F.col("target").alias("source"), (spread + damping * F.col("received")).alias("score"))

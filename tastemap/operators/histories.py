@@ -19,13 +19,11 @@ def in_order(purchases: DataFrame) -> OrderedGroups:
 
 
 def history_parts(purchases: DataFrame, length: int = PART_LENGTH, entry: Column | str = "product_id") -> DataFrame:
-    """Whole histories in rows of bounded size: ``user_id``, ``part`` from 0, and up to ``length`` ``products``.
+    """Whole histories in rows of bounded size: ``user_id``, ``part`` and up to ``length`` ``products``.
 
-    ``entry`` is what stands for a purchase in the list.
+    Parts ascend from 0, possibly with gaps. ``entry`` is what stands for a purchase in the list.
     """
-    numbered = in_order(purchases).running(sums={"earlier": F.lit(1)}).rows
-    parts = numbered.groupBy("user_id", F.expr(f"earlier DIV {length}").alias("part"))
-    return parts.agg(collect_in_order(entry, ["earlier"]).alias("products"))
+    return in_order(purchases).in_parts(entry, length, "products")
 
 
 def whole_histories(parts: DataFrame) -> DataFrame:

@@ -57,5 +57,6 @@ def split_by_time(log: DataFrame, column: str, parts: int) -> list[DataFrame]:
 def _parse(rows: DataFrame, payload: str, schema: StructType, keep: Sequence[str]) -> DataFrame:
     # Behind a generator the JSON is parsed once; in a projection every pushed-down filter would parse it again.
     parsed = rows.select("*", F.inline_outer(F.array(parse_record(F.col(payload), schema))))
-    floats = {field.name: unquoted_float(F.col(payload), field.name) for field in schema if field.dataType == FloatType()}
-    return parsed.withColumns(floats).select(*keep, *schema.names)
+    floats = [field.name for field in schema if field.dataType == FloatType()]
+    checked = parsed.withColumns({name: unquoted_float(F.col(payload), name) for name in floats})
+    return checked.select(*keep, *schema.names)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tastemap.limits import GROUP_ROWS
 from tastemap.operators.skew import MARKS_PER_TASK, marks
+from tastemap.sources.scratch import materialize
 
 # Stretches get longer rather than more numerous than this, which bounds the broadcasts below.
 _MAX_CUTS = 65_536
@@ -85,6 +86,17 @@ class OrderedGroups:
         carried = tails.select(*self._stretch, before.alias(f"_{name}"))
         return scanned._carry_over(carried, {name: F.coalesce(last, name)})
 
+    def in_parts(self, value: Column | str, length: int, name: str) -> DataFrame:
+        """Each group as consecutive arrays ``name`` of up to ``length`` values.
+
+        ``part`` starts at 0 and ascends, but skips ahead at each stretch, so nothing has to be carried over.
+        """
+        inside, _ = self._windows(backwards=False)
+        first = F.expr("shiftleft(coalesce(_stretch, 0L), 32)") if self.is_cut else F.lit(0)
+        numbered = self.table.withColumn("_place", F.row_number().over(inside) - 1)
+        parts = numbered.groupBy(*self._stretch, (first + F.expr(f"_place DIV {length}")).alias("part"))
+        return parts.agg(collect_in_order(value, ["_place"]).alias(name)).drop("_stretch")
+
     @property
     def _stretch(self) -> list[str]:
         return [*self.keys, "_stretch"] if self.is_cut else self.keys
@@ -107,21 +119,14 @@ class OrderedGroups:
 
 def ordered_groups(rows: DataFrame, keys: list[str], order: list[str]) -> OrderedGroups:
     """Group ``rows`` by ``keys``, ascending in ``order``. These columns are never null and tell all rows apart."""
-    places = rows.select(*keys, *order)
-    stride = math.ceil(GROUP_ROWS.of(rows) / MARKS_PER_TASK)
-    long_groups = marks(places, stride).groupBy(*keys).count().where(F.col("count") >= MARKS_PER_TASK)
-    total, longest = long_groups.agg(F.sum("count"), F.max("count")).first()
-    if not total:
+    cuts = _cut_points(rows.select(*keys, *order), keys, order)
+    most = cuts.agg(F.max(F.size("_cuts"))).first()[0] if cuts is not None else None
+    if not most:
         return OrderedGroups(rows, keys, order, is_cut=False)
 
-    stride *= math.ceil(total / (MARKS_PER_TASK * _MAX_CUTS))
-    in_order = F.sort_array(F.collect_list(F.struct(*order)))
-    evenly_spaced = F.filter(in_order, lambda _, index: (index + 1) % MARKS_PER_TASK == 0)
-    cuts = marks(places, stride).groupBy(*keys).agg(evenly_spaced.alias("_cuts")).where(F.size("_cuts") > 0)
-
     # A row's stretch is the number of cuts up to it, found by bisection. It is null in an uncut group.
     table = rows.join(F.broadcast(cuts), keys, "left").withColumn("_stretch", F.when(F.col("_cuts").isNotNull(), 0))
-    for power in reversed(range((longest // MARKS_PER_TASK).bit_length())):
+    for power in reversed(range(most.bit_length())):
         passed = f"get(_cuts, _stretch + {2**power - 1}) <= struct({', '.join(order)})"
         table = table.withColumn("_stretch", F.expr(f"_stretch + IF({passed}, {2**power}, 0)"))
     return OrderedGroups(table.select(*rows.columns, "_stretch"), keys, order, is_cut=True)
@@ -137,3 +142,19 @@ def _accumulate(sums: Mapping[str, Column], nearest: Mapping[str, Column], windo
     passed = window.rowsBetween(Window.unboundedPreceding, -1)
     totals = {name: F.coalesce(F.sum(value).over(passed), F.lit(0)) for name, value in sums.items()}
     return totals | {name: F.last(value, ignorenulls=True).over(passed) for name, value in nearest.items()}
+
+
+def _cut_points(places: DataFrame, keys: list[str], order: list[str]) -> DataFrame | None:
+    """Per long group, the sorted array ``_cuts`` of the places at which a stretch begins; None if none is long."""
+    stride = math.ceil(GROUP_ROWS.of(places) / MARKS_PER_TASK)
+    sample = marks(places, stride).persist()
+    try:
+        long_groups = sample.groupBy(*keys).count().where(F.col("count") >= MARKS_PER_TASK)
+        if not (total := long_groups.agg(F.sum("count")).first()[0]):
+            return None
+        thinned = marks(sample, stride * math.ceil(total / (MARKS_PER_TASK * _MAX_CUTS)))
+        in_order = F.sort_array(F.collect_list(F.struct(*order)))
+        evenly_spaced = F.filter(in_order, lambda _, index: (index + 1) % MARKS_PER_TASK == 0)
+        return materialize(thinned.groupBy(*keys).agg(evenly_spaced.alias("_cuts")).where(F.size("_cuts") > 0))
+    finally:
+        sample.unpersist()

@@ -22,6 +22,23 @@ def pool(purchases: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def add_to_pool(pooled: DataFrame, purchases: DataFrame, model: Model) -> DataFrame:
+    """``pool`` for the buyers of further ``purchases``, given the earlier results of this function.
+
+    The rows also keep the vectors' ``total``, so that the outcome doesn't depend on how purchases were batched.
+    """
+    earlier = pooled.join(purchases.select("user_id").distinct(), "user_id", "left_semi").drop("vector")
+    added = _with_vectors(purchases, model, "left").selectExpr(
+        "user_id", "1 AS purchases", "nvl2(vector, 1, 0) AS known_purchases", "vector AS total"
+    )
+    totals = added.unionByName(earlier).groupBy("user_id").agg(
+        F.sum("purchases").alias("purchases"),
+        F.sum("known_purchases").alias("known_purchases"),
+        vector_sum("total", model.settings.size).alias("total"),
+    )
+    return totals.withColumn("vector", per_dimension("total[{i}] / purchases", model.settings.size))
+
+
 def pool_recent(purchases: DataFrame, model: Model, decay: float) -> DataFrame:
     """Per buyer, a ``vector`` in which each purchase weighs ``decay`` times as much as the next one.
 

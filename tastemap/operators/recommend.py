@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.functions.vectors import cosine, is_nonzero
+from tastemap.functions.vectors import cosine, is_nonzero, rounded
 from tastemap.kernels.diversity import pick_diverse
 from tastemap.learning.skipgram import Model
 from tastemap.operators.ordered import collect_in_order
@@ -86,7 +86,7 @@ def explain(lists: DataFrame, bought: DataFrame, model: Model) -> DataFrame:
     owned = owned.selectExpr("user_id", "product_id AS owned_id", "vector AS owned")
 
     is_same = F.col("owned_id") == F.col("product_id")
-    likeness = F.round(cosine("owned", "vector", model.settings.size), SIMILARITY_DECIMALS)
+    likeness = rounded(cosine("owned", "vector", model.settings.size), SIMILARITY_DECIMALS)
     reasons = (
         attach(owned, listed, ["user_id"])
         .select("user_id", "rank", is_same.alias("is_same"), (-likeness).alias("unlikeness"), "owned_id")

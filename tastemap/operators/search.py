@@ -1,8 +1,8 @@
 """Exact top-k search of one vector table for every row of another, without scoring all pairs.
 
-Up to ``spark.tastemap.indexRows`` items are indexed once and broadcast, so the queries are never shuffled.
-More items are cut into cells of that size. A query then goes to its most promising cell, and afterwards only
-to the few cells whose bounding box shows that they could improve its list. Both ways give the same rows.
+Up to ``spark.tastemap.indexRows`` items are indexed once and broadcast. More items are cut into cells and
+stay distributed. A query then goes to its most promising cell, and afterwards only to the few cells whose
+bounding box shows that they could improve its list. Both ways give the same rows.
 """
 
 import math
@@ -21,7 +21,7 @@ from tastemap.kernels.cells import CellTree
 from tastemap.kernels.matching import Wanted, positions_by_value
 from tastemap.limits import INDEX_ROWS
 from tastemap.operators.ranking import top_per_group
-from tastemap.operators.skew import attach, marks
+from tastemap.operators.skew import attach, estimated_bytes, marks
 from tastemap.sources.scratch import materialize
 
 SIMILARITY_DECIMALS = 6
@@ -31,6 +31,10 @@ _MAX_CELLS = 32_768
 _MAX_SHELVES = 4_096
 _SAMPLES_PER_CELL = 32
 
+# Cells are a fraction of what a task could hold, so that even the fewest make work for many tasks.
+_CELLS_PER_INDEX = 8
+_QUERY_BYTES_PER_TASK = 128 * 1024
+
 _MATCHES = "query_id bigint, shelf string, rank int, item_id bigint, score double"
 
 
@@ -99,7 +103,7 @@ class _Broadcast:
     def top(self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None) -> DataFrame:
         if excluded is not None:
             excluded = excluded.join(F.broadcast(self._item_ids), "item_id", "left_semi")
-        queries = _with_bans(queries, excluded, ["query_id"])
+        queries = _with_bans(queries, excluded, ["query_id"]).repartition(_tasks(queries), F.xxhash64("query_id"))
         return queries.mapInArrow(partial(search_tasks.search_indexes, self._indexes, wanted), _MATCHES)
 
 
@@ -108,8 +112,9 @@ class _Cells:
 
     def __init__(self, items: DataFrame, shelves: list[str], count: int):
         context = items.sparkSession.sparkContext
-        self._cell_rows = max(INDEX_ROWS.of(items), math.ceil(count / _MAX_CELLS))
-        sample = _by_shelf(marks(items, math.ceil(self._cell_rows / _SAMPLES_PER_CELL)).toArrow())
+        stride = math.ceil(max(INDEX_ROWS.of(items) / _CELLS_PER_INDEX, count / _MAX_CELLS) / _SAMPLES_PER_CELL)
+        self._cell_rows = stride * _SAMPLES_PER_CELL
+        sample = _by_shelf(marks(items, stride).toArrow())
         groups = {shelf: (rows["item_id"].to_numpy(), to_matrix(rows["vector"])) for shelf, rows in sample.items()}
         tree = CellTree([groups.get(shelf, (np.empty(0), np.empty(0))) for shelf in shelves], _SAMPLES_PER_CELL)
 
@@ -138,7 +143,9 @@ class _Cells:
         probes = _with_bans(probes, excluded, ["query_id", "cell"]).join(copies, "cell")
         probes = probes.withColumn("copy", F.pmod(F.xxhash64("query_id"), "copies"))
         items = self._items.join(copies, "cell").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
-        probes, items = (side.toDF(*side.columns).groupBy("cell", "copy") for side in (probes, items))
+        # Both sides descend from the probes; renaming gives them columns of their own, which cogroup needs.
+        tasks, tile = _tasks(probes), ["cell", "copy"]
+        probes, items = (side.toDF(*side.columns).repartition(tasks, *tile).groupBy(tile) for side in (probes, items))
         return probes.cogroup(items).applyInArrow(lambda left, right: search(left, right), schema)
 
 
@@ -154,6 +161,13 @@ def _partition(items: DataFrame) -> list[_Cells]:
     return parts
 
 
+def _tasks(queries: DataFrame) -> int:
+    """Searching takes far longer than moving a vector, so it gets much smaller tasks than Spark would choose."""
+    spark = queries.sparkSession
+    most = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(estimated_bytes(queries) // _QUERY_BYTES_PER_TASK + 1, most)
+
+
 def _extents(items: DataFrame) -> tuple[np.ndarray, ...]:
     size = vector_size(items)
     extents = items.groupBy("cell").agg(

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.limits import GROUP_ROWS
@@ -14,9 +14,6 @@ MARKS_PER_TASK = 16
 _MAX_SALTED_KEYS = 1_000
 _MAX_SALTS = 8_192
 
-# A stream cannot be sampled ahead, so all its keys are spread this far.
-_STREAM_SALTS = 16
-
 
 def marks(rows: DataFrame, stride: int) -> DataFrame:
     """About one row in ``stride``, to find out where the rows pile up. Results never depend on it.
@@ -26,10 +23,15 @@ def marks(rows: DataFrame, stride: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(stride)) == 0)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's figure: the file size of a stored table, and a generous estimate for one derived from it."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's stored size is within the session's broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= threshold
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -42,25 +44,29 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inne
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    salts = F.lit(_STREAM_SALTS) if rows.isStreaming else _salts_of_hot_keys(rows, keys)
-    if salts is None:
-        return rows.join(lookup, keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
-    """The number of tasks to spread a row's key over, or None if no key needs more than one."""
-    key = F.xxhash64(*keys)
-    busiest = (
-        marks(rows, math.ceil(GROUP_ROWS.of(rows) / MARKS_PER_TASK))
-        .groupBy(key.alias("key"))
-        .agg(F.ceil(F.count("*") / MARKS_PER_TASK).alias("tasks"))
-        .where("tasks > 1")
-        .orderBy(F.desc("tasks"))
-        .take(_MAX_SALTED_KEYS)
-    )
-    if not busiest:
-        return None
-    return F.when(key.isin([row.key for row in busiest]), min(busiest[0].tasks, _MAX_SALTS)).otherwise(1)
+    salt = Salt(rows, keys)
+    return salt.spread(rows).join(salt.copy(lookup), salt.keys, how).drop("_salt")
+
+
+class Salt:
+    """A way to spread the hot keys of ``rows`` over several tasks. Join on ``keys`` after applying it to both sides."""
+
+    def __init__(self, rows: DataFrame, keys: list[str]):
+        key = F.xxhash64(*keys)
+        hot = (
+            marks(rows, math.ceil(GROUP_ROWS.of(rows) / MARKS_PER_TASK))
+            .groupBy(key.alias("key"))
+            .agg(F.ceil(F.count("*") / MARKS_PER_TASK).alias("tasks"))
+            .where("tasks > 1")
+            .orderBy(F.desc("tasks"))
+            .take(_MAX_SALTED_KEYS)
+        )
+        salts = min(hot[0].tasks, _MAX_SALTS) if hot else 1
+        self._salts = F.when(key.isin([row.key for row in hot]), salts).otherwise(1)
+        self.keys = [*keys, "_salt"]
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salts))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))

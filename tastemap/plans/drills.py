@@ -36,6 +36,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run(number: int) -> DataFrame:
         start_ingest(spark, TRANSACTIONS, topic, folder, checkpoint).awaitTermination()
+        # Opening the table fixes its list of files, so these counts don't move with later runs.
         return read_landed(spark, folder, TRANSACTIONS.schema).selectExpr(
             f"{number} AS run",
             "count(*) AS landed_rows",
@@ -44,11 +45,10 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     topic.deliver(first)
-    reports = [run(1).first()]
+    after_first = run(1)
     topic.deliver(second)
     _die_after_writing(decode(topic.stream(spark), TRANSACTIONS), folder, checkpoint)
-    reports += [run(2).first(), run(3).first()]
-    return spark.createDataFrame(reports, "run int, landed_rows bigint, complete_rows bigint, purchases bigint")
+    return after_first.unionByName(run(2)).unionByName(run(3))
 
 
 def republish_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:

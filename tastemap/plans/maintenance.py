@@ -36,14 +36,14 @@ def compact(spark: SparkSession, landed_folder: str, target: str) -> DataFrame:
     been counted; other days stay.
     """
     purchases = clean(read_landed(spark, landed_folder, TRANSACTIONS.required_schema), TRANSACTIONS).persist()
-    table = VersionedTable(spark, target, _BY_DAY, key=["day"], partition_by=["day"])
+    table = VersionedTable(spark, target, _BY_DAY, partition_by="day")
 
     def check_count(written: DataFrame) -> None:
         if (found := written.count()) != (expected := purchases.count()):
             raise RuntimeError(f"Read back {found} of {expected} purchases; {target} is left as it was")
 
     try:
-        table.upsert(purchases.withColumn("day", day_of(purchase_time())), check=check_count)
+        table.replace_partitions(purchases.withColumn("day", day_of(purchase_time())), check=check_count)
     finally:
         purchases.unpersist()
     return table.read()
@@ -60,12 +60,13 @@ def publish_messages(spark: SparkSession, data_dir: str, topics: Mapping[str, To
     shop = Shop(spark, data_dir)
     topics = topics or {entity.name: JsonLines(scratch_folder(spark, entity.topic)) for entity in ENTITIES}
     map_concurrently(spark, lambda entity: publish_records(shop.landed(entity), topics[entity.name]), ENTITIES)
+    text = F.col("value").cast("string")
     published = (
-        decode(topics[entity.name].read(spark), entity, keep=["value"]).select(
+        topics[entity.name].read(spark).select(
             F.lit(entity.topic).alias("topic"),
-            F.col(entity.id_column).alias("record_id"),
-            F.array_join(F.json_object_keys(F.col("value").cast("string")), ",").alias("fields"),
-            F.col("value").cast("string"),
+            F.get_json_object(text, f"$.{entity.id_column}").cast("bigint").alias("record_id"),
+            F.array_join(F.json_object_keys(text), ",").alias("fields"),
+            text,
         )
         for entity in ENTITIES
     )

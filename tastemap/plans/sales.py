@@ -25,12 +25,12 @@ class ReachTable:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "product_id bigint, period string, sketch binary"
-        self._table = VersionedTable(spark, path, schema, key=["period"])
+        self._table = VersionedTable(spark, path, schema, partition_by="period")
 
     def record(self, period: str, transactions: DataFrame) -> None:
         """Summarise a period's transactions, replacing an earlier summary of that period."""
         sketches = buyer_sketches(drop_incomplete(transactions, TRANSACTIONS))
-        self._table.upsert(sketches.withColumn("period", F.lit(period)))
+        self._table.replace_partitions(sketches.withColumn("period", F.lit(period)))
 
     def buyers(self) -> DataFrame:
         """Estimated distinct ``buyers`` per product and period, and over 'all' periods."""

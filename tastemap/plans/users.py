@@ -78,7 +78,8 @@ def lookup_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vector of every user that a valid request asks for; unknown users are reported too."""
     shop = Shop(spark, data_dir)
     found = lookup_users(decode_requests(shop.requests()), shop.users.vectors)
-    return found.select("user_id", "requests", "found", F.col("purchases").alias("history_length"), *components("vector"))
+    history_length = F.col("purchases").alias("history_length")
+    return found.select("user_id", "requests", "found", history_length, *components("vector"))
 
 
 def upsert_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

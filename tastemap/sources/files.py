@@ -4,6 +4,7 @@ import json
 import posixpath
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -29,9 +30,9 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def has_files(spark: SparkSession, folder: str) -> bool:
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     system, location = resolve(spark, folder)
-    return system.listFiles(location, False).hasNext()
+    return (entry.getPath().getName() for entry in system.listStatus(location))
 
 
 def qualified(spark: SparkSession, path: str) -> str:

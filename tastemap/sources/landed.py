@@ -61,7 +61,7 @@ def prepare_for_stream(spark: SparkSession, folder: str, checkpoint: str) -> Non
         raise ValueError(f"The checkpoint {checkpoint} must lie outside the landed folder {folder}")
     if files.exists(spark, f"{folder}/{_STREAM_LOG}"):
         # With a new checkpoint the sink would silently skip every batch whose number it has seen before.
-        if files.has_files(spark, f"{folder}/{_STREAM_LOG}") and not files.exists(spark, f"{checkpoint}/offsets"):
+        if not files.exists(spark, f"{checkpoint}/offsets") and any(files.names_in(spark, f"{folder}/{_STREAM_LOG}")):
             raise ValueError(f"{folder} was landed under another checkpoint than {checkpoint}")
     elif files.exists(spark, folder) and not files.exists(spark, f"{folder}/{_EARLIER_FILES}"):
         if names := [unquote(posixpath.basename(uri)) for uri in spark.read.text(folder).inputFiles()]:

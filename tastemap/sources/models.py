@@ -37,7 +37,7 @@ class ModelNotFound(FileNotFoundError):
 
 @dataclass(frozen=True)
 class UserTable:
-    """``vectors`` has ``user_id``, ``purchases`` and ``vector``; ``histories`` has ``user_id``, ``part``, ``products``."""
+    """``vectors`` has ``user_id``, ``purchases`` and ``vector``; ``histories`` is as ``history_parts`` gives it."""
 
     vectors: DataFrame
     histories: DataFrame
@@ -90,8 +90,7 @@ def save_users(users: UserTable, path: str) -> None:
     A user's first line has the vector and the start of the history; a long history goes on in further lines.
     """
     heads = users.vectors.select("user_id", F.lit(0).cast("bigint").alias("part"), "purchases", "vector")
-    first, further = users.histories.where("part = 0"), users.histories.where("part > 0")
-    first.join(heads, ["user_id", "part"]).unionByName(further, allowMissingColumns=True).write.json(path)
+    users.histories.join(heads, ["user_id", "part"], "left").write.json(path, ignoreNullFields=True)
 
 
 def load_users(spark: SparkSession, path: str) -> UserTable:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tastemap.entities import PURCHASE, TRANSACTIONS
 from tastemap.functions.times import day_of, purchase_time
 from tastemap.operators.cleaning import drop_incomplete
+from tastemap.sources.scratch import materialize
 from tastemap.sources.versioned import VersionedTable
 
 _SCHEMA = (
@@ -13,35 +14,26 @@ _SCHEMA = (
     "first_arrived_at timestamp_ntz, day string"
 )
 
-# With more days than this, pruning saves little and the whole table is read.
-_MAX_PRUNED_DAYS = 1_000
-
 
 class PurchaseLog:
-    """Purchases by day. Copies share their timestamp, so a merge reads only the days that it brings."""
+    """Purchases by ``day``. Copies share their timestamp, so a merge reads only the days that it brings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, _SCHEMA, partition_by=["day"])
+        self.table = VersionedTable(spark, path, _SCHEMA, partition_by="day")
 
     def read(self) -> DataFrame:
         return self.table.read().drop("day")
 
-    def on_days(self, days: DataFrame) -> DataFrame:
-        """At least the purchases on the days in ``days.day``, with their ``day``."""
-        return prune_days(self.table.read(), days)
-
     def merge(self, transactions: DataFrame) -> None:
         """Insert the unseen purchases among ``transactions``, with their earliest ``arrived_at`` if there is one."""
         arrival = F.col("arrived_at") if "arrived_at" in transactions.columns else F.lit(None).cast("timestamp_ntz")
-        complete = drop_incomplete(transactions, TRANSACTIONS)
-        day = day_of(purchase_time()).alias("day")
-        fresh = complete.groupBy(*PURCHASE).agg(F.min(arrival).alias("first_arrived_at"))
+        purchases = (
+            drop_incomplete(transactions, TRANSACTIONS)
+            .groupBy(*PURCHASE)
+            .agg(F.min(arrival).alias("first_arrived_at"))
+            .withColumn("day", day_of(purchase_time()))
+        )
         if self.table.exists():
-            fresh = fresh.join(self.on_days(complete.select(day)), PURCHASE, "left_anti")
-        self.table.append(fresh.select("*", day))
-
-
-def prune_days(table: DataFrame, days: DataFrame) -> DataFrame:
-    """Skip the partitions of ``table`` whose ``day`` is not in ``days``, where that pays."""
-    wanted = [row.day for row in days.select("day").distinct().take(_MAX_PRUNED_DAYS + 1)]
-    return table if len(wanted) > _MAX_PRUNED_DAYS else table.where(F.col("day").isin(wanted))
+            purchases = materialize(purchases)
+            purchases = purchases.join(self.table.read(partitions_of=purchases), PURCHASE, "left_anti")
+        self.table.append(purchases)

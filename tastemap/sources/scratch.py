@@ -31,20 +31,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free the scratch folders made in this block when it ends, so that endless jobs don't pile them up."""
+def scratch_scope() -> Iterator[ExitStack]:
+    """Free the scratch folders made in this block when it ends, so that endless jobs don't pile them up.
+
+    To keep them for longer, take them over with ``pop_all()`` on the yielded stack.
+    """
     with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        token = _scope.set(scope)
+        try:
+            yield scope
+        finally:
+            _scope.reset(token)
 
 
-def materialize(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``table`` once and continue from the stored copy.
+def materialize(table: DataFrame, partition_by: Sequence[str] = (), session: SparkSession | None = None) -> DataFrame:
+    """Compute ``table`` once and continue from the stored copy, by default in the same session.
 
     This cuts lineage in a way that survives the loss of executors. Unlike ``checkpoint()``, the copy
     is columnar and tells the optimizer its true size.
     """
-    spark = table.sparkSession
+    spark = session or table.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
     table.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(table.schema).parquet(path)

@@ -6,16 +6,18 @@ table. Files are never rewritten or deleted.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemap.operators.skew import attach
-from tastemap.sources.files import CommitLog
+from tastemap.sources import files
 
 # This many changes are folded into one folder, this many of those into one again, and so on.
 _FOLD = 8
@@ -28,100 +30,136 @@ class Delivery(NamedTuple):
     number: int
 
 
+class _Change(NamedTuple):
+    """A data folder, how often its rows were folded, and which of its subfolders count ('' for all of it)."""
+
+    name: str
+    folds: int
+    partitions: list[str]
+
+    def keeping(self, is_kept: Callable[[str], bool]) -> "_Change":
+        return self._replace(partitions=list(filter(is_kept, self.partitions)))
+
+
 class VersionedTable:
-    """A table at ``path`` with one writer. ``key`` is what ``upsert`` replaces by; it may have several rows."""
+    """A table at ``path`` with one writer.
+
+    Give it either the ``key`` that ``upsert`` replaces by, which may have several rows, or a text column
+    with few values to ``partition_by``, or neither.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), partition_by: str | None = None
     ):
-        self._spark, self._path, self._key, self._partition_by = spark, path, list(key), list(partition_by)
-        self._columns = StructType.fromDDL(schema).names
+        self._spark, self._path, self._key, self._partition_by = spark, path, list(key), partition_by
         self._stored_schema = StructType.fromDDL(f"{schema}, _removed boolean")
-        self._log = CommitLog(spark, f"{path}/commits")
+        self._log = files.CommitLog(spark, f"{path}/commits")
 
     def exists(self) -> bool:
         return self._log.latest()[0] > 0
 
-    def has_applied(self, delivery: Delivery) -> bool:
-        return delivery.number <= self._log.latest()[1].get("applied", {}).get(delivery.source, -1)
+    def read(self, partitions_of: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or only the partitions that occur in another table's column of that name.
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later commits don't affect the result. Empty if nothing was committed."""
-        changes = self._log.latest()[1].get("changes", [])
-        return self._resolve(changes).where("NOT _removed").select(*self._columns)
+        Later commits don't affect the result. It is empty if nothing was committed.
+        """
+        changes = _changes_in(self._log.latest()[1])
+        if partitions_of is not None:
+            values = {name: unquote(name.partition("=")[2]) for change in changes for name in change.partitions}
+            column = F.col(self._partition_by)
+            stored = partitions_of.select(column).where(column.isin(list(values.values())))
+            wanted = {value for (value,) in stored.distinct().collect()}
+            changes = [change.keeping(lambda name: values[name] in wanted) for change in changes]
+        return self._visible(changes)
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(rows.withColumn("_removed", F.lit(False)), delivery, keep_earlier=False)
+        if not self._has_applied(delivery):
+            with self._commit(delivery) as changes:
+                changes[:] = [self._write(rows)]
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add rows to a table without a key."""
-        if self._key:
-            raise TypeError(f"{self._path} has a key; use upsert")
-        self._commit(rows.withColumn("_removed", F.lit(False)), delivery)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        delivery: Delivery | None = None,
-        cleared: DataFrame | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Remove the stored rows of every key in ``rows`` or ``cleared``, and add ``rows``.
-
-        ``check`` is given the new rows as read back from storage, and can raise to stop the commit.
-        """
+        if not self._has_applied(delivery):
+            with self._commit(delivery) as changes:
+                changes.append(self._write(rows))
+
+    def upsert(self, rows: DataFrame, delivery: Delivery | None = None, cleared: DataFrame | None = None) -> None:
+        """Remove the stored rows of every key in ``rows`` or ``cleared``, and add ``rows``."""
         if not self._key:
-            raise TypeError(f"{self._path} has no key; use append")
-        change = rows.withColumn("_removed", F.lit(False))
+            raise TypeError(f"{self._path} has no key to upsert by")
         if cleared is not None and self.exists():
             removals = cleared.select(*self._key).distinct().withColumn("_removed", F.lit(True))
-            change = change.unionByName(removals, allowMissingColumns=True)
-        self._commit(change, delivery, check)
+            rows = rows.unionByName(removals, allowMissingColumns=True)
+        self.append(rows, delivery)
+
+    def replace_partitions(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Replace the partitions that occur in ``rows``. ``check`` gets them as read back, and can raise to stop it."""
+        with self._commit(None) as changes:
+            new = self._write(rows)
+            if check:
+                check(self._visible([new]))
+            changes[:] = [*(change.keeping(lambda name: name not in new.partitions) for change in changes), new]
 
     def live_folders(self) -> list[str]:
         """The folders that the table consists of. Others under ``data`` can go once no reader needs them."""
-        return [self._folder(change) for change in self._log.latest()[1].get("changes", [])]
+        return [folder for change in _changes_in(self._log.latest()[1]) for folder in self._folders(change)]
+
+    def _has_applied(self, delivery: Delivery | None) -> bool:
+        return bool(delivery) and delivery.number <= self._log.latest()[1].get("applied", {}).get(delivery.source, -1)
 
-    def _commit(
-        self, rows: DataFrame, delivery: Delivery | None, check: Callable | None = None, keep_earlier: bool = True
-    ) -> None:
-        if delivery and self.has_applied(delivery):
-            return
+    @contextmanager
+    def _commit(self, delivery: Delivery | None) -> Iterator[list[_Change]]:
+        """Yield the table's changes, oldest first, and commit the edited list unless the block fails."""
         number, state = self._log.latest()
-        changes = state.get("changes", []) if keep_earlier else []
-        changes.append(self._write(rows, folds=0))
-        if check:
-            check(self._resolve(changes[-1:]).where("NOT _removed"))
-        while len(changes) >= _FOLD and changes[-_FOLD]["folds"] == changes[-1]["folds"]:
-            folded = self._resolve(changes[-_FOLD:])
-            changes[-_FOLD:] = [self._write(folded, changes[-1]["folds"] + 1)]
+        yield (changes := _changes_in(state))
+        changes = [change for change in changes if change.partitions]
+        while len(changes) >= _FOLD and changes[-_FOLD].folds == changes[-1].folds:
+            changes[-_FOLD:] = [self._write(self._resolve(changes[-_FOLD:]), changes[-1].folds + 1)]
         applied = state.get("applied", {}) | (dict([delivery]) if delivery else {})
-        self._log.append(number + 1, {"changes": changes, "applied": applied})
+        self._log.append(number + 1, {"changes": [change._asdict() for change in changes], "applied": applied})
 
-    def _write(self, rows: DataFrame, folds: int) -> dict:
-        change = {"name": uuid.uuid4().hex, "folds": folds}
+    def _write(self, rows: DataFrame, folds: int = 0) -> _Change:
+        name = uuid.uuid4().hex
+        if "_removed" not in rows.columns:
+            rows = rows.withColumn("_removed", F.lit(None))
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._stored_schema))
-        if self._partition_by:
-            # Few files per partition, while a very large partition is still split over tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.partitionBy(*self._partition_by).parquet(self._folder(change))
-        return change
-
-    def _resolve(self, changes: list[dict]) -> DataFrame:
+        if not self._partition_by:
+            (rows.hint("rebalance") if folds else rows).write.parquet(self._root(name))
+            return _Change(name, folds, [""])
+        # Rebalancing gives few files per partition, and still splits a very large partition over tasks.
+        rows.hint("rebalance", self._partition_by).write.parquet(self._root(name), partitionBy=self._partition_by)
+        written = files.names_in(self._spark, self._root(name))
+        return _Change(name, folds, sorted(entry for entry in written if entry.startswith(f"{self._partition_by}=")))
+
+    def _visible(self, changes: list[_Change]) -> DataFrame:
+        return self._resolve(changes).where(F.col("_removed").isNull()).drop("_removed")
+
+    def _resolve(self, changes: list[_Change]) -> DataFrame:
         """The rows, removals included, of consecutive changes. For each key the newest change wins."""
-        if not changes:
-            return self._spark.createDataFrame([], self._stored_schema).limit(0)
         parts = [
-            self._spark.read.schema(self._stored_schema).parquet(self._folder(change)).withColumn("_age", F.lit(age))
-            for age, change in enumerate(reversed(changes))
+            self._spark.read.schema(self._stored_schema)
+            .option("basePath", self._root(change.name))
+            .parquet(*self._folders(change))
+            .withColumn("_change", F.lit(number))
+            for number, change in enumerate(changes)
+            if change.partitions
         ]
+        if not parts:
+            return self._spark.createDataFrame([], self._stored_schema).limit(0)
         rows = reduce(DataFrame.unionByName, parts)
         if self._key and len(parts) > 1:
             # The oldest folder is the largest and supersedes nothing, so its keys are not gathered.
-            newer = reduce(DataFrame.unionByName, parts[:-1]).groupBy(*self._key).agg(F.min("_age").alias("_newest"))
-            rows = attach(rows, newer, self._key, "left").where("_age = coalesce(_newest, _age)")
+            newest = reduce(DataFrame.unionByName, parts[1:]).groupBy(*self._key).agg(F.max("_change").alias("_newest"))
+            rows = attach(rows, newest, self._key, "left").where("_change = coalesce(_newest, _change)")
         return rows.select(*self._stored_schema.names)
 
-    def _folder(self, change: dict) -> str:
-        return f"{self._path}/data/{change['name']}"
+    def _root(self, name: str) -> str:
+        return f"{self._path}/data/{name}"
+
+    def _folders(self, change: _Change) -> list[str]:
+        return [f"{self._root(change.name)}/{partition}" for partition in change.partitions]
+
+
+def _changes_in(state: dict) -> list[_Change]:
+    return [_Change(**change) for change in state.get("changes", [])]

@@ -79,8 +79,8 @@ def start_vocabulary_watch(
 def start_health(spark: SparkSession, topics: Mapping[str, Topic], folder: str, every: str | None = None) -> StreamJob:
     """Keep, per entity and half hour of arrival, the volume and the unreadable and late messages."""
     table = VersionedTable(spark, f"{folder}/health", _HEALTH, key=["entity", "window_start"])
-    judged = reduce(DataFrame.unionByName, (_judge(topics[entity.name].stream(spark), entity) for entity in ENTITIES))
-    health = judged.groupBy("entity", "window_start").agg(
+    flags = reduce(DataFrame.unionByName, (_assess(topics[entity.name].stream(spark), entity) for entity in ENTITIES))
+    health = flags.groupBy("entity", "window_start").agg(
         F.count("*").alias("messages"),
         F.sum("size").alias("total_bytes"),
         F.count_if("is_unreadable").alias("unreadable"),
@@ -134,8 +134,9 @@ def stream_heavy_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_buyers(start_buyer_summary(messages, scratch_folder(spark, "buyers")).finish())
 
 
-def _judge(messages: DataFrame, entity: Entity) -> DataFrame:
-    is_late = F.col("arrived_at") > purchase_time() + minutes(TIMELY_MINUTES) if entity is TRANSACTIONS else F.lit(False)
+def _assess(messages: DataFrame, entity: Entity) -> DataFrame:
+    sent_at = purchase_time() if entity is TRANSACTIONS else F.col("arrived_at")
+    is_late = F.col("arrived_at") > sent_at + minutes(TIMELY_MINUTES)
     return decode(messages, entity, ["arrived_at", "value"]).select(
         F.lit(entity.name).alias("entity"),
         half_hour_of(F.col("arrived_at")).alias("window_start"),

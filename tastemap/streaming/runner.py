@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastemap.sources import files
-from tastemap.sources.scratch import scratch_scope
+from tastemap.sources.scratch import materialize, scratch_scope
 from tastemap.sources.topics import Topic
 from tastemap.sources.versioned import Delivery, VersionedTable
 
@@ -25,6 +25,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = threading.Lock()
 
@@ -54,19 +55,17 @@ def for_each_batch(
 
     After a stop the last batch may come again, under the same ``Delivery``; tables then skip it.
     """
-    checkpoint = f"{folder}/checkpoint"
+    spark, checkpoint = stream.sparkSession, f"{folder}/checkpoint"
 
     def run(batch: DataFrame, number: int) -> None:
-        stream_id = files.read_json(batch.sparkSession, f"{checkpoint}/metadata")["id"]
-        try:
-            # Spark saves a batch's state only if all its rows are consumed, even when ``handle`` skips them.
-            if batch.persist().count():
-                with scratch_scope():
-                    handle(batch, Delivery(stream_id, number))
-        finally:
-            batch.unpersist()
-
-    with _state_defaults(stream.sparkSession):
+        delivery = Delivery(files.read_json(spark, f"{checkpoint}/metadata")["id"], number)
+        with scratch_scope():
+            # A stateful batch must be computed exactly once and in full, however often ``handle`` reads it.
+            # The copy is opened in the caller's session, since the stream's own one cannot plan adaptively.
+            if not (rows := materialize(batch, session=spark)).isEmpty():
+                handle(rows, delivery)
+
+    with _state_defaults(spark):
         return start(stream.writeStream.outputMode("update").foreachBatch(run), checkpoint, every)
 
 
@@ -89,8 +88,12 @@ def tagged_union(spark: SparkSession, topics: Mapping[str, Topic]) -> DataFrame:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open while a stream starts, which is when it copies them."""
+    defaults = dict(_STATE_DEFAULTS)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+        # Each state partition commits files in every batch, and is never merged; one per core is enough.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        missing = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        missing = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
         for key, value in missing.items():
             spark.conf.set(key, value)
         try:

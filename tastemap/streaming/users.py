@@ -1,6 +1,6 @@
 """Tables with one entry per user that follow the streams: profile, vector and top ten.
 
-The running totals live in Spark's state store, so a batch costs only as much as the users it touches.
+A batch recomputes and rewrites only the users it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +10,15 @@ from tastemap.functions.vectors import components
 from tastemap.learning.skipgram import Model
 from tastemap.operators.catalog import latest_records
 from tastemap.operators.messages import decode_purchases
-from tastemap.operators.pooling import pool
+from tastemap.operators.pooling import add_to_pool
 from tastemap.operators.recommend import LIST_LENGTH, as_recommendations, product_search
-from tastemap.sources.scratch import scratch_folder
+from tastemap.sources.scratch import materialize, scratch_folder
 from tastemap.sources.shop import Shop
 from tastemap.sources.versioned import Delivery, VersionedTable
 from tastemap.streaming.runner import StreamJob, for_each_batch
 
 _PROFILES = "user_id bigint, name string, age int, gender string, updated_at timestamp_ntz, messages bigint"
-_VECTORS = "user_id bigint, purchases bigint, known_purchases bigint, vector array<double>"
+_VECTORS = "user_id bigint, purchases bigint, known_purchases bigint, total array<double>, vector array<double>"
 _LISTS = "user_id bigint, rank int, product_id string, similarity double"
 
 
@@ -31,23 +31,29 @@ def start_profiles(user_messages: DataFrame, folder: str, every: str | None = No
 
 def start_vectors(transaction_messages: DataFrame, model: Model, folder: str, every: str | None = None) -> StreamJob:
     """Keep each buyer's mean vector under ``model``."""
-    table = VersionedTable(transaction_messages.sparkSession, f"{folder}/vectors", _VECTORS, key=["user_id"])
-    vectors = pool(decode_purchases(transaction_messages), model)
-    return StreamJob(for_each_batch(vectors, table.upsert, folder, every), table)
+    vectors = _vector_table(transaction_messages.sparkSession, folder)
+
+    def update(purchases: DataFrame, delivery: Delivery) -> None:
+        vectors.upsert(add_to_pool(vectors.read(), purchases, model), delivery)
+
+    return StreamJob(for_each_batch(decode_purchases(transaction_messages), update, folder, every), vectors)
 
 
 def start_lists(
     transaction_messages: DataFrame, model: Model, folder: str, every: str | None = None, k: int = LIST_LENGTH
 ) -> StreamJob:
     """Replace the list of every user who buys. One whose vector cancels to zero loses their list."""
-    table = VersionedTable(transaction_messages.sparkSession, f"{folder}/lists", _LISTS, key=["user_id"])
+    vectors = _vector_table(transaction_messages.sparkSession, folder)
+    lists = VersionedTable(transaction_messages.sparkSession, f"{folder}/lists", _LISTS, key=["user_id"])
     search = product_search(model)
 
-    def replace_lists(buyers: DataFrame, delivery: Delivery) -> None:
-        table.upsert(as_recommendations(search.top(buyers, "user_id", k)), delivery, cleared=buyers)
+    def update(purchases: DataFrame, delivery: Delivery) -> None:
+        buyers = materialize(add_to_pool(vectors.read(), purchases, model))
+        # The vectors come last, so a batch that is repeated for the lists' sake still starts from the old ones.
+        lists.upsert(as_recommendations(search.top(buyers, "user_id", k)), delivery, cleared=buyers)
+        vectors.upsert(buyers, delivery)
 
-    vectors = pool(decode_purchases(transaction_messages), model)
-    return StreamJob(for_each_batch(vectors, replace_lists, folder, every), table)
+    return StreamJob(for_each_batch(decode_purchases(transaction_messages), update, folder, every), lists)
 
 
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +72,7 @@ def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten of each buyer in the transaction backlog, under the stored model."""
     shop = Shop(spark, data_dir)
     return start_lists(shop.message_stream(TRANSACTIONS), shop.model, scratch_folder(spark, "lists")).finish()
+
+
+def _vector_table(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/vectors", _VECTORS, key=["user_id"])

@@ -53,7 +53,7 @@ def set_aside_table(spark: SparkSession, folder: str) -> VersionedTable:
 def start_cleaning(transaction_messages: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Store each timely purchase once, and every other message in the ``set_aside_table``.
 
-    A message is timely if it arrived within half an hour of its own timestamp. That is judged per message,
+    A message is timely if it arrived within half an hour of its own timestamp. That is decided per message,
     and copies are found in the stored table, so there is no watermark for a wrong clock to move.
     """
     spark = transaction_messages.sparkSession

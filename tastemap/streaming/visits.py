@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.entities import PURCHASE, TRANSACTIONS
-from tastemap.functions.times import day_of, half_hour_of, minutes
+from tastemap.functions.times import day_of, half_hour_of, minutes, purchase_time
 from tastemap.learning.skipgram import Model
 from tastemap.operators.cleaning import drop_incomplete
 from tastemap.operators.messages import decode, decode_requests
 from tastemap.operators.recommend import LIST_LENGTH, product_search
 from tastemap.operators.skew import attach
 from tastemap.operators.visits import CONVERSION_MINUTES, SESSION_GAP_MINUTES, conversions, sessions, timed
-from tastemap.sources.purchase_log import PurchaseLog, prune_days
+from tastemap.sources.purchase_log import PurchaseLog
 from tastemap.sources.scratch import materialize, scratch_folder
 from tastemap.sources.shop import Shop
 from tastemap.sources.versioned import Delivery, VersionedTable
@@ -41,7 +41,7 @@ def start_sessions(transaction_messages: DataFrame, folder: str, every: str | No
         if table.exists():
             reopened = materialize(_sessions_within_reach(table.read(), batch))
             purchases = purchases.unionByName(_purchases_of(reopened, log))
-        table.upsert(sessions(purchases.distinct()), delivery, cleared=reopened)
+        table.upsert(sessions(materialize(purchases.distinct())), delivery, cleared=reopened)
 
     return StreamJob(for_each_batch(_timed_transactions(transaction_messages), regroup, folder, every), table)
 
@@ -57,7 +57,7 @@ def start_conversions(
     """Keep the recommended products that were bought soon after the request, whichever of the two is read first."""
     spark = requests.sparkSession
     log = PurchaseLog(spark, f"{folder}/purchases")
-    asked = VersionedTable(spark, f"{folder}/requests", _REQUESTS, partition_by=["day"])
+    asked = VersionedTable(spark, f"{folder}/requests", _REQUESTS, partition_by="day")
     table = VersionedTable(spark, f"{folder}/conversions", _CONVERSIONS, key=["request_id", "product_id"])
     search = product_search(model)
     received_at, bought_at, wait = F.col("received_at"), F.col("bought_at"), minutes(CONVERSION_MINUTES)
@@ -66,8 +66,8 @@ def start_conversions(
         log.merge(batch)
         asked.append(batch.dropna(subset="request_id").withColumn("day", day_of(received_at)), delivery)
         touched = _half_hours(batch, F.coalesce(received_at, bought_at - wait), F.coalesce(received_at, bought_at))
-        reopened = materialize(_during(asked.read(), received_at, touched))
-        purchases = _during(timed(log.table.read()), bought_at, _half_hours(reopened, received_at, received_at + wait))
+        reopened = materialize(_during(asked, received_at, touched))
+        purchases = _during(log.table, purchase_time(), _half_hours(reopened, received_at, received_at + wait))
         users = user_vectors.join(reopened.select("user_id").distinct(), "user_id", "left_semi")
         offers = attach(reopened, materialize(search.top(users, "user_id", LIST_LENGTH)), ["user_id"])
         table.upsert(conversions(offers, purchases), delivery)
@@ -106,7 +106,7 @@ def _sessions_within_reach(stored: DataFrame, purchases: DataFrame) -> DataFrame
 def _purchases_of(reopened: DataFrame, log: PurchaseLog) -> DataFrame:
     """The purchases of these sessions, and of any whole session that lies between two of them on one day."""
     spans = _daily_spans(reopened, F.col("started_at"), F.col("ended_at"))
-    nearby = attach(timed(log.on_days(spans)), spans, ["user_id", "day"])
+    nearby = attach(timed(log.table.read(partitions_of=spans)), spans, ["user_id", "day"])
     return nearby.where("bought_at BETWEEN first AND last").select(*PURCHASE)
 
 
@@ -126,7 +126,7 @@ def _half_hours(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     return rows.select("user_id", touched.alias("half_hour")).distinct()
 
 
-def _during(table: DataFrame, time: Column, half_hours: DataFrame) -> DataFrame:
+def _during(table: VersionedTable, time: Column, half_hours: DataFrame) -> DataFrame:
     """The rows of a table stored by day whose user and ``time`` are among ``half_hours``."""
-    rows = prune_days(table, half_hours.select(day_of(F.col("half_hour")).alias("day")))
+    rows = table.read(partitions_of=half_hours.select(day_of(F.col("half_hour")).alias("day")))
     return attach(rows.withColumn("half_hour", half_hour_of(time)), half_hours, ["user_id", "half_hour"], "left_semi")

@@ -29,7 +29,7 @@ def test_lists_are_full_truly_scored_and_nearly_all_right(spark, data_dir, job,
     exact = sql_rows(data_dir, f"FROM {exact_sql}")
     scores = {(query, item): similarity for query, _, item, similarity in exact}
     tenth = {query: similarity for query, rank, _, similarity in exact if rank == 10}
-    found = sorted((query, rank, int(item), similarity) for query, rank, item, similarity in rows_of(job(spark, data_dir)))
+    found = sorted((query, rank, int(item), score) for query, rank, item, score in rows_of(job(spark, data_dir)))
     assert [row[:2] for row in found] == sorted(row[:2] for row in exact if row[1] <= 10)
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
     assert len({(query, item) for query, _, item, _ in found}) == len(found)

@@ -57,7 +57,8 @@ def test_prices_are_unquoted_numbers_or_nan(spark):
 
 
 def test_only_an_unquoted_integer_makes_a_request_valid(spark):
-    bodies = ['{"user_id": 7, "k": 3}', '{"user_id": "7"}', '{"user_id": 7.5}', '[{"user_id": 7}]', '{"user_id": 7', None]
+    invalid = ['{"user_id": "7"}', '{"user_id": 7.5}', '[{"user_id": 7}]', '{"user_id": 7', None]
+    bodies = ['{"user_id": 7, "k": 3}', *invalid]
     requests = spark.createDataFrame(list(enumerate(bodies)), "request_id bigint, body string")
     assert_same_rows(decode_requests(requests), [(0, 7), *((number, None) for number in range(1, 6))])
 
@@ -105,7 +106,9 @@ def test_addresses_choose_the_transport():
 
 
 def test_kafka_records_get_the_common_envelope_in_utc(spark):
-    records = spark.sql("SELECT 5L AS offset, 2 AS partition, TIMESTAMP '2024-04-06 14:00:00.25Z' AS timestamp, X'7B7D' AS value")
+    records = spark.sql(
+        "SELECT 5L AS offset, 2 AS partition, TIMESTAMP '2024-04-06 14:00:00.25Z' AS timestamp, X'7B7D' AS value"
+    )
     assert rows_of(KafkaTopic.envelope(records)) == [(5, 2, datetime(2024, 4, 6, 14, 0, 0, 250_000), b"{}")]
 
 

@@ -30,9 +30,9 @@ def test_a_message_is_parsed_once_however_it_is_filtered(spark, small_dir):
     assert plan_of(decode_purchases(Shop(spark, small_dir).messages(TRANSACTIONS))).count("from_json(") == 1
 
 
-def test_scoring_neither_shuffles_users_nor_reads_their_histories(spark, small_dir):
+def test_scoring_spreads_the_users_once_and_skips_their_histories(spark, small_dir):
     plan = plan_of(recommendations.recommend_all_users(spark, small_dir))
-    assert shuffles(plan) == 0 and "buyed_products" not in plan
+    assert shuffles(plan) == 1 and "REPARTITION_BY_NUM" in plan and "buyed_products" not in plan
 
 
 def test_pooling_adds_up_before_it_shuffles(spark, small_dir):

@@ -44,7 +44,12 @@ def table(spark, name, ids, vectors):
 
 
 @settings(max_examples=40, deadline=None, database=None, derandomize=True)
-@given(st.integers(0, 999), st.sampled_from([1, 9, 513, 3_000]), st.sampled_from([2, 5, 16]), st.sampled_from([1, 10, 700]))
+@given(
+    seed=st.integers(0, 999),
+    count=st.sampled_from([1, 9, 513, 3_000]),
+    size=st.sampled_from([2, 5, 16]),
+    k=st.sampled_from([1, 10, 700]),
+)
 def test_the_index_finds_exactly_the_best(seed, count, size, k):
     random = np.random.default_rng(seed)
     ids, items = random.permutation(count) + 2**60, unit(lumpy(random, count, size))
@@ -86,9 +91,9 @@ def test_the_job_finds_exactly_the_best(spark, index_rows, inner_product):
     queries[-1] = items[0]
     banned = [(399, int(item)) for item in ids[:1_495]] + [(5, int(item)) for item in ids[::2]]
     with settings_changed(spark, {limits.INDEX_ROWS.setting: index_rows}):
-        found = VectorSearch(table(spark, "item", ids, items), "item", inner_product=inner_product).top(
-            table(spark, "query", range(400), queries), "query", 10, excluded=spark.createDataFrame(banned, ["query", "item"])
-        )
+        prepared = VectorSearch(table(spark, "item", ids, items), "item", inner_product=inner_product)
+        excluded = spark.createDataFrame(banned, ["query", "item"])
+        found = prepared.top(table(spark, "query", range(400), queries), "query", 10, excluded=excluded)
     sides = (queries, ids, items, 10, None) if inner_product else (unit(queries), ids, unit(items), 10, 6)
     assert_same_rows(found, brute_force(*sides, banned))
 

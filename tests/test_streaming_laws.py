@@ -13,8 +13,17 @@ from tastemap.plans.common_sql import DECODED, REQUESTS, closest
 from tastemap.sources.models import Release
 from tastemap.sources.shop import Shop
 from tastemap.sources.versioned import VersionedTable
-from tastemap.streaming import monitoring, monitoring_sql, serving_sql, users, users_sql, validation, validation_sql
-from tastemap.streaming import visits, visits_sql
+from tastemap.streaming import (
+    monitoring,
+    monitoring_sql,
+    serving_sql,
+    users,
+    users_sql,
+    validation,
+    validation_sql,
+    visits,
+    visits_sql,
+)
 from tastemap.streaming.serving import Recommender, start_serving
 from tests import odd_shop
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, sql_rows
@@ -70,14 +79,15 @@ def test_every_message_is_accepted_or_quarantined_once(spark, play, shop):
         messages = shop.messages(entity)
         originals = rejects.where(f"entity = '{entity.name}'").select(*messages.columns)
         assert messages.exceptAll(originals).count() == messages.count() - originals.count()
-        assert validation.accepted_table(spark, play.folder, entity).read().count() + originals.count() == messages.count()
+        accepted = validation.accepted_table(spark, play.folder, entity).read()
+        assert accepted.count() + originals.count() == messages.count()
 
 
 def test_timely_purchases_pass_once_and_the_rest_is_set_aside(spark, play, shop):
     clean = play.shuffled(lambda: validation.start_cleaning(play.live.message_stream(TRANSACTIONS), play.folder))
     assert_matches_sql(clean.select(*PURCHASE), shop.folder, validation_sql.STREAM_CLEAN_PURCHASES)
     timely = sql_rows(shop.folder, validation_sql.STREAM_CLEAN_PURCHASES.replace("SELECT DISTINCT", "SELECT"))
-    reasons = Counter(reason for (reason,) in rows_of(validation.set_aside_table(spark, play.folder).read().select("reason")))
+    reasons = Counter(row.reason for row in validation.set_aside_table(spark, play.folder).read().collect())
     assert set(reasons) == {"incomplete", "invalid_time", "late", "early"}
     assert reasons.total() + len(timely) == shop.messages(TRANSACTIONS).count()
 
@@ -88,8 +98,9 @@ def test_profiles(play, shop):
 
 
 def test_user_vectors(play, shop):
-    vectors = play.shuffled(lambda: users.start_vectors(play.live.message_stream(TRANSACTIONS), shop.model, play.folder))
-    flat = vectors.select("*", *components("vector")).drop("vector")
+    messages = play.live.message_stream(TRANSACTIONS)
+    vectors = play.shuffled(lambda: users.start_vectors(messages, shop.model, play.folder))
+    flat = vectors.select("user_id", "purchases", "known_purchases", *components("vector"))
     assert_matches_sql(flat, shop.folder, users_sql.STREAM_USER_VECTORS)
 
 
@@ -175,5 +186,6 @@ def test_every_request_gets_one_response(play, shop):
         if row.status_code == 200
         for rank, entry in enumerate(json.loads(row.response), 1)
     ]
-    expected = f"SELECT request_id, rank, product_id::VARCHAR, similarity FROM {REQUESTS} JOIN {closest()} USING (user_id)"
+    listed = f"{REQUESTS} JOIN {closest()} USING (user_id)"
+    expected = f"SELECT request_id, rank, product_id::VARCHAR, similarity FROM {listed}"
     assert_same_rows(entries, sql_rows(shop.folder, expected))
