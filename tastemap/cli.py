@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemap import plans, streaming
 from tastemap.entities import ENTITIES
 from tastemap.learning import hierarchical, skipgram
-from tastemap.learning.skipgram import SkipGram
+from tastemap.model import SkipGram
 from tastemap.operators.recommend import LIST_LENGTH
 from tastemap.plans.maintenance import compact, publish_records
 from tastemap.plans.recommendations import recommend_stored

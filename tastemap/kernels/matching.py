@@ -91,7 +91,10 @@ class ItemIndex:
         return scan(((cell, rows[home[rows] != cell]) for cell, rows in contenders), [first[:3]])
 
     def _score_cell(self, cell, rows, queries, floor, bans, wanted: Wanted) -> Iterator[tuple]:
-        """(rows, ids, scores) of the cell's items that may be among the best of the queries ``rows``."""
+        """(rows, ids, scores) of the cell's items that may be among the best of the queries ``rows``.
+
+        ``floor`` is a score that each query's last match is known to reach; it is raised along the way.
+        """
         members = self._members[cell]
         items = np.ascontiguousarray(self._vectors[members].T)
         for start in range(0, len(rows), _BLOCK_QUERIES):
@@ -104,7 +107,9 @@ class ItemIndex:
             if np.count_nonzero(keep) > wanted.k * len(block):
                 # Members ascend by id, so this slight tilt breaks ties of the rounded scores the right way.
                 tilted = wanted.rounded(scores) - np.linspace(0, wanted.resolution / 2, len(members))
-                keep &= tilted >= np.partition(tilted, -wanted.k, axis=1)[:, -wanted.k, None]
+                kth = np.partition(tilted, -wanted.k, axis=1)[:, -wanted.k]
+                keep &= tilted >= kth[:, None]
+                floor[block] = np.maximum(floor[block], kth)
             flat = np.flatnonzero(keep)
             row, column = np.divmod(flat, len(members))
             yield block[row], self._ids[members[column]], wanted.rounded(scores.ravel()[flat])

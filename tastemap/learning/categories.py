@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.learning.skipgram import Model
+from tastemap.model import Model
 from tastemap.operators.search import VectorSearch
 from tastemap.operators.skew import attach
 from tastemap.sources.scratch import materialize

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.entities import ARRIVAL_ORDER, PRODUCTS, PURCHASE, TRANSACTIONS, Entity
+from tastemap.entities import ARRIVAL_ORDER, PRODUCTS, PURCHASE, TRANSACTIONS
 from tastemap.functions.times import purchase_time
 from tastemap.functions.vectors import is_nonzero, vector_mean
-from tastemap.learning.skipgram import Model
+from tastemap.model import Model
 from tastemap.operators.cleaning import drop_incomplete
 from tastemap.operators.messages import decode
 from tastemap.operators.ordered import ordered_groups
@@ -39,17 +39,6 @@ def category_stand_ins(products: DataFrame, model: Model) -> DataFrame:
     return attach(cold, means, ["category"], "left").fillna({"peers": 0})
 
 
-def latest_records(messages: DataFrame, entity: Entity) -> DataFrame:
-    """Per id, its last complete message, decoded, and the number of complete ``messages``. Works on streams."""
-    fields = [name for name in entity.schema.names if name != entity.id_column]
-    return (
-        drop_incomplete(decode(messages, entity, ARRIVAL_ORDER), entity)
-        .groupBy(entity.id_column)
-        .agg(F.max(F.struct(*ARRIVAL_ORDER, *fields)).alias("last"), F.count("*").alias("messages"))
-        .select(entity.id_column, "last.*", "messages")
-    )
-
-
 def price_periods(product_messages: DataFrame) -> DataFrame:
     """One row per run of equal prices of a product: ``version``, ``price``, ``valid_from`` and ``valid_to``."""
     periods = (

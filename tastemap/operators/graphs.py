@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tastemap.functions.vectors import vector_mean
-from tastemap.learning.skipgram import Model
+from tastemap.model import Model
 from tastemap.operators.skew import Salt, attach
 from tastemap.sources.scratch import materialize
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, LongType, StructField, StructType
 
-from tastemap.entities import PURCHASE, TRANSACTIONS, Entity
+from tastemap.entities import ARRIVAL_ORDER, PURCHASE, TRANSACTIONS, Entity
 from tastemap.functions.records import bad_fields, format_record, is_blank, is_complete, parse_record, unquoted_float
 from tastemap.operators.cleaning import drop_incomplete
 
@@ -26,6 +26,17 @@ def decode_purchases(transaction_messages: DataFrame) -> DataFrame:
     return drop_incomplete(decode(transaction_messages, TRANSACTIONS), TRANSACTIONS).select(*PURCHASE).dropDuplicates()
 
 
+def latest_records(messages: DataFrame, entity: Entity) -> DataFrame:
+    """Per id, its last complete message, decoded, and the number of complete ``messages``. Works on streams."""
+    fields = [name for name in entity.schema.names if name != entity.id_column]
+    return (
+        drop_incomplete(decode(messages, entity, ARRIVAL_ORDER), entity)
+        .groupBy(entity.id_column)
+        .agg(F.max(F.struct(*ARRIVAL_ORDER, *fields)).alias("last"), F.count("*").alias("messages"))
+        .select(entity.id_column, "last.*", "messages")
+    )
+
+
 def encode(records: DataFrame) -> DataFrame:
     """One message per record: ``value`` is the UTF-8 JSON object of its non-null fields."""
     return records.select(format_record(records.columns).cast("binary").alias("value"))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.vectors import cosine, is_nonzero, per_dimension, vector_mean, vector_sum
-from tastemap.learning.skipgram import Model
+from tastemap.model import Model
 from tastemap.operators.histories import in_order
-from tastemap.operators.skew import attach
+from tastemap.operators.skew import attach, sharing_keys
 
 
 def pool(purchases: DataFrame, model: Model) -> DataFrame:
@@ -27,7 +27,7 @@ def add_to_pool(pooled: DataFrame, purchases: DataFrame, model: Model) -> DataFr
 
     The rows also keep the vectors' ``total``, so that the outcome doesn't depend on how purchases were batched.
     """
-    earlier = pooled.join(purchases.select("user_id").distinct(), "user_id", "left_semi").drop("vector")
+    earlier = sharing_keys(pooled, purchases, ["user_id"]).drop("vector")
     added = _with_vectors(purchases, model, "left").selectExpr(
         "user_id", "1 AS purchases", "nvl2(vector, 1, 0) AS known_purchases", "vector AS total"
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.vectors import cosine, is_nonzero, rounded
 from tastemap.kernels.diversity import pick_diverse
-from tastemap.learning.skipgram import Model
+from tastemap.model import Model
 from tastemap.operators.ordered import collect_in_order
 from tastemap.operators.search import SIMILARITY_DECIMALS, VectorSearch
-from tastemap.operators.skew import attach
+from tastemap.operators.skew import attach, sharing_keys
 from tastemap.sources.scratch import materialize
 
 LIST_LENGTH = 10
@@ -44,7 +44,7 @@ def answer(requests: DataFrame, user_vectors: DataFrame, search: VectorSearch, k
 
     The status is 'ok', 'invalid', 'unknown_user' or 'no_result'. A user is scored once, however often they ask.
     """
-    asked = user_vectors.select("user_id", "vector").join(requests.select("user_id").distinct(), "user_id", "left_semi")
+    asked = sharing_keys(user_vectors.select("user_id", "vector"), requests, ["user_id"])
     entry = F.struct("product_id", "similarity")
     lists = as_recommendations(search.top(asked, "user_id", k)).groupBy("user_id")
     known = asked.join(lists.agg(collect_in_order(entry, ["rank"]).alias("products")), "user_id", "left")

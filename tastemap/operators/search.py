@@ -125,7 +125,7 @@ class _Cells:
 
     def top(self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None) -> DataFrame:
         if excluded is not None:
-            excluded = materialize(attach(excluded, self._items.select("item_id", "cell"), ["item_id"]))
+            excluded = materialize(attach(excluded.distinct(), self._items.select("item_id", "cell"), ["item_id"]))
         place = partial(search_tasks.place_queries, self._layout)
         placed = materialize(queries.mapInArrow(place, "query_id bigint, vector array<double>, cell bigint"))
 
@@ -143,8 +143,8 @@ class _Cells:
         probes = _with_bans(probes, excluded, ["query_id", "cell"]).join(copies, "cell")
         probes = probes.withColumn("copy", F.pmod(F.xxhash64("query_id"), "copies"))
         items = self._items.join(copies, "cell").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
-        # Both sides descend from the probes; renaming gives them columns of their own, which cogroup needs.
         tasks, tile = _tasks(probes), ["cell", "copy"]
+        # Both sides descend from the probes; renaming gives them columns of their own, which cogroup needs.
         probes, items = (side.toDF(*side.columns).repartition(tasks, *tile).groupBy(tile) for side in (probes, items))
         return probes.cogroup(items).applyInArrow(lambda left, right: search(left, right), schema)
 

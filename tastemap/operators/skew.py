@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tastemap.limits import GROUP_ROWS
 
@@ -16,11 +17,11 @@ _MAX_SALTS = 8_192
 
 
 def marks(rows: DataFrame, stride: int) -> DataFrame:
-    """About one row in ``stride``, to find out where the rows pile up. Results never depend on it.
+    """About one row in ``stride``, to find out where the rows pile up. It never selects result rows.
 
     Picking by hash gives the same rows on every evaluation, and lets Spark move the filter down to the scan.
     """
-    return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(stride)) == 0)
+    return rows.where(F.pmod(F.xxhash64(*_plain_columns(rows)), F.lit(stride)) == 0)
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -37,17 +38,23 @@ def fits_broadcast(table: DataFrame) -> bool:
 def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with a ``lookup`` table that has few rows per key (inner, left, left_semi or left_anti).
 
-    A small lookup table is broadcast. Otherwise the rows of each hot key are salted over several tasks
-    and only these keys' lookup rows are copied. The salt comes from all columns of ``rows``, so pass
-    them with whatever tells them apart.
+    A small lookup table is broadcast. If both sides are large, the rows of each hot key are salted over
+    several tasks and only these keys' lookup rows are copied. The salt comes from the columns of ``rows``
+    that are not arrays, so pass them with whatever tells them apart.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-
+    if fits_broadcast(rows):
+        return rows.join(lookup, keys, how)
     salt = Salt(rows, keys)
     return salt.spread(rows).join(salt.copy(lookup), salt.keys, how).drop("_salt")
 
 
+def sharing_keys(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``other``. Either side may have hot keys."""
+    return attach(rows, other.select(*keys).distinct(), keys, "left_semi")
+
+
 class Salt:
     """A way to spread the hot keys of ``rows`` over several tasks. Join on ``keys`` after applying it to both sides."""
 
@@ -66,7 +73,11 @@ class Salt:
         self.keys = [*keys, "_salt"]
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salts))
+        return rows.withColumn("_salt", F.pmod(F.hash(*_plain_columns(rows)), self._salts))
 
     def copy(self, lookup: DataFrame) -> DataFrame:
         return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
+
+
+def _plain_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if not isinstance(field.dataType, ArrayType)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemap.functions.times import minutes, purchase_time
 from tastemap.operators.histories import in_order
 from tastemap.operators.ordered import ordered_groups
-from tastemap.operators.skew import attach
+from tastemap.operators.skew import sharing_keys
 from tastemap.sources.scratch import materialize
 
 SESSION_GAP_MINUTES = 30
@@ -39,7 +39,7 @@ def conversions(offers: DataFrame, purchases: DataFrame, within_minutes: int = C
     """
     pair = ["user_id", "product_id"]
     purchases = timed(purchases)
-    offers = attach(offers, purchases.select(*pair).distinct(), pair, "left_semi")
+    offers = sharing_keys(offers, purchases, pair)
     ends = offers.withColumn("closes_at", F.col("received_at") + minutes(within_minutes)).selectExpr(
         *pair, "request_id AS number", "rank", "stack(2, received_at, -1, closes_at, 1) AS (time, side)"
     )

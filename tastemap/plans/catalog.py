@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.entities import ARRIVAL_ORDER, PRODUCTS, TRANSACTIONS
-from tastemap.operators.catalog import latest_records, price_periods, priced_purchases
+from tastemap.operators.catalog import price_periods, priced_purchases
 from tastemap.operators.cleaning import clean
+from tastemap.operators.messages import latest_records
 from tastemap.sources.scratch import scratch_folder
 from tastemap.sources.shop import Shop
 from tastemap.sources.versioned import VersionedTable

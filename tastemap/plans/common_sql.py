@@ -7,7 +7,7 @@ NEWEST_MESSAGE_FIRST = "ORDER BY arrived_at DESC, msg_shard DESC, msg_offset DES
 
 
 def all_present(*columns: str) -> str:
-    return " AND ".join(f"{name} IS NOT NULL" + " AND NOT isnan(price)" * (name == "price") for name in columns)
+    return " AND ".join("isnan(price) IS FALSE" if name == "price" else f"{name} IS NOT NULL" for name in columns)
 
 
 def all_null(*columns: str) -> str:

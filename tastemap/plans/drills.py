@@ -3,25 +3,35 @@
 They run in scratch space on the cluster's own storage, whose behaviour is what recovery depends on.
 """
 
+from contextlib import suppress
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.entities import PURCHASE, TRANSACTIONS
 from tastemap.functions.vectors import components
+from tastemap.model import UserTable
 from tastemap.operators.histories import history_parts
 from tastemap.operators.messages import decode
 from tastemap.operators.pooling import pool
 from tastemap.plans.maintenance import two_deliveries
 from tastemap.sources.landed import read_landed
-from tastemap.sources.models import ModelStore, UserTable
+from tastemap.sources.models import ModelStore
 from tastemap.sources.scratch import scratch_folder
 from tastemap.sources.shop import Shop
 from tastemap.sources.topics import MessageLog
 from tastemap.streaming.ingest import start_ingest
 from tastemap.streaming.runner import start
 
-_PLANNED_STOP = "Stopped on purpose by the recovery drill"
+
+class PlannedStop(RuntimeError):
+    """The failure that a drill causes on purpose."""
+
+
+class _StoreThatDiesHalfway(ModelStore):
+    def _save_users(self, users: UserTable, path: str) -> None:
+        raise PlannedStop("The model is written, the user table is not")
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +66,8 @@ def republish_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Run 1 is the stored pair. Run 2 keeps its model and rebuilds the user table from the landed purchases.
     """
-    shop, store = Shop(spark, data_dir), ModelStore(spark, scratch_folder(spark, "drill"))
+    shop, root = Shop(spark, data_dir), scratch_folder(spark, "drill")
+    store, rebuilt = ModelStore(spark, root), UserTable(pool(shop.purchases, shop.model), history_parts(shop.purchases))
 
     def served(stage: str) -> DataFrame:
         release = store.release()
@@ -69,10 +80,10 @@ def republish_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     store.publish(shop.model, shop.users)
-    # The first attempt gets as far as the model, and never writes the user table.
-    store.stage_model(shop.model)
+    with suppress(PlannedStop):
+        _StoreThatDiesHalfway(spark, root).publish(shop.model, rebuilt)
     after_failure = served("after_failure")
-    store.publish(shop.model, UserTable(pool(shop.purchases, shop.model), history_parts(shop.purchases)))
+    store.publish(shop.model, rebuilt)
     return after_failure.unionByName(served("after_retry"))
 
 
@@ -81,10 +92,10 @@ def _die_after_writing(records: DataFrame, folder: str, checkpoint: str) -> None
 
     def write_and_die(batch: DataFrame, _: int) -> None:
         batch.write.mode("append").json(folder)
-        raise RuntimeError(_PLANNED_STOP)
+        raise PlannedStop("The data is written, the progress is not recorded")
 
     try:
         start(records.writeStream.foreachBatch(write_and_die), checkpoint, every=None).awaitTermination()
     except StreamingQueryException as error:
-        if _PLANNED_STOP not in str(error):
+        if PlannedStop.__name__ not in str(error):
             raise

@@ -13,7 +13,7 @@ from tastemap.operators.messages import decode_requests
 from tastemap.operators.pooling import pool, pool_recent
 from tastemap.operators.recommend import LIST_LENGTH, as_recommendations, closest_products, product_search
 from tastemap.operators.search import VectorSearch
-from tastemap.operators.skew import attach
+from tastemap.operators.skew import attach, sharing_keys
 from tastemap.sources.models import load_model, load_users
 from tastemap.sources.scratch import materialize
 from tastemap.sources.shop import Shop
@@ -29,7 +29,7 @@ def recommend_stored(
     """The ``k`` closest products for every user of a stored user table, or for those in ``only.user_id``."""
     model, users = load_model(spark, model_path), load_users(spark, users_path).vectors
     if only is not None:
-        users = users.join(only.select("user_id").distinct(), "user_id", "left_semi")
+        users = sharing_keys(users, only, ["user_id"])
     return as_recommendations(closest_products(users, model, k))
 
 

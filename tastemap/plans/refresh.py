@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.entities import TRANSACTIONS
-from tastemap.learning.skipgram import EmptyVocabulary, SkipGram
+from tastemap.model import EmptyVocabulary, SkipGram
 from tastemap.operators.recommend import LIST_LENGTH, as_recommendations, closest_products
 from tastemap.plans.training import train_and_publish
 from tastemap.sources.landed import LandingZone

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.entities import TRANSACTIONS, USERS
-from tastemap.learning.skipgram import SkipGram
+from tastemap.model import SkipGram
 from tastemap.operators import sales
 from tastemap.operators.cleaning import drop_incomplete
 from tastemap.operators.graphs import page_rank

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from tastemap.entities import PURCHASE, TRANSACTIONS
 from tastemap.functions.vectors import components
 from tastemap.learning.segments import segment
-from tastemap.learning.skipgram import Model
+from tastemap.model import Model, UserTable
 from tastemap.operators.histories import entries, history_parts
 from tastemap.operators.messages import decode_purchases, decode_requests
 from tastemap.operators.pooling import pool
 from tastemap.operators.recommend import APPROXIMATE_EXACT_RANKS, LIST_LENGTH, lookup_users
 from tastemap.operators.search import neighbours
-from tastemap.operators.skew import attach
-from tastemap.sources.models import UserTable
+from tastemap.operators.skew import attach, sharing_keys
 from tastemap.sources.scratch import materialize, scratch_folder
 from tastemap.sources.shop import Shop
 from tastemap.sources.versioned import VersionedTable
@@ -40,7 +39,7 @@ class LiveUsers:
     def add(self, purchases: DataFrame, model: Model) -> None:
         """Append the purchases that were not added before, and pool the whole histories of their buyers anew."""
         purchases = materialize(purchases)
-        stored = attach(self._table.read(), purchases.select("user_id").distinct(), ["user_id"], "left_semi")
+        stored = sharing_keys(self._table.read(), purchases, ["user_id"])
         unseen = purchases.join(stored.select("user_id", F.inline("receipts")), PURCHASE, "left_anti")
         ends = stored.groupBy("user_id").agg((F.max("part") + 1).alias("stored_parts"))
         added = history_parts(unseen, entry=F.struct("transaction_id", "product_id", "timestamp"))

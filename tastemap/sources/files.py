@@ -25,9 +25,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def is_parquet(path: str) -> bool:
-    """Parquet inputs, whether files or folders, are told from JSON ones by their name."""
-    return path.rstrip("/").endswith(".parquet")
+def format_of(path: str) -> str:
+    """Parquet tables, whether files or folders, are told from JSON ones by their name."""
+    return "parquet" if path.rstrip("/").endswith(".parquet") else "json"
 
 
 def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
@@ -79,10 +79,10 @@ class CommitLog:
     def latest(self) -> tuple[int, dict]:
         """The newest entry with its number, counted from 1; ``(0, {})`` if there is none."""
         # Numbers have no gaps, so a doubling search finds the end without listing the folder.
-        reach = 1
-        while not self._is_free(self._seen + reach):
+        seen, reach = self._seen, 1
+        while not self._is_free(seen + reach):
             reach *= 2
-        candidates = range(self._seen + reach // 2 + 1, self._seen + reach)
+        candidates = range(seen + reach // 2 + 1, seen + reach)
         number = self._seen = candidates.start - 1 + bisect_left(candidates, True, key=self._is_free)
         return number, self.entry(number) if number else {}
 

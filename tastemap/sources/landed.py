@@ -1,4 +1,4 @@
-"""Landed tables: append-only folders of JSON lines, one line per message.
+"""Landed tables: append-only folders with one row per message, as JSON lines unless named ``*.parquet``.
 
 Once a stream writes to a folder, Spark shows only the files in that stream's commit log. This hides
 half-written batches, but would also hide whatever the folder held before. Those earlier files are
@@ -37,13 +37,12 @@ class LandingZone:
 
 
 def read_landed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All committed rows, without the fields outside ``schema``. A path ending in ``.parquet`` is an export."""
-    if files.is_parquet(folder):
-        return spark.read.schema(schema).parquet(folder)
-    rows = spark.read.schema(schema).json(folder)
+    """All committed rows, without the fields outside ``schema``."""
+    reader = spark.read.schema(schema).format(files.format_of(folder))
+    rows = reader.load(folder)
     if files.exists(spark, f"{folder}/{_STREAM_LOG}") and files.exists(spark, f"{folder}/{_EARLIER_FILES}"):
         earlier = [f"{folder}/{name}" for name in files.read_json(spark, f"{folder}/{_EARLIER_FILES}")]
-        rows = rows.unionByName(spark.read.schema(schema).json(earlier))
+        rows = rows.unionByName(reader.load(earlier))
     return rows
 
 
@@ -51,7 +50,7 @@ def load_history(records: DataFrame, folder: str) -> None:
     """Put existing records into a landed table that no stream has written to yet."""
     if any(files.exists(records.sparkSession, f"{folder}/{name}") for name in (_STREAM_LOG, _EARLIER_FILES)):
         raise FileExistsError(f"A stream already writes to {folder}; publish the records to its topic instead")
-    records.write.mode("append").json(folder, ignoreNullFields=True)
+    records.write.save(folder, files.format_of(folder), mode="append", ignoreNullFields=True)
 
 
 def prepare_for_stream(spark: SparkSession, folder: str, checkpoint: str) -> None:

@@ -3,14 +3,14 @@
 import json
 import time
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.vectors import vector_size
-from tastemap.learning.skipgram import Model, SkipGram
+from tastemap.model import Model, Release, SkipGram, UserTable
 from tastemap.operators.histories import PART_LENGTH
 from tastemap.sources import files
 
@@ -35,23 +35,6 @@ class ModelNotFound(FileNotFoundError):
     """There is no readable model at a location."""
 
 
-@dataclass(frozen=True)
-class UserTable:
-    """``vectors`` has ``user_id``, ``purchases`` and ``vector``; ``histories`` is as ``history_parts`` gives it."""
-
-    vectors: DataFrame
-    histories: DataFrame
-
-
-@dataclass(frozen=True)
-class Release:
-    """A model and the user table that belongs to it. ``run`` counts the publications from 1."""
-
-    run: int
-    model: Model
-    users: UserTable
-
-
 def save_model(model: Model, path: str) -> None:
     """Write vectors and parameters to a new folder, in a layout that MLlib's ``Word2VecModel.load`` also reads."""
     spark, settings = model.vectors.sparkSession, asdict(model.settings)
@@ -99,7 +82,7 @@ def load_users(spark: SparkSession, path: str) -> UserTable:
     Besides the layout of ``save_users``, this takes one row per user with ``buyed_products`` and the dense
     vector ``product_embeddings``.
     """
-    if files.is_parquet(path):
+    if files.format_of(path) == "parquet":
         return _from_single_rows(spark.read.schema(f"user_id bigint, {_SINGLE_ROW_FIELDS}").parquet(path))
     lines = spark.read.schema(f"{_USER_LINES}, {_SINGLE_ROW_FIELDS}").json(path, mode="FAILFAST")
     sample = lines.select("part").first()
@@ -119,18 +102,14 @@ class ModelStore:
 
     def publish(self, model: Model, users: UserTable) -> Release:
         """Replace the served pair, and return it as read back."""
-        name = self.stage_model(model)
-        save_users(users, f"{self._root}/runs/{name}/users")
+        name = uuid.uuid4().hex
+        model_path, users_path = self._paths_of(name)
+        save_model(model, model_path)
+        self._save_users(users, users_path)
         run = self.latest_run() + 1
         self._log.append(run, {"name": name})
         return self.release(run)
 
-    def stage_model(self, model: Model) -> str:
-        """The first half of a publication: write the model where no reader looks, and return its folder's name."""
-        name = uuid.uuid4().hex
-        save_model(model, f"{self._root}/runs/{name}/model")
-        return name
-
     def latest_run(self) -> int:
         """The number of the run in service, or 0."""
         return self._log.latest()[0]
@@ -139,8 +118,7 @@ class ModelStore:
         """Where the model and the user table in service are, or those of an earlier ``run``."""
         if not (run := run or self.latest_run()):
             raise ModelNotFound(f"Nothing has been published under {self._root}")
-        folder = f"{self._root}/runs/{self._log.entry(run)['name']}"
-        return f"{folder}/model", f"{folder}/users"
+        return self._paths_of(self._log.entry(run)["name"])
 
     def release(self, run: int | None = None) -> Release:
         """The pair in service, or that of an earlier ``run``."""
@@ -149,6 +127,12 @@ class ModelStore:
         lines = self._spark.read.schema(_USER_LINES).json(users_path, mode="FAILFAST")
         return Release(run, load_model(self._spark, model_path), _from_lines(lines))
 
+    def _save_users(self, users: UserTable, path: str) -> None:
+        save_users(users, path)
+
+    def _paths_of(self, name: str) -> tuple[str, str]:
+        return f"{self._root}/runs/{name}/model", f"{self._root}/runs/{name}/users"
+
 
 def _as_vectors(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.selectExpr(f"CAST({id_column} AS BIGINT) AS product_id", "CAST(vector AS ARRAY<DOUBLE>) AS vector")

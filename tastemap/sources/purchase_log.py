@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tastemap.entities import PURCHASE, TRANSACTIONS
 from tastemap.functions.times import day_of, purchase_time
 from tastemap.operators.cleaning import drop_incomplete
+from tastemap.operators.skew import fits_broadcast
 from tastemap.sources.scratch import materialize
 from tastemap.sources.versioned import VersionedTable
 
@@ -35,5 +36,9 @@ class PurchaseLog:
         )
         if self.table.exists():
             purchases = materialize(purchases)
-            purchases = purchases.join(self.table.read(partitions_of=purchases), PURCHASE, "left_anti")
+            stored = self.table.read(partitions_of=purchases)
+            if fits_broadcast(purchases):
+                # A small batch then only scans its days, instead of shuffling them.
+                stored = stored.join(F.broadcast(purchases), PURCHASE, "left_semi")
+            purchases = purchases.join(stored, PURCHASE, "left_anti")
         self.table.append(purchases)

@@ -6,10 +6,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.entities import ENTITIES, TRANSACTIONS, Entity
-from tastemap.learning.skipgram import Model
+from tastemap.model import Model, UserTable
 from tastemap.operators.cleaning import clean
 from tastemap.sources.landed import read_landed
-from tastemap.sources.models import UserTable, load_model, load_users
+from tastemap.sources.models import load_model, load_users
 from tastemap.sources.topics import MessageLog, stream_files
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, body string"

@@ -126,7 +126,7 @@ def topic_at(address: str, batch_size: int | None = None) -> Topic:
     parts = urlsplit(address)
     if parts.scheme == "kafka":
         return KafkaTopic(parts.netloc, parts.path.strip("/"), batch_size)
-    return (MessageLog if files.is_parquet(address) else JsonLines)(address, batch_size)
+    return (MessageLog if files.format_of(address) == "parquet" else JsonLines)(address, batch_size)
 
 
 def stream_files(

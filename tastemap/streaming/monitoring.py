@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tastemap.entities import ENTITIES, PURCHASE, TRANSACTIONS, Entity
 from tastemap.functions.records import is_blank
 from tastemap.functions.times import half_hour_of, minutes, purchase_time
-from tastemap.learning.skipgram import Model
+from tastemap.model import Model
 from tastemap.operators.cleaning import drop_incomplete
 from tastemap.operators.messages import decode, decode_purchases
 from tastemap.operators.ranking import top_per_group
 from tastemap.operators.sketches import frequent_users
-from tastemap.operators.skew import attach
+from tastemap.operators.skew import attach, sharing_keys
 from tastemap.operators.visits import timed
 from tastemap.sources.scratch import scratch_folder
 from tastemap.sources.shop import Shop
@@ -47,7 +47,7 @@ def start_trends(transaction_messages: DataFrame, folder: str, every: str | None
 
     def rerank(changed: DataFrame, delivery: Delivery) -> None:
         # Counts only grow, so a product that neither leads nor has changed cannot get into a list.
-        leaders = table.read().drop("rank").join(changed.select("window_start").distinct(), "window_start", "left_semi")
+        leaders = sharing_keys(table.read().drop("rank"), changed, ["window_start"])
         rivals = leaders.unionByName(changed).groupBy("window_start", "product_id")
         rivals = rivals.agg(F.max("purchases").alias("purchases"))
         table.upsert(top_per_group(rivals, ["window_start"], [F.desc("purchases"), "product_id"], k), delivery)
@@ -65,7 +65,7 @@ def start_vocabulary_watch(
 
     def recount(batch: DataFrame, delivery: Delivery) -> None:
         sightings.append(attach(batch, model.vectors.select("product_id"), ["product_id"], "left_anti"), delivery)
-        touched = attach(sightings.read(), batch.select("product_id").distinct(), ["product_id"], "left_semi")
+        touched = sharing_keys(sightings.read(), batch, ["product_id"])
         purchases = touched.groupBy(*PURCHASE).agg(F.min("arrived_at").alias("arrived_at"))
         counts = purchases.groupBy("product_id").agg(F.count("arrived_at").alias("purchases"))
         first_ones = top_per_group(purchases, ["product_id"], ["arrived_at"], least).groupBy("product_id")

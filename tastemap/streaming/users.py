@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.entities import TRANSACTIONS, USERS
 from tastemap.functions.vectors import components
-from tastemap.learning.skipgram import Model
-from tastemap.operators.catalog import latest_records
-from tastemap.operators.messages import decode_purchases
+from tastemap.model import Model
+from tastemap.operators.messages import decode_purchases, latest_records
 from tastemap.operators.pooling import add_to_pool
 from tastemap.operators.recommend import LIST_LENGTH, as_recommendations, product_search
 from tastemap.sources.scratch import materialize, scratch_folder

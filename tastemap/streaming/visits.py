@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tastemap.entities import PURCHASE, TRANSACTIONS
 from tastemap.functions.times import day_of, half_hour_of, minutes, purchase_time
-from tastemap.learning.skipgram import Model
+from tastemap.model import Model
 from tastemap.operators.cleaning import drop_incomplete
 from tastemap.operators.messages import decode, decode_requests
 from tastemap.operators.recommend import LIST_LENGTH, product_search
-from tastemap.operators.skew import attach
+from tastemap.operators.skew import attach, sharing_keys
 from tastemap.operators.visits import CONVERSION_MINUTES, SESSION_GAP_MINUTES, conversions, sessions, timed
 from tastemap.sources.purchase_log import PurchaseLog
 from tastemap.sources.scratch import materialize, scratch_folder
@@ -68,7 +68,7 @@ def start_conversions(
         touched = _half_hours(batch, F.coalesce(received_at, bought_at - wait), F.coalesce(received_at, bought_at))
         reopened = materialize(_during(asked, received_at, touched))
         purchases = _during(log.table, purchase_time(), _half_hours(reopened, received_at, received_at + wait))
-        users = user_vectors.join(reopened.select("user_id").distinct(), "user_id", "left_semi")
+        users = sharing_keys(user_vectors, reopened, ["user_id"])
         offers = attach(reopened, materialize(search.top(users, "user_id", LIST_LENGTH)), ["user_id"])
         table.upsert(conversions(offers, purchases), delivery)
 

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tastemap.entities import TRANSACTIONS
-from tastemap.learning.skipgram import Model, SkipGram
+from tastemap.model import Model, SkipGram
 from tastemap.operators.cleaning import clean
 from tastemap.operators.graphs import connected_components, page_rank, propagate_vectors
 from tastemap.operators.histories import history_parts, hold_out_last, whole_histories

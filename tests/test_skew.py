@@ -35,7 +35,7 @@ def test_running_values_equal_the_plain_window(rows, any_limits, backwards):
     assert_same_rows(groups.running({"total": F.col("rare")}, {"seen": F.col("rare")}, backwards).rows, expected)
 
 
-def test_preceding_values_reach_across_several_stretches(spark, rows):
+def test_preceding_values_reach_across_several_stretches(spark, rows, tight_limits):
     window = Window.partitionBy("key").orderBy("time", "id").rowsBetween(-40, -1)
     with settings_changed(spark, {limits.GROUP_ROWS.setting: 16}):
         found = ordered_groups(rows, ["key"], ["time", "id"]).preceding("id", 40, "before").rows

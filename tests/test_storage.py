@@ -8,7 +8,7 @@ from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.sql import functions as F
 
 from tastemap.entities import PRODUCTS, PURCHASE, TRANSACTIONS
-from tastemap.learning.skipgram import Model, SkipGram
+from tastemap.model import Model, SkipGram, UserTable
 from tastemap.operators.histories import entries, whole_histories
 from tastemap.operators.messages import decode, decode_purchases
 from tastemap.operators.pooling import pool
@@ -19,7 +19,7 @@ from tastemap.plans.recommendations import recommend_stored
 from tastemap.plans.users import LiveUsers
 from tastemap.sources.files import CommitLog
 from tastemap.sources.landed import load_history
-from tastemap.sources.models import ModelNotFound, ModelStore, UserTable, load_model, load_users, save_model, save_users
+from tastemap.sources.models import ModelNotFound, ModelStore, load_model, load_users, save_model, save_users
 from tastemap.sources.purchase_log import PurchaseLog
 from tastemap.sources.scratch import materialize, scratch_folder, scratch_scope
 from tastemap.sources.shop import Shop

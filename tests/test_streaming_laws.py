@@ -9,8 +9,8 @@ import pytest
 
 from tastemap.entities import ENTITIES, PURCHASE, TRANSACTIONS, USERS
 from tastemap.functions.vectors import components
+from tastemap.model import Release
 from tastemap.plans.common_sql import DECODED, REQUESTS, closest
-from tastemap.sources.models import Release
 from tastemap.sources.shop import Shop
 from tastemap.sources.versioned import VersionedTable
 from tastemap.streaming import (
