@@ -19,15 +19,28 @@ from tastemap.plans.maintenance import compact, publish_records
 from tastemap.plans.recommendations import recommend_stored
 from tastemap.plans.refresh import refresh
 from tastemap.plans.training import train_and_publish
+from tastemap.sources.files import format_of
 from tastemap.sources.landed import LandingZone, read_landed
-from tastemap.sources.models import ModelStore
+from tastemap.sources.models import ModelStore, load_model
 from tastemap.sources.shop import REQUEST_SCHEMA
 from tastemap.sources.topics import Topic, stream_files, topic_at
+from tastemap.streaming import monitoring, online, users, validation, visits
 from tastemap.streaming.ingest import start_ingest
 from tastemap.streaming.service import REFRESH_EVERY, Service
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
 _TRAINERS = {"negative-sampling": skipgram.fit, "hierarchical-softmax": hierarchical.fit}
+_FOLLOWERS = {
+    "profiles": users.start_profiles,
+    "purchases": validation.start_cleaning,
+    "vectors": users.start_vectors,
+    "lists": users.start_lists,
+    "trends": monitoring.start_trends,
+    "vocabulary": monitoring.start_vocabulary_watch,
+    "buyers": monitoring.start_buyer_summary,
+    "sessions": visits.start_sessions,
+    "online-scores": online.start_online_training,
+}
 _TOPIC_HELP = "kafka://servers/name, a message log ending in .parquet, or a folder of JSON lines"
 
 
@@ -85,12 +98,23 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Ingest continuously, retrain at intervals and answer a folder of requests."""
     zone, store = LandingZone(spark, arguments.landing), ModelStore(spark, arguments.models)
-    requests = stream_files(spark, arguments.requests, "parquet", REQUEST_SCHEMA)
+    requests = stream_files(spark, arguments.requests, format_of(arguments.requests), REQUEST_SCHEMA)
     with Service(zone, _topics(arguments), store, requests, arguments.responses, _settings(arguments)) as service:
         service.run(arguments.refreshes, timedelta(minutes=arguments.minutes))
         service.catch_up()
 
 
+def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Keep a table current from the user topic (profiles) or the transaction topic (all others)."""
+    start = _FOLLOWERS[arguments.table]
+    options = {"folder": arguments.folder, "every": arguments.every}
+    if "model" in inspect.signature(start).parameters:
+        if not arguments.model:
+            raise SystemExit(f"follow {arguments.table} needs --model")
+        options["model"] = load_model(spark, arguments.model)
+    _deliver(start(topic_at(arguments.topic, arguments.batch_size).stream(spark), **options).finish(), arguments)
+
+
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rewrite landed transactions as clean Parquet by day."""
     compact(spark, arguments.transactions, arguments.target)
@@ -127,31 +151,40 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{name}", required=True, help=description)
         return added
 
-    one_topic, training, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    one_topic.add_argument("entity", choices=_ENTITIES)
-    one_topic.add_argument("--topic", required=True, help=_TOPIC_HELP)
+    entity, pace, training, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    entity.add_argument("entity", choices=_ENTITIES)
+    pace.add_argument("--every", help="keep running with this trigger interval, such as '10 seconds'")
+    pace.add_argument("--batch-size", type=int, help="most messages (Kafka) or files per batch")
     for field in fields(SkipGram):
         training.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, default=field.default)
     output.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
     models, transactions = "root of the published models", "landed transactions"
     everything = dict.fromkeys(_ENTITIES, _TOPIC_HELP) | {"landing": "root of the landed tables", "models": models}
 
-    ingest = command(_ingest, one_topic, folder="the landed table", checkpoint="a folder outside the table")
-    ingest.add_argument("--every", help="keep running with this trigger interval, such as '10 seconds'")
-    ingest.add_argument("--batch-size", type=int, help="most messages (Kafka) or files per batch")
-    command(_publish, one_topic, records="the landed table")
+    command(_ingest, entity, pace, topic=_TOPIC_HELP, folder="the landed table", checkpoint="a folder outside it")
+    command(_publish, entity, topic=_TOPIC_HELP, records="the landed table")
+    command(_compact, transactions=transactions, target="the compacted table")
+
     train = command(_train, training, transactions=transactions, models=models)
     train.add_argument("--trainer", choices=_TRAINERS, default="negative-sampling")
+
     recommend = command(_recommend, output)
     source = recommend.add_mutually_exclusive_group(required=True)
     source.add_argument("--models", help=models)
     source.add_argument("--pair", nargs=2, metavar=("MODEL", "USERS"), help="a model and a user table")
     recommend.add_argument("-k", type=int, default=LIST_LENGTH, help="products per user")
     recommend.add_argument("--user", type=int, action="append", help="only this user; may be repeated")
+
     command(_refresh, training, output, **everything)
-    serve = command(_serve, training, **everything, requests="Parquet files of requests", responses="where to answer")
+
+    serve = command(_serve, training, **everything, requests=f"files of {REQUEST_SCHEMA}", responses="where to answer")
     serve.add_argument("--minutes", type=float, default=REFRESH_EVERY / timedelta(minutes=1), help="between refreshes")
     serve.add_argument("--refreshes", type=int, help="end after this many")
-    command(_compact, transactions=transactions, target="the compacted table")
-    command(_run, output, data="the shop folder").add_argument("job", choices=sorted(shop_jobs()), metavar="JOB")
+
+    follow = command(_follow, pace, output, topic=_TOPIC_HELP, folder="for the table and its checkpoint")
+    follow.add_argument("table", choices=_FOLLOWERS)
+    follow.add_argument("--model", help="a saved model; give the same one whenever the job is resumed")
+
+    run = command(_run, output, data="the shop folder")
+    run.add_argument("job", choices=sorted(shop_jobs()), metavar="JOB", help="one of: %(choices)s")
     return parser

@@ -24,9 +24,17 @@ def unquoted_float(payload: Column, name: str) -> Column:
     return F.when(F.col(name).isNull() | is_quoted_infinity, None).otherwise(F.col(name))
 
 
-def format_record(columns: list[str]) -> Column:
-    """The non-null ones of ``columns`` as a JSON object on a single line."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
+def format_record(schema: StructType) -> Column:
+    """The non-null ones of the schema's columns as a JSON object on a single line."""
+    text = F.to_json(F.struct(*schema.names), {"ignoreNullFields": "true"})
+    for name in float_fields(schema):
+        # Spark quotes an infinity, which would then not decode as a number. This one overflows back to it.
+        text = F.regexp_replace(text, f'("{name}":)"(-?)Infinity"', r"$1$2\1e999")
+    return text
+
+
+def float_fields(schema: StructType) -> list[str]:
+    return [field.name for field in schema if field.dataType == FloatType()]
 
 
 def is_complete(entity: Entity) -> Column:

@@ -24,8 +24,9 @@ def segment(user_vectors: DataFrame, count: int = 8, iterations: int = 30, seed:
         return users.selectExpr("user_id", "0 AS segment", "0D AS distance")
 
     points = users.withColumn("features", array_to_vector("vector"))
-    model = KMeans(k=count, maxIter=iterations, tol=1e-3, seed=seed, predictionCol="segment").fit(points)
-    members = model.transform(points).drop("features")
+    # The block solver fails when there are fewer distinct points than segments.
+    means = KMeans(k=count, maxIter=iterations, tol=1e-3, solver="row", seed=seed, predictionCol="segment")
+    members = means.fit(points).transform(points).drop("features")
     while True:
         centres = dict(members.groupBy("segment").agg(vector_mean("vector", size)).collect())
         centre = F.create_map(*(F.lit(part) for entry in centres.items() for part in entry))[F.col("segment")]

@@ -4,10 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tastemap.entities import ARRIVAL_ORDER, PURCHASE, TRANSACTIONS, Entity
-from tastemap.functions.records import bad_fields, format_record, is_blank, is_complete, parse_record, unquoted_float
+from tastemap.functions.records import (
+    bad_fields,
+    float_fields,
+    format_record,
+    is_blank,
+    is_complete,
+    parse_record,
+    unquoted_float,
+)
 from tastemap.operators.cleaning import drop_incomplete
 
 _REQUEST = StructType([StructField("user_id", LongType())])
@@ -39,7 +47,7 @@ def latest_records(messages: DataFrame, entity: Entity) -> DataFrame:
 
 def encode(records: DataFrame) -> DataFrame:
     """One message per record: ``value`` is the UTF-8 JSON object of its non-null fields."""
-    return records.select(format_record(records.columns).cast("binary").alias("value"))
+    return records.select(format_record(records.schema).cast("binary").alias("value"))
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
@@ -68,6 +76,5 @@ def split_by_time(log: DataFrame, column: str, parts: int) -> list[DataFrame]:
 def _parse(rows: DataFrame, payload: str, schema: StructType, keep: Sequence[str]) -> DataFrame:
     # Behind a generator the JSON is parsed once; in a projection every pushed-down filter would parse it again.
     parsed = rows.select("*", F.inline_outer(F.array(parse_record(F.col(payload), schema))))
-    floats = [field.name for field in schema if field.dataType == FloatType()]
-    checked = parsed.withColumns({name: unquoted_float(F.col(payload), name) for name in floats})
+    checked = parsed.withColumns({name: unquoted_float(F.col(payload), name) for name in float_fields(schema)})
     return checked.select(*keep, *schema.names)

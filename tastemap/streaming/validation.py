@@ -17,7 +17,7 @@ from tastemap.sources.scratch import scratch_folder
 from tastemap.sources.shop import Shop
 from tastemap.sources.topics import MESSAGE_COLUMNS, MESSAGE_SCHEMA, Topic
 from tastemap.sources.versioned import Delivery, VersionedTable
-from tastemap.streaming.runner import StreamJob, for_each_batch, tagged_union
+from tastemap.streaming.runner import StreamJob, for_each_batch
 
 TIMELY_MINUTES = 30
 
@@ -37,13 +37,18 @@ def start_quarantine(
     def sort_out(batch: DataFrame, delivery: Delivery) -> None:
         writes, rejects = [], []
         for entity in ENTITIES:
-            records = decode(batch.where(F.col("entity") == entity.name), entity, MESSAGE_COLUMNS)
+            records = batch.where(F.col("entity") == entity.name).select(*MESSAGE_COLUMNS, *entity.schema.names)
             writes.append((accepted_table(spark, folder, entity), drop_incomplete(records, entity)))
             rejects.append(rejected(records, entity))
         writes.append((quarantine, reduce(DataFrame.unionByName, rejects)))
         map_concurrently(spark, lambda write: write[0].append(write[1], delivery), writes)
 
-    return StreamJob(for_each_batch(tagged_union(spark, topics), sort_out, folder, every), quarantine)
+    streams = (
+        decode(topics[entity.name].stream(spark), entity, MESSAGE_COLUMNS).withColumn("entity", F.lit(entity.name))
+        for entity in ENTITIES
+    )
+    messages = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
+    return StreamJob(for_each_batch(messages, sort_out, folder, every), quarantine)
 
 
 def set_aside_table(spark: SparkSession, folder: str) -> VersionedTable:

@@ -76,6 +76,11 @@ def test_published_records_decode_to_themselves(spark, odd_dir, tmp_path, transp
     assert_same_rows(decode(topic.read(spark), entity), records, tolerance=0)
 
 
+def test_infinite_prices_survive_encoding(spark):
+    rows = [(1, '"price":"Infinity"', "", math.inf), (2, "Infinity", "", -math.inf)]
+    assert_same_rows(decode(encode(spark.createDataFrame(rows, PRODUCTS.schema)), PRODUCTS), rows)
+
+
 def test_a_message_log_never_reuses_a_position(spark, odd_dir, tmp_path):
     records, topic = Shop(spark, odd_dir).landed(USERS).repartition(3), MessageLog(str(tmp_path))
     publish_records(records, topic)

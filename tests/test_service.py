@@ -11,10 +11,10 @@ from tastemap.plans.common_sql import PURCHASES, REQUESTS
 from tastemap.sources.landed import LandingZone
 from tastemap.sources.models import ModelStore
 from tastemap.sources.shop import Shop
-from tastemap.streaming import service
+from tastemap.streaming import service, users_sql
 from tastemap.streaming.serving import response_table
 from tests import odd_shop
-from tests.helpers import rows_of, sql_rows
+from tests.helpers import assert_matches_sql, rows_of, sql_rows
 
 
 def send_purchases(topic, users, products):
@@ -61,6 +61,14 @@ def test_the_single_steps_fit_together(spark, odd_dir, tmp_path, capsys):
     assert "Published run 1" in printed and "landed_rows" in printed
 
 
+def test_following_a_topic_keeps_the_chosen_table(spark, odd_dir, tmp_path):
+    follow = ["follow", "lists", f"--topic={odd_dir}/transaction_messages.parquet", f"--folder={tmp_path}/job"]
+    with pytest.raises(SystemExit, match="needs --model"):
+        main(follow)
+    main([*follow, f"--model={odd_dir}/stored_product_vectors.parquet", f"--output={tmp_path}/lists"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/lists"), odd_dir, users_sql.STREAM_RECOMMENDATIONS)
+
+
 def test_the_service_answers_with_the_model_it_trained(spark, tmp_path, places):
     (tmp_path / "landing/landed/transactions").mkdir(parents=True)
     send_purchases(tmp_path / "landing/landed/transactions", range(20), range(100, 110))

@@ -10,12 +10,13 @@ import pytest
 from tastemap.entities import ENTITIES, PURCHASE, TRANSACTIONS, USERS
 from tastemap.functions.vectors import components
 from tastemap.model import Release
-from tastemap.plans.common_sql import DECODED, REQUESTS, closest
+from tastemap.plans.common_sql import DECODED, NEW_PURCHASES, REQUESTS, closest
 from tastemap.sources.shop import Shop
 from tastemap.sources.versioned import VersionedTable
 from tastemap.streaming import (
     monitoring,
     monitoring_sql,
+    online,
     serving_sql,
     users,
     users_sql,
@@ -61,8 +62,10 @@ class Playback:
         return result
 
 
-@pytest.fixture
-def play(spark, tmp_path):
+@pytest.fixture(params=["usual_limits", pytest.param("tight_limits", marks=pytest.mark.thorough)])
+def play(request, spark, tmp_path):
+    if request.param == "tight_limits":
+        request.getfixturevalue("tight_limits")
     return Playback(spark, tmp_path)
 
 
@@ -173,6 +176,14 @@ def test_conversions(play, shop):
     assert_matches_sql(found, shop.folder, visits_sql.STREAM_REQUEST_CONVERSIONS)
 
 
+def test_online_training_neither_scores_nor_counts_a_purchase_twice(spark, play, shop):
+    messages = play.live.message_stream(TRANSACTIONS)
+    scores = play.shuffled(lambda: online.start_online_training(messages, shop.model, play.folder))
+    assert_matches_sql(scores.select(*PURCHASE), shop.folder, f"SELECT {', '.join(PURCHASE)} FROM {NEW_PURCHASES}")
+    counted = online.online_model_table(spark, play.folder).read().where("seen > 0").drop("vector")
+    assert_matches_sql(counted, shop.folder, f"SELECT product_id, count(*) AS seen FROM {NEW_PURCHASES} GROUP BY ALL")
+
+
 def test_every_request_gets_one_response(play, shop):
     recommender = Recommender(Release(1, shop.model, shop.users))
     responses = play.shuffled(lambda: start_serving(play.live.request_stream(), lambda: recommender, play.folder))
