@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tastemap.limits import GROUP_ROWS
-from tastemap.operators.skew import MARKS_PER_TASK, fits_broadcast, marks
+from tastemap.operators.skew import MARKS_PER_TASK, fits_one_task, marks
 from tastemap.sources.scratch import materialize
 
 # Stretches get longer rather than more numerous than this, which bounds the broadcasts below.
@@ -119,8 +119,7 @@ class OrderedGroups:
 
 def ordered_groups(rows: DataFrame, keys: list[str], order: list[str]) -> OrderedGroups:
     """Group ``rows`` by ``keys``, ascending in ``order``. These columns are never null and tell all rows apart."""
-    # A table that is small enough to send to every task has no group that is too long for one.
-    cuts = None if fits_broadcast(rows) else _cut_points(rows.select(*keys, *order), keys, order)
+    cuts = None if fits_one_task(rows) else _cut_points(rows.select(*keys, *order), keys, order)
     most = cuts.agg(F.max(F.size("_cuts"))).first()[0] if cuts is not None else None
     if not most:
         return OrderedGroups(rows, keys, order, is_cut=False)

@@ -15,6 +15,8 @@ MARKS_PER_TASK = 16
 _MAX_SALTED_KEYS = 1_000
 _MAX_SALTS = 8_192
 
+_TYPICAL_ROW_BYTES = 48
+
 
 def marks(rows: DataFrame, stride: int) -> DataFrame:
     """About one row in ``stride``, to find out where the rows pile up. It never selects result rows.
@@ -25,7 +27,7 @@ def marks(rows: DataFrame, stride: int) -> DataFrame:
 
 
 def estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's figure: the file size of a stored table, and a generous estimate for one derived from it."""
+    """The optimizer's figure, from file sizes. It doesn't see rows multiply, so store exploded lookup tables first."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -35,6 +37,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= threshold
 
 
+def fits_one_task(table: DataFrame) -> bool:
+    """Whether the whole table is so small that looking for its hot keys would cost more than they can."""
+    return estimated_bytes(table) <= GROUP_ROWS.of(table) * _TYPICAL_ROW_BYTES
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with a ``lookup`` table that has few rows per key (inner, left, left_semi or left_anti).
 
@@ -44,7 +51,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inne
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    if fits_broadcast(rows):
+    if fits_one_task(rows):
         return rows.join(lookup, keys, how)
     salt = Salt(rows, keys)
     return salt.spread(rows).join(salt.copy(lookup), salt.keys, how).drop("_salt")
