@@ -4,17 +4,20 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, StructField, StructType
+from pyspark.sql.types import BooleanType, FloatType, StructField, StructType
 
 from tastemap.entities import Entity
 
 
 def parse_record(payload: Column, schema: StructType) -> Column:
-    """A UTF-8 JSON object as a struct. A missing or mistyped field is null; in a broken payload all are."""
-    text = F.try_validate_utf8(payload.cast("string"))
-    # Spark's parser would accept single quotes, and ignore whatever follows the object.
-    closed = F.when(F.btrim(text, F.lit(" \t\r\n")).endswith("}"), text)
-    return F.from_json(closed, schema, {"allowSingleQuotes": "false"})
+    """A UTF-8 JSON object as a struct of ``record`` and ``is_whole``. A missing or mistyped field is null.
+
+    Spark's parser ignores whatever follows an object. So the payload is parsed as a member of an outer
+    object, whose second member is reached only if the payload was exactly one JSON value.
+    """
+    text = F.concat(F.lit('{"record":'), F.try_validate_utf8(payload.cast("string")), F.lit(',"is_whole":true}'))
+    outer = StructType([StructField("record", schema), StructField("is_whole", BooleanType())])
+    return F.from_json(text, outer, {"allowSingleQuotes": "false"})
 
 
 def unquoted_float(payload: Column, name: str) -> Column:

@@ -55,20 +55,22 @@ def hold_out_last(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     return purchases.join(held_out, PURCHASE, "left_anti"), held_out
 
 
-def successions(purchases: DataFrame, window: int) -> DataFrame:
-    """How many ``times`` the product ``later`` was bought up to ``window`` places after another, ``earlier``."""
-    in_context = in_order(purchases).preceding("product_id", window, "before").rows
-    return (
-        in_context.select(F.explode("before").alias("earlier"), F.col("product_id").alias("later"))
-        .where("earlier != later")
-        .groupBy("earlier", "later")
-        .agg(F.count("*").alias("times"))
-    )
+def successions(purchases: DataFrame) -> DataFrame:
+    """How many ``times`` the product ``later`` was bought right after another, ``earlier``."""
+    return _close_pairs(purchases, window=1).groupBy("earlier", "later").agg(F.count("*").alias("times"))
 
 
 def meetings(purchases: DataFrame, window: int) -> DataFrame:
-    """Successions in either direction, listed under both products: ``product_id``, ``partner_id``, ``meetings``."""
-    both_ways = successions(purchases, window).selectExpr(
-        "stack(2, earlier, later, later, earlier) AS (product_id, partner_id)", "times"
-    )
-    return both_ways.groupBy("product_id", "partner_id").agg(F.sum("times").alias("meetings"))
+    """How often two products were bought up to ``window`` places apart, in either order.
+
+    Each pair is listed under both products: ``product_id``, ``partner_id``, ``meetings``.
+    """
+    ends = F.least("earlier", "later").alias("a"), F.greatest("earlier", "later").alias("b")
+    counted = _close_pairs(purchases, window).groupBy(*ends).agg(F.count("*").alias("meetings"))
+    return counted.selectExpr("stack(2, a, b, b, a) AS (product_id, partner_id)", "meetings")
+
+
+def _close_pairs(purchases: DataFrame, window: int) -> DataFrame:
+    """At most ``window`` rows per purchase: its product, ``later``, with each other one bought just ``earlier``."""
+    in_context = in_order(purchases).preceding("product_id", window, "before").rows
+    return in_context.selectExpr("explode(before) AS earlier", "product_id AS later").where("earlier != later")

@@ -76,5 +76,6 @@ def split_by_time(log: DataFrame, column: str, parts: int) -> list[DataFrame]:
 def _parse(rows: DataFrame, payload: str, schema: StructType, keep: Sequence[str]) -> DataFrame:
     # Behind a generator the JSON is parsed once; in a projection every pushed-down filter would parse it again.
     parsed = rows.select("*", F.inline_outer(F.array(parse_record(F.col(payload), schema))))
-    checked = parsed.withColumns({name: unquoted_float(F.col(payload), name) for name in float_fields(schema)})
+    records = parsed.withColumns({name: F.expr(f"IF(is_whole, record.{name}, NULL)") for name in schema.names})
+    checked = records.withColumns({name: unquoted_float(F.col(payload), name) for name in float_fields(schema)})
     return checked.select(*keep, *schema.names)

@@ -73,7 +73,7 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products scored by where chains of consecutive purchases lead (PageRank), as a prior beside raw sales."""
     purchases = Shop(spark, data_dir).purchases
     products = purchases.select(F.col("product_id").alias("id")).distinct()
-    return page_rank(products, successions(purchases, window=1)).toDF("product_id", "score")
+    return page_rank(products, successions(purchases)).toDF("product_id", "score")
 
 
 def product_reach_approximate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,10 @@ USER_CASES = [
     (b'{"user_id": 1, "name": "\xff"}', BLANK),
     (b"{'user_id': 1}", BLANK),
     (b'{"user_id": 1} and more', BLANK),
+    (b'{"user_id": 1}{"user_id": 2}', BLANK),
+    (b'{"user_id": 1}, {"user_id": 2}', BLANK),
+    (b'{"user_id": 1}}', BLANK),
+    (b'{"origin": {"score": NaN}, "name": "}{"}', (None, "}{", None, None)),
     *((payload, BLANK) for payload in (None, b"", b"junk", b"{}", b"null", b"7", b'[{"user_id": 1}]')),
 ]
 
