@@ -1,5 +1,6 @@
-"""Human judgements of documents, as classifiers learn from them."""
+"""Human judgements of documents: joining them to rows, and calibrating scores by them."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,3 +15,15 @@ def with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
     label = F.col("label").try_cast("double")
     majority = labels.where(label.isin(0, 1)).groupBy("doc_id").agg((F.avg(label) >= 0.5).cast("int").alias("label"))
     return attach(rows, majority, ["doc_id"])
+
+
+def isotonic(points: list[tuple[float, float, float]]) -> tuple[np.ndarray, np.ndarray]:
+    """The knots (x, y) of the rising curve closest to points (x, y, weight), by pooling adjacent violators."""
+    pools = []
+    for x, y, weight in sorted(points):
+        pool = np.array([x, y, 1.0]) * weight
+        while pools and pools[-1][1] * pool[2] > pool[1] * pools[-1][2]:
+            pool += pools.pop()
+        pools.append(pool)
+    x, y, weight = np.transpose(pools)
+    return x / weight, np.clip(y / weight, 0, 1)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.kernels.arrays import to_matrix
-from tastemap.llm.labels import with_label
+from tastemap.llm.labels import isotonic, with_label
 from tastemap.llm.text_statistics import measures
 from tastemap.sources.scratch import materialize
 
@@ -100,18 +100,6 @@ def fit_quality(counted: DataFrame, labels: DataFrame, settings: KernelRidge = K
     return QualityClassifier(features, base_rate, solve(whole), isotonic(steps or [(base_rate, base_rate, 1)]))
 
 
-def isotonic(points: list[tuple[float, float, float]]) -> tuple[np.ndarray, np.ndarray]:
-    """The knots (x, y) of the rising curve closest to points (x, y, weight), by pooling adjacent violators."""
-    pools = []
-    for x, y, weight in sorted(points):
-        pool = np.array([x, y, 1.0]) * weight
-        while pools and pools[-1][1] * pool[2] > pool[1] * pools[-1][2]:
-            pool += pools.pop()
-        pools.append(pool)
-    x, y, weight = np.transpose(pools)
-    return x / weight, np.clip(y / weight, 0, 1)
-
-
 def _point() -> Column:
     """The logarithm keeps one freak text, such as a single endless word, from flattening an axis."""
     return F.array(*(F.log1p(measure) for measure in measures().values()))

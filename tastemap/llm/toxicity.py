@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tastemap.kernels import Shipped
 from tastemap.llm.kneser_ney import MIN_DOCUMENTS, ClassModels, Usage
-from tastemap.llm.labels import with_label
+from tastemap.llm.labels import isotonic, with_label
 from tastemap.llm.text import ALPHANUMERIC, Words, as_text, offsets_of, text_function, with_fields
 from tastemap.sources.scratch import materialize
 
 _SLICE_BYTES = 2 << 20
-_NEWTON_STEPS = 100
+_SCORES = ("ordinary_likelihood", "toxic_likelihood", "score")
 
 
 @dataclass(frozen=True)
@@ -39,8 +39,7 @@ class ToxicityModel:
     vocabulary: pa.Array
     stem_letters: int
     classes: ClassModels
-    slope: float
-    intercept: float
+    calibration: tuple[np.ndarray, np.ndarray]
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """Every row with the ``ordinary_likelihood`` and ``toxic_likelihood`` of its ``text``, and a ``score``.
@@ -51,15 +50,13 @@ class ToxicityModel:
         """
         model = documents.sparkSession.sparkContext.broadcast(Shipped(self))
 
-        def likelihoods(texts: pa.Array) -> pa.Array:
+        def score(texts: pa.Array) -> pa.Array:
             own = model.value
-            both = _likelihoods(own.classes, own.vocabulary, *_stems(own.stem_letters, texts))
-            return pa.StructArray.from_arrays(list(both), ["ordinary_likelihood", "toxic_likelihood"])
+            ordinary, toxic = _likelihoods(own.classes, own.vocabulary, *_stems(own.stem_letters, texts))
+            return pa.StructArray.from_arrays([ordinary, toxic, np.interp(toxic - ordinary, *own.calibration)], _SCORES)
 
-        returns = "struct<ordinary_likelihood: double, toxic_likelihood: double>"
-        scored = with_fields(documents, text_function(likelihoods, returns, _SLICE_BYTES)("text"))
-        log_odds = self.intercept + self.slope * (F.col("toxic_likelihood") - F.col("ordinary_likelihood"))
-        return scored.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        returns = "struct<" + ", ".join(f"{name}: double" for name in _SCORES) + ">"
+        return with_fields(documents, text_function(score, returns, _SLICE_BYTES)("text"))
 
 
 def fit_toxicity(
@@ -81,8 +78,8 @@ def fit_toxicity(
 
     held_out = sample.select(text_function(held_out_margins, "double")("text", "fold"), "label").toArrow()
     shipped.unpersist()
-    slope, intercept = _calibrate(*(column.to_numpy() for column in held_out), toxic_share)
-    return ToxicityModel(vocabulary, settings.stem_letters, whole, slope, intercept)
+    calibration = _calibrate(*(column.to_numpy() for column in held_out), toxic_share)
+    return ToxicityModel(vocabulary, settings.stem_letters, whole, calibration)
 
 
 def _sample(documents: DataFrame, labels: DataFrame, settings: ToxicityTraining) -> tuple[DataFrame, float]:
@@ -165,20 +162,11 @@ def _likelihoods(
     return np.add.reduceat(logarithms, offsets[:-1], axis=1) / np.diff(offsets)
 
 
-def _calibrate(margins: np.ndarray, labels: np.ndarray, toxic_share: float) -> tuple[float, float]:
-    """Slope and intercept of the log odds, by logistic regression with the classes weighted to their true shares."""
-    flat = 0.0, float(np.log(max(toxic_share, 1e-300) / (1 - toxic_share)))
-    if len(set(labels)) < 2 or np.ptp(margins) < 1e-9:
-        return flat
+def _calibrate(margins: np.ndarray, labels: np.ndarray, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of toxicity by margin, with the sampled classes weighted back to their true shares."""
+    if len(set(labels)) < 2:
+        return isotonic([(0, toxic_share, 1)])
     weights = np.where(labels, toxic_share / labels.mean(), (1 - toxic_share) / (1 - labels.mean()))
-    centre, scale = margins.mean(), margins.std()
-    inputs = np.array([(margins - centre) / scale, np.ones(len(margins))])
-    # A slight pull towards zero keeps the fit finite when the classes are perfectly apart.
-    pull, fit = 0.1 * np.eye(2), np.zeros(2)
-    for _ in range(_NEWTON_STEPS):
-        predicted = (1 + np.tanh(fit @ inputs / 2)) / 2
-        curvature = (inputs * weights * predicted * (1 - predicted)) @ inputs.T + pull
-        step = np.linalg.solve(curvature, inputs @ (weights * (labels - predicted)) - pull @ fit)
-        fit += step / max(1, np.abs(step).max())
-    slope = fit[0] / scale
-    return (float(slope), float(fit[1] - slope * centre)) if slope > 0 else flat
+    distinct, places = np.unique(margins.round(9), return_inverse=True)
+    totals = np.bincount(places, weights)
+    return isotonic(list(zip(distinct, np.bincount(places, weights * labels) / totals, totals)))
