@@ -5,7 +5,7 @@ encoding is the output of the shortest path through its composition with the thr
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -143,14 +143,14 @@ class Lexicon:
         self._fallback_weight = max(weight for _, weight, _ in arcs.values()) + _UNKNOWN_PENALTY
         self.spans_words = any(SPACE in text.lstrip(SPACE) for text in arcs) or SPACE not in arcs
 
-    def shortest_paths(self, inputs: Iterable[str]) -> Iterator[list[int]]:
+    def shortest_paths(self, inputs: Iterable[str]) -> pa.ListArray:
         """The output of the shortest path for each normalised input. Among equal ones the longest last piece wins.
 
         The composition is acyclic and built one input position at a time: the lexicon's state, the shortest
         distance, and the arc that gave it. Positions shared with the previous input are kept, so sort the inputs.
         """
         arcs_into, characters, follows = self._arcs, self._characters, self._filter
-        lattice, previous = [("", 0.0, "", ())], ""
+        lattice, previous, ids, offsets = [("", 0.0, "", ())], "", [], [0]
         for text in inputs:
             shared = 0
             for ours, theirs in zip(text, previous):
@@ -171,7 +171,9 @@ class Lexicon:
                     if distance < shortest and distance + follows[before, reads] < shortest:
                         shortest, best = distance, (state, distance, reads, writes)
                 lattice.append(best)
-            yield self._output(lattice)
+            ids += self._output(lattice)
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
 
     def _fallback(self, character: str) -> Arc:
         writes = tuple(self._bytes[byte] for byte in character.encode()) if self._bytes else self._unknown

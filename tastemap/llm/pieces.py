@@ -1,5 +1,7 @@
 """SentencePiece encoding and decoding as column functions, with the same ids as the SentencePiece library gives."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -59,7 +61,7 @@ def _encode(normaliser: Normaliser, lexicon: Lexicon, texts: pa.Array) -> pa.Arr
     cuts = np.flatnonzero(is_cut)
     words = from_utf8(data, cuts).dictionary_encode()
     order = pc.sort_indices(words.dictionary)
-    paths = pa.array(lexicon.shortest_paths(words.dictionary.take(order).to_pylist()), pa.list_(pa.int32()))
+    paths = lexicon.shortest_paths(words.dictionary.take(order).to_pylist())
     paths = paths.take(pc.sort_indices(order).take(words.indices))
     return pa.ListArray.from_arrays(paths.offsets.take(np.searchsorted(cuts, offsets)), paths.values)
 
@@ -71,15 +73,15 @@ class _Decoder:
         def spelling(piece: Piece) -> bytes:
             if piece.kind == BYTE:
                 return bytes.fromhex(piece.text[3:5])
-            return {CONTROL: "", UNKNOWN: model.unknown_text}.get(piece.kind, piece.text.replace(SPACE, " ")).encode()
+            return {CONTROL: "", UNKNOWN: model.unknown_text}.get(piece.kind, piece.text).encode()
 
         self._spellings = pa.array([*map(spelling, model.pieces), model.unknown_text.encode()], pa.binary())
-        self._squeezes, self._prefix = model.squeezes_spaces, b" " * model.adds_leading_space
+        self._lead = re.compile(f"{SPACE}*" if model.squeezes_spaces else f"{SPACE}?" * model.adds_leading_space)
 
     def __call__(self, lists: pa.Array) -> pa.Array:
         ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
         spelled = self._spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
         offsets = lists.offsets.to_numpy()
         texts = pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], spelled), b"").to_pylist()
-        texts = (text.lstrip(b" ") if self._squeezes else text.removeprefix(self._prefix) for text in texts)
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        texts = (text.decode(errors="replace") for text in texts)
+        return pa.array([text[self._lead.match(text).end() :].replace(SPACE, " ") for text in texts], pa.string())
