@@ -29,7 +29,7 @@ _FINDINGS = pa.struct(
 def decontaminate(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = 1.0, block_bytes: int = 2 << 20
 ) -> DataFrame:
-    """Every row of ``documents`` with what its ``text`` shares with the items of ``benchmark`` (item_id, text).
+    """Every row of ``documents`` (doc_id, text) with what it shares with the ``benchmark`` items (item_id, text).
 
     Words are runs of ASCII letters, digits and other than ASCII characters, with A-Z lower-cased. A match counts
     once it is ``window`` words long or has the share ``coverage`` of its item's words. The columns added, in place
@@ -45,8 +45,7 @@ def decontaminate(
     """
     if window < 1 or not 0 < coverage <= 1:
         raise ValueError("The window must be positive, and the coverage above 0 and at most 1")
-    key, earlier = unused_name(documents, "text_digest"), unused_name(documents, "earlier_matches")
-    digest = F.sha2(as_text("text"), 256)
+    digest, earlier = F.sha2(as_text("text"), 256).alias("digest"), unused_name(documents, "earlier")
     nothing = F.lit(None).cast(from_arrow_type(pa.list_(pa.struct(_MATCHES))))
 
     def findings(items: list[Row], matches_so_far: Column | str) -> Column:
@@ -58,14 +57,15 @@ def decontaminate(
     stored = []
     for items, following in pairwise(chain(_blocks(benchmark, block_bytes), [None])):
         if following:
-            found = with_fields(documents.select(digest.alias(key), "text"), findings(items, nothing))
-            stored.append(materialize(found.where("n_hit > 0").select(key, F.struct(*_MATCHES).alias(earlier))))
+            found = with_fields(documents.select(digest, "text"), findings(items, nothing))
+            stored.append(materialize(found.where("n_hit > 0").select("digest", F.struct(*_MATCHES).alias(earlier))))
     if not stored:
         scanned = with_fields(documents, findings(items, nothing))
     else:
-        matches = reduce(DataFrame.union, stored).groupBy(key).agg(F.collect_set(earlier).alias(earlier))
-        keyed = attach(documents.withColumn(key, digest), materialize(matches), [key], "left")
-        scanned = with_fields(keyed, findings(items, earlier)).drop(key, earlier)
+        matches = reduce(DataFrame.union, stored).groupBy("digest").agg(F.collect_set(earlier).alias(earlier))
+        packed = documents.select(digest, "doc_id", F.array(F.struct("*")).alias("row"))
+        matched = attach(packed, materialize(matches), ["digest"], "left").select(F.inline("row"), earlier)
+        scanned = with_fields(matched, findings(items, earlier)).drop(earlier)
     return scanned.withColumn("clean_text", F.coalesce("clean_text", "text"))
 
 

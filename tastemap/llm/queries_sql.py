@@ -26,10 +26,15 @@ WITH texts AS MATERIALIZED (
 ), windows AS (
     SELECT item, size, unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS run
     FROM items WHERE size > 0
+), placed AS (
+    SELECT row_id, generate_subscripts(words, 1) AS start, unnest(words) AS word FROM texts
+), ahead AS (
+    SELECT row_id, start,
+           list(word) OVER (PARTITION BY row_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next_words
+    FROM placed
 ), runs AS (
-    SELECT row_id, unnest(range(1, len(words) - size + 2)) AS start,
-           unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS run
-    FROM texts, (SELECT DISTINCT size FROM windows)
+    SELECT row_id, start, next_words[:size] AS run
+    FROM ahead JOIN (SELECT DISTINCT size FROM windows) ON size <= len(next_words)
 ), hits AS (
     SELECT row_id, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS items

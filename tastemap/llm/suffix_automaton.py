@@ -60,7 +60,7 @@ class SuffixAutomaton:
         return added
 
     def _exact_target(self, state: int, word: int) -> int:
-        """The state whose longest run is that of ``state`` and then ``word``; split off from a longer one if need be."""
+        """The state whose longest run is that of ``state`` and ``word``; split off from a longer one if need be."""
         target = self._moves[state][word]
         if self._longest[target] == self._longest[state] + 1:
             return target
