@@ -1,6 +1,7 @@
 """Reading, writing and checking JSON records."""
 
 import math
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,16 +9,23 @@ from pyspark.sql.types import BooleanType, FloatType, StructField, StructType
 
 from tastemap.entities import Entity
 
+# A member name that no payload can know.
+_SEAL = f"whole_{uuid.uuid4().hex}"
+
 
 def parse_record(payload: Column, schema: StructType) -> Column:
-    """A UTF-8 JSON object as a struct of ``record`` and ``is_whole``. A missing or mistyped field is null.
+    """A struct of a UTF-8 JSON object's record, and whether it was whole. A missing or mistyped field is null.
 
-    Spark's parser ignores whatever follows an object. So the payload is parsed as a member of an outer
-    object, whose second member is reached only if the payload was exactly one JSON value.
+    Spark's parser ignores whatever follows an object. So the payload is parsed as a member of an outer object, whose
+    last member is reached only if all before it was valid. A payload could still add members of its own, so it is
+    also placed in an array, where these are invalid. An object whose only closing brace ends it needs no such copy.
     """
-    text = F.concat(F.lit('{"record":'), F.try_validate_utf8(payload.cast("string")), F.lit(',"is_whole":true}'))
-    outer = StructType([StructField("record", schema), StructField("is_whole", BooleanType())])
-    return F.from_json(text, outer, {"allowSingleQuotes": "false"})
+    text = payload.cast("string")
+    is_flat = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    opening = F.when(is_flat, "{").otherwise(F.concat(F.lit('{"listed":['), text, F.lit("],")))
+    wrapped = F.concat(opening, F.lit('"record":'), F.try_validate_utf8(text), F.lit(f',"{_SEAL}":true}}'))
+    outer = StructType([StructField("record", schema), StructField(_SEAL, BooleanType())])
+    return F.from_json(wrapped, outer, {"allowSingleQuotes": "false"})
 
 
 def unquoted_float(payload: Column, name: str) -> Column:

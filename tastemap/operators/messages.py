@@ -26,12 +26,13 @@ def decode(messages: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> Dat
     return _parse(messages, "value", entity.schema, keep)
 
 
-def decode_purchases(transaction_messages: DataFrame) -> DataFrame:
-    """The distinct, complete purchases in the messages.
+def decode_purchases(transaction_messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The distinct, complete purchases in the messages, each with the columns ``keep`` of the copy read first.
 
     On a stream this has no watermark on purpose: a copy can come at any time and must still count once.
     """
-    return drop_incomplete(decode(transaction_messages, TRANSACTIONS), TRANSACTIONS).select(*PURCHASE).dropDuplicates()
+    records = drop_incomplete(decode(transaction_messages, TRANSACTIONS, keep), TRANSACTIONS)
+    return records.select(*PURCHASE, *keep).dropDuplicates(PURCHASE)
 
 
 def latest_records(messages: DataFrame, entity: Entity) -> DataFrame:
@@ -75,7 +76,7 @@ def split_by_time(log: DataFrame, column: str, parts: int) -> list[DataFrame]:
 
 def _parse(rows: DataFrame, payload: str, schema: StructType, keep: Sequence[str]) -> DataFrame:
     # Behind a generator the JSON is parsed once; in a projection every pushed-down filter would parse it again.
-    parsed = rows.select("*", F.inline_outer(F.array(parse_record(F.col(payload), schema))))
+    parsed = rows.select("*", F.inline_outer(F.array(parse_record(F.col(payload), schema))).alias("record", "is_whole"))
     records = parsed.withColumns({name: F.expr(f"IF(is_whole, record.{name}, NULL)") for name in schema.names})
     checked = records.withColumns({name: unquoted_float(F.col(payload), name) for name in float_fields(schema)})
     return checked.select(*keep, *schema.names)

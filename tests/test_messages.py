@@ -33,6 +33,12 @@ USER_CASES = [
     (b'{"user_id": 1}{"user_id": 2}', BLANK),
     (b'{"user_id": 1}, {"user_id": 2}', BLANK),
     (b'{"user_id": 1}}', BLANK),
+    (b'{"user_id":7},"x":1', BLANK),
+    (b'{"user_id":7},"x":{}', BLANK),
+    (b'{"user_id":7},"is_whole":true} junk', BLANK),
+    (b'{"user_id":7}],"x":[1', BLANK),
+    (b'1],"record":{"user_id":7},"is_whole":true} junk', BLANK),
+    (b'null,"record":{"user_id":7}', BLANK),
     (b'{"origin": {"score": NaN}, "name": "}{"}', (None, "}{", None, None)),
     *((payload, BLANK) for payload in (None, b"", b"junk", b"{}", b"null", b"7", b'[{"user_id": 1}]')),
 ]
@@ -133,3 +139,9 @@ def test_deliveries_are_in_order_and_complete(spark, odd_dir):
     parts = [sorted(rows_of(part.select("arrived_at"))) for part in split_by_time(messages, "arrived_at", 3)]
     assert all(parts)
     assert sum(parts, []) == sorted(rows_of(messages.select("arrived_at")))
+
+
+def test_a_request_cannot_pass_by_adding_members_after_its_object(spark):
+    bodies = ['{"user_id":7},"x":1', '{"user_id":7},"is_whole":true} junk', 'null,"record":{"user_id":7}']
+    requests = spark.createDataFrame([(body,) for body in bodies], "body string")
+    assert rows_of(decode_requests(requests)) == [(None,)] * 3
