@@ -5,9 +5,8 @@ half-written batches, but would also hide whatever the folder held before. Those
 therefore noted down before the first stream starts, and read along with the committed ones.
 """
 
-import posixpath
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,10 +38,10 @@ class LandingZone:
 def read_landed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All committed rows, without the fields outside ``schema``."""
     reader = spark.read.schema(schema).format(files.format_of(folder))
-    rows = reader.load(folder)
+    rows = reader.load(folder).select(*schema.names)
     if files.exists(spark, f"{folder}/{_STREAM_LOG}") and files.exists(spark, f"{folder}/{_EARLIER_FILES}"):
         earlier = [f"{folder}/{name}" for name in files.read_json(spark, f"{folder}/{_EARLIER_FILES}")]
-        rows = rows.unionByName(reader.load(earlier))
+        rows = rows.unionByName(reader.load(earlier, basePath=folder).select(*schema.names))
     return rows
 
 
@@ -63,5 +62,6 @@ def prepare_for_stream(spark: SparkSession, folder: str, checkpoint: str) -> Non
         if not files.exists(spark, f"{checkpoint}/offsets") and any(files.names_in(spark, f"{folder}/{_STREAM_LOG}")):
             raise ValueError(f"{folder} was landed under another checkpoint than {checkpoint}")
     elif files.exists(spark, folder) and not files.exists(spark, f"{folder}/{_EARLIER_FILES}"):
-        if names := [unquote(posixpath.basename(uri)) for uri in spark.read.text(folder).inputFiles()]:
+        inside = files.resolve(spark, data)[1].toUri().getPath() + "/"
+        if names := [unquote(urlsplit(uri).path).removeprefix(inside) for uri in spark.read.text(folder).inputFiles()]:
             files.create_json(spark, f"{folder}/{_EARLIER_FILES}", sorted(names))
