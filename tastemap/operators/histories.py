@@ -21,7 +21,7 @@ def in_order(purchases: DataFrame) -> OrderedGroups:
 def history_parts(purchases: DataFrame, length: int = PART_LENGTH, entry: Column | str = "product_id") -> DataFrame:
     """Whole histories in rows of bounded size: ``user_id``, ``part`` and up to ``length`` ``products``.
 
-    Parts ascend from 0, possibly with gaps. ``entry`` is what stands for a purchase in the list.
+    Parts count from 0, and only the last is shorter. ``entry`` is what stands for a purchase in the list.
     """
     return in_order(purchases).in_parts(entry, length, "products")
 

@@ -22,12 +22,13 @@ _MAX_CUTS = 65_536
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Made by ``ordered_groups``. Chained scans share one shuffle; ``rows`` is the result."""
+    """Made by ``ordered_groups``. ``rows`` is the result. Chained scans of uncut groups share one shuffle."""
 
     table: DataFrame
     keys: list[str]
     order: list[str]
     is_cut: bool
+    has_carried: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -47,6 +48,8 @@ class OrderedGroups:
         Each of ``sums`` is added up over these rows, from zero. Each of ``nearest`` takes its value from the
         closest of them in which it is not null.
         """
+        if self.has_carried:
+            return self._stored().running(sums, nearest, backwards)
         sums, nearest = sums or {}, nearest or {}
         inside, across = self._windows(backwards)
         scanned = replace(self, table=self.table.withColumns(_accumulate(sums, nearest, inside)))
@@ -64,6 +67,8 @@ class OrderedGroups:
 
     def preceding(self, column: str, count: int, name: str) -> "OrderedGroups":
         """Add the array ``name`` with the values of ``column`` in up to ``count`` rows before, oldest first."""
+        if self.has_carried:
+            return self._stored().preceding(column, count, name)
         inside, across = self._windows(backwards=False)
         lags = F.array(*(F.lag(column, back).over(inside) for back in range(count, 0, -1)))
         present = F.least(F.row_number().over(inside) - 1, F.lit(count))
@@ -87,15 +92,14 @@ class OrderedGroups:
         return scanned._carry_over(carried, {name: F.coalesce(last, name)})
 
     def in_parts(self, value: Column | str, length: int, name: str) -> DataFrame:
-        """Each group as consecutive arrays ``name`` of up to ``length`` values.
+        """Each group as arrays ``name`` of ``length`` values, the last one shorter, numbered by ``part`` from 0."""
+        numbered = self.running(sums={"_place": F.lit(1)}).rows
+        parts = numbered.groupBy(*self.keys, F.expr(f"_place DIV {length}").alias("part"))
+        return parts.agg(collect_in_order(value, ["_place"]).alias(name))
 
-        ``part`` starts at 0 and ascends, but skips ahead at each stretch, so nothing has to be carried over.
-        """
-        inside, _ = self._windows(backwards=False)
-        first = F.expr("shiftleft(coalesce(_stretch, 0L), 32)") if self.is_cut else F.lit(0)
-        numbered = self.table.withColumn("_place", F.row_number().over(inside) - 1)
-        parts = numbered.groupBy(*self._stretch, (first + F.expr(f"_place DIV {length}")).alias("part"))
-        return parts.agg(collect_in_order(value, ["_place"]).alias(name)).drop("_stretch")
+    def _stored(self) -> "OrderedGroups":
+        """A scan of cut groups reads its input twice, which would double the work with every link of a chain."""
+        return replace(self, table=materialize(self.table), has_carried=False)
 
     @property
     def _stretch(self) -> list[str]:
@@ -114,7 +118,7 @@ class OrderedGroups:
 
     def _carry_over(self, carried: DataFrame, combined: dict[str, Column]) -> "OrderedGroups":
         joined = self.table.join(F.broadcast(carried), self._stretch, "left").withColumns(combined)
-        return replace(self, table=joined.select(*self.table.columns))
+        return replace(self, table=joined.select(*self.table.columns), has_carried=True)
 
 
 def ordered_groups(rows: DataFrame, keys: list[str], order: list[str]) -> OrderedGroups:

@@ -1,5 +1,8 @@
 """Hot keys are split over tasks, and the results are those of the plain join or window."""
 
+import math
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -42,6 +45,21 @@ def test_preceding_values_reach_across_several_stretches(spark, rows, tight_limi
     assert_same_rows(found, rows.withColumn("before", F.collect_list("id").over(window)))
 
 
+def test_parts_are_cut_by_position_in_the_whole_group(rows, any_limits):
+    groups = defaultdict(list)
+    for key, _, number, _ in sorted(rows_of(rows)):
+        groups[key].append(number)
+    expected = [(key, at // 7, ids[at : at + 7]) for key, ids in groups.items() for at in range(0, len(ids), 7)]
+    assert_same_rows(ordered_groups(rows, ["key"], ["time", "id"]).in_parts("id", 7, "ids"), expected)
+
+
+def test_the_plan_of_chained_scans_does_not_grow(rows, tight_limits):
+    once = ordered_groups(rows, ["key"], ["time", "id"]).running({"first": F.lit(1)})
+    thrice = once.running({"second": F.col("first")}).running({"third": F.col("second")}).rows
+    assert thrice._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+    assert all(third == math.comb(first, 3) for first, third in rows_of(thrice.select("first", "third")))
+
+
 def test_no_stretch_is_much_longer_than_the_limit(rows, tight_limits):
     groups = ordered_groups(rows, ["key"], ["time", "id"])
     longest = groups.table.groupBy("key", "_stretch").count().agg(F.max("count")).first()[0]
