@@ -1,4 +1,8 @@
-"""A k-d tree that cuts vector space into cells and bounds the score that each cell can offer."""
+"""A k-d tree that groups vectors into cells by direction and length, and bounds the score that each cell can offer.
+
+It works on points: a vector's direction, with its length as one more coordinate. A cell's box of directions bounds
+the angle to a query, and its range of lengths turns that into a bound on the inner product.
+"""
 
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
@@ -7,74 +11,80 @@ import numpy as np
 
 _BY_ID = -1
 
+# How much a relative spread in length counts against a spread in direction.
+_LENGTH_WEIGHT = 2.5
+
 # Covers floating-point error, so that a ceiling is never below a score that is actually computed.
 _SLACK = 1e-12
 
 
+def as_points(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.hstack([vectors / np.where(lengths > 0, lengths, 1), lengths])
+
+
 class CellTree:
-    """One tree per group of ``(ids, vectors)``; node ``g`` is the root of group ``g`` and leaves are cells."""
+    """One tree per group of ``(ids, points)``; node ``g`` is the root of group ``g`` and leaves are cells."""
 
     def __init__(self, groups: Sequence[tuple[np.ndarray, np.ndarray]], cell_size: int):
         pending, nodes = deque(groups), []
         while pending:
-            ids, vectors = pending.popleft()
+            ids, points = pending.popleft()
             if len(ids) <= cell_size or ids.min() == ids.max():
                 nodes.append((0, 0, 0.0, 0))
                 continue
-            axis, cut, id_cut, above = _halve(ids, vectors, max(cell_size // 4, 1))
+            axis, cut, id_cut, above = _halve(ids, points, max(cell_size // 4, 1))
             nodes.append((len(nodes) + len(pending) + 1, axis, cut, id_cut))
-            pending.extend([(ids[~above], vectors[~above]), (ids[above], vectors[above])])
+            pending.extend([(ids[~above], points[~above]), (ids[above], points[above])])
         # The children of a node are ``left`` and ``left + 1``; a cell has left = 0.
         self._left, self._axis, self._cut, self._id_cut = map(np.array, zip(*nodes))
 
-    def locate(self, ids: np.ndarray, vectors: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    def locate(self, ids: np.ndarray, points: np.ndarray, roots: np.ndarray) -> np.ndarray:
         """The cell that each item belongs to."""
 
         def goes_right(rows, nodes):
             axis = self._axis[nodes]
-            return np.where(axis == _BY_ID, ids[rows] > self._id_cut[nodes], vectors[rows, axis] > self._cut[nodes])
+            return np.where(axis == _BY_ID, ids[rows] > self._id_cut[nodes], points[rows, axis] > self._cut[nodes])
 
         return self._descend(roots, goes_right)
 
-    def enclose(self, cells, low, high, longest, first_id) -> None:
-        """Record what the cells hold: their bounding box, greatest squared length and smallest id."""
+    def enclose(self, cells, low, high, first_id) -> None:
+        """Record what the cells hold: the bounding box of their points, and their smallest id."""
         count = len(self._left)
         self._low, self._high = np.zeros((2, count, low.shape[1]))
-        self._longest, self._first_id = np.zeros(count), np.zeros(count, np.int64)
-        self._low[cells], self._high[cells], self._longest[cells], self._first_id[cells] = low, high, longest, first_id
+        self._first_id = np.zeros(count, np.int64)
+        self._low[cells], self._high[cells], self._first_id[cells] = low, high, first_id
         for node in np.flatnonzero(self._left)[::-1]:
             children = slice(self._left[node], self._left[node] + 2)
             self._low[node], self._high[node] = self._low[children].min(0), self._high[children].max(0)
-            self._longest[node], self._first_id[node] = self._longest[children].max(), self._first_id[children].min()
+            self._first_id[node] = self._first_id[children].min()
 
     def most_promising(self, queries: np.ndarray, root: int) -> np.ndarray:
-        """For each query, a cell that is likely to hold its best matches."""
-
-        def goes_right(rows, nodes):
-            left = self._left[nodes]
-            return self._ceiling(queries[rows], left + 1) > self._ceiling(queries[rows], left) + _SLACK
-
-        return self._descend(np.full(len(queries), root), goes_right)
+        """For each query, a cell that is likely to hold its best matches: the longest items in its direction."""
+        ideal = as_points(queries)
+        ideal[:, -1] = np.inf
+        return self.locate(np.full(len(queries), np.iinfo(np.int64).min), ideal, np.full(len(queries), root))
 
     def contenders(self, queries: np.ndarray, root: int, could_win: Callable) -> Iterator[tuple[int, np.ndarray]]:
         """Each cell with the queries for which ``could_win(rows, ceiling, smallest_id)`` holds."""
-        pending = [(root, np.arange(len(queries)))]
+        queries, pending = as_points(queries), [(root, np.arange(len(queries)))]
         while pending:
             node, rows = pending.pop()
-            rows = rows[could_win(rows, self._ceiling(queries[rows], node), self._first_id[node])]
+            rows = rows[could_win(rows, self.ceiling(queries[rows], node), self._first_id[node])]
             if rows.size and self._left[node]:
                 pending += [(self._left[node] + 1, rows), (self._left[node], rows)]
             elif rows.size:
                 yield node, rows
 
-    def _ceiling(self, queries: np.ndarray, nodes) -> np.ndarray:
-        """An upper bound on the inner product of each query with any item under its node."""
-        low, high = self._low[nodes], self._high[nodes]
-        gap = queries - np.minimum(np.maximum(queries, low), high)
-        lengths = np.einsum("ij,ij->i", queries, queries) + self._longest[nodes]
-        by_distance = (lengths - np.einsum("ij,ij->i", gap, gap)) / 2
-        by_corner = np.einsum("ij->i", np.maximum(queries * low, queries * high))
-        return np.minimum(by_distance, by_corner) + _SLACK * lengths
+    def ceiling(self, queries: np.ndarray, node: int) -> np.ndarray:
+        """An upper bound on the inner product of each query, given as a point, with any item under the node."""
+        directions, lengths = queries[:, :-1], queries[:, -1]
+        low, high = self._low[node], self._high[node]
+        gap = directions - np.minimum(np.maximum(directions, low[:-1]), high[:-1])
+        by_distance = 1 - np.einsum("ij,ij->i", gap, gap) / 2
+        by_corner = np.einsum("ij->i", np.maximum(directions * low[:-1], directions * high[:-1]))
+        cosine = np.minimum(by_distance, by_corner) + _SLACK
+        return lengths * cosine * np.where(cosine > 0, high[-1], low[-1])
 
     def _descend(self, roots: np.ndarray, goes_right: Callable) -> np.ndarray:
         nodes = roots.astype(np.int64)
@@ -83,10 +93,12 @@ class CellTree:
         return nodes
 
 
-def _halve(ids: np.ndarray, vectors: np.ndarray, smallest: int) -> tuple[int, float, int, np.ndarray]:
-    """Split at the median of the widest dimension, or by id where the vectors are nearly all copies."""
-    axis = int(vectors.var(axis=0).argmax())
-    values = vectors[:, axis]
+def _halve(ids: np.ndarray, points: np.ndarray, smallest: int) -> tuple[int, float, int, np.ndarray]:
+    """Split at the median of the widest coordinate, or by id where the points are nearly all copies."""
+    spreads = points.std(axis=0)
+    spreads[-1] *= _LENGTH_WEIGHT / (points[:, -1].mean() or 1)
+    axis = int(spreads.argmax())
+    values = points[:, axis]
     median = np.median(values)
     cut = min(median, np.nextafter(median, -np.inf), key=lambda at: abs((values > at).mean() - 0.5))
     above = values > cut

@@ -5,18 +5,20 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tastemap.kernels.cells import CellTree
+from tastemap.kernels.cells import CellTree, as_points
 
 # A block of this many queries by this many items is scored at once and fits the processor's cache.
 _BLOCK_QUERIES = 128
 _BLOCK_ITEMS = 512
 
+# The first wave takes the cells that could lift a query's bar by this share of the most that is possible.
+_FIRST_WAVE = 0.9
+
 
 class Wanted(NamedTuple):
-    """Lists of ``k`` matches that miss no better item down to ``exact_ranks``; scores rounded to ``decimals``."""
+    """Lists of ``k`` matches, with scores rounded to ``decimals``."""
 
     k: int
-    exact_ranks: int
     decimals: int | None
 
     @property
@@ -53,7 +55,7 @@ class Bar:
 
     def raise_to(self, matches: Matches) -> None:
         """Raise the bar of the queries whose list is full."""
-        at = np.flatnonzero(matches.ranks == self.wanted.k) - (self.wanted.k - self.wanted.exact_ranks)
+        at = np.flatnonzero(matches.ranks == self.wanted.k)
         at = at[self.is_beaten(matches.rows[at], matches.scores[at], matches.ids[at])]
         self.scores[matches.rows[at]], self.ids[matches.rows[at]] = matches.scores[at], matches.ids[at]
 
@@ -64,31 +66,44 @@ class ItemIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         by_id = np.argsort(ids)
         self._ids, self._vectors = ids, vectors = ids[by_id], vectors[by_id]
-        self._tree = CellTree([(ids, vectors)], _BLOCK_ITEMS)
-        self._cell_of = self._tree.locate(ids, vectors, np.zeros(len(ids)))
+        points = as_points(vectors)
+        self._tree = CellTree([(ids, points)], _BLOCK_ITEMS)
+        self._cell_of = self._tree.locate(ids, points, np.zeros(len(ids)))
         self._members = positions_by_value(self._cell_of)
-        blocks = [(vectors[members], ids[members[0]]) for members in self._members.values()]
-        extents = [(block.min(0), block.max(0), (block**2).sum(1).max(), first) for block, first in blocks]
+        extents = [(points[rows].min(0), points[rows].max(0), ids[rows[0]]) for rows in self._members.values()]
         self._tree.enclose(list(self._members), *map(np.array, zip(*extents)))
 
     def search(self, queries: np.ndarray, bar: Bar, banned_rows: np.ndarray, banned_ids: np.ndarray) -> Matches:
-        """The matches that ``bar`` wants, without the banned (row, id) pairs. Raises the bar to them."""
+        """The matches that ``bar`` wants, without the banned (row, id) pairs. Raises the bar to them.
+
+        A query scores its most promising cell, then a wave of close ones, and only then the cells that can still
+        beat the bar that these have raised.
+        """
         bans = self._bans_by_cell(banned_rows, banned_ids)
-        floor = bar.scores.copy() if bar.wanted.exact_ranks == bar.wanted.k else np.full(len(queries), -np.inf)
+        floor, scored = bar.scores.copy(), {}
 
         def scan(probes, found) -> Matches:
             for cell, rows in probes:
+                rows = rows[~np.isin(rows, scored[cell], kind="table")] if cell in scored else rows
                 found.extend(self._score_cell(cell, rows, queries, floor, bans.get(cell), bar.wanted))
             matches = _keep_best(found, bar.wanted.k)
             bar.raise_to(matches)
+            np.maximum(floor, bar.scores, out=floor)
             return matches
 
-        home = self._tree.most_promising(queries, 0)
-        first = scan(positions_by_value(home).items(), [])
-        last = first.ranks == bar.wanted.k
-        np.maximum.at(floor, first.rows[last], first.scores[last])
-        contenders = self._tree.contenders(queries, 0, bar.is_beaten)
-        return scan(((cell, rows[home[rows] != cell]) for cell, rows in contenders), [first[:3]])
+        def wave(least: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+            def could_win(rows: np.ndarray, ceilings: np.ndarray, first_id: int) -> np.ndarray:
+                return bar.is_beaten(rows, ceilings, first_id) & (ceilings >= least[rows] - bar.wanted.resolution)
+
+            return self._tree.contenders(queries, 0, could_win)
+
+        homes = positions_by_value(self._tree.most_promising(queries, 0))
+        matches = scan(homes.items(), [])
+        scored |= homes
+        close = dict(wave(_FIRST_WAVE * self._tree.ceiling(as_points(queries), 0) + (1 - _FIRST_WAVE) * floor))
+        matches = scan(close.items(), [matches[:3]])
+        scored |= {cell: np.concatenate([rows, homes.get(cell, rows[:0])]) for cell, rows in close.items()}
+        return scan(wave(floor), [matches[:3]])
 
     def _score_cell(self, cell, rows, queries, floor, bans, wanted: Wanted) -> Iterator[tuple]:
         """(rows, ids, scores) of the cell's items that may be among the best of the queries ``rows``.

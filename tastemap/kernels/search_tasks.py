@@ -7,8 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tastemap.kernels.arrays import flatten, to_matrix
-from tastemap.kernels.cells import CellTree
-from tastemap.kernels.matching import Bar, ItemIndex, Wanted
+from tastemap.kernels.cells import as_points
+from tastemap.kernels.matching import Bar, ItemIndex, Wanted, positions_by_value
 
 
 def build_index(items: pa.Table) -> ItemIndex:
@@ -26,8 +26,7 @@ def place_items(layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     """Add each item's cell."""
     tree, shelves = layout.value
     for items in filter(len, batches):
-        roots = pc.index_in(items["shelf"], pa.array(shelves, items["shelf"].type)).to_numpy()
-        cells = tree.locate(items["item_id"].to_numpy(), to_matrix(items["vector"]), roots)
+        cells = tree.locate(items["item_id"].to_numpy(), as_points(to_matrix(items["vector"])), _roots(items, shelves))
         yield items.append_column("cell", pa.array(cells))
 
 
@@ -39,13 +38,25 @@ def place_queries(layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             yield queries.append_column("cell", pa.array(tree.most_promising(to_matrix(queries["vector"]), root)))
 
 
-def search_first_cell(layout, wanted: Wanted, queries: pa.Table, items: pa.Table) -> pa.Table:
-    """A cell's matches, followed by a probe (query, cell, match to beat) for each cell that might do better."""
-    tree, shelves = layout.value
+def search_first_cell(wanted: Wanted, queries: pa.Table, items: pa.Table) -> pa.Table:
+    """A cell's matches, followed by one row per query with its vector, this cell and the match to beat."""
     shelf, bar = items["shelf"][0].as_py(), Bar.lowest(wanted, len(queries))
     matches = pa.table(_answer(queries, build_index(items), shelf, bar))
-    probes = _further_probes(queries, tree, shelves.index(shelf), items["cell"][0].as_py(), bar)
-    return pa.concat_tables([matches, probes], promote_options="default")
+    bars = {"shelf": pa.repeat(shelf, len(queries)), "item_id": bar.ids, "score": bar.scores}
+    bars |= {name: queries[name] for name in ("query_id", "vector", "cell")}
+    return pa.concat_tables([matches, pa.table(bars)], promote_options="default")
+
+
+def further_probes(layout, wanted: Wanted, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send each query on to the other cells that might beat its bar. No batch is longer than the one it came from."""
+    tree, shelves = layout.value
+    for batch in filter(len, batches):
+        for root, rows in positions_by_value(_roots(batch, shelves)).items():
+            bars = batch.take(rows)
+            bar, searched = Bar(wanted, bars["score"].to_numpy(), bars["item_id"].to_numpy()), bars["cell"].to_numpy()
+            for cell, rivals in tree.contenders(to_matrix(bars["vector"]), root, bar.is_beaten):
+                probes = bars.drop_columns(["shelf", "cell"]).take(rivals[searched[rivals] != cell])
+                yield probes.append_column("cell", pa.repeat(cell, len(probes)))
 
 
 def search_further_cell(wanted: Wanted, probes: pa.Table, items: pa.Table) -> pa.Table:
@@ -66,16 +77,5 @@ def _answer(queries: pa.Table | pa.RecordBatch, index: ItemIndex, shelf: str, ba
     )
 
 
-def _further_probes(queries: pa.Table, tree: CellTree, root: int, searched: int, bar: Bar) -> pa.Table:
-    contenders = dict(tree.contenders(to_matrix(queries["vector"]), root, bar.is_beaten))
-    contenders[searched] = np.empty(0, np.int64)
-    rows = np.concatenate(list(contenders.values()))
-    return pa.table(
-        {
-            "query_id": queries["query_id"].take(rows),
-            "item_id": bar.ids[rows],
-            "score": bar.scores[rows],
-            "vector": queries["vector"].take(rows),
-            "cell": np.repeat(list(contenders), [len(found) for found in contenders.values()]),
-        }
-    )
+def _roots(rows: pa.RecordBatch, shelves: list[str]) -> np.ndarray:
+    return pc.index_in(rows["shelf"], pa.array(shelves, rows["shelf"].type)).to_numpy()

@@ -15,9 +15,6 @@ from tastemap.sources.scratch import materialize
 
 LIST_LENGTH = 10
 
-# The leading ranks that stay exact where a list may be approximate.
-APPROXIMATE_EXACT_RANKS = 4
-
 
 def product_search(model: Model) -> VectorSearch:
     return VectorSearch(model.vectors, "product_id")

@@ -2,7 +2,7 @@
 
 Up to ``spark.tastemap.indexRows`` items are indexed once and broadcast. More items are cut into cells and
 stay distributed. A query then goes to its most promising cell, and afterwards only to the few cells whose
-bounding box shows that they could improve its list. Both ways give the same rows.
+directions and lengths show that they could improve its list. Both ways give the same rows.
 """
 
 import math
@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.functions.vectors import per_dimension, squared_length, unit_vectors, vector_size
+from tastemap.functions.vectors import squared_length, unit_vectors, vector_size
 from tastemap.kernels import Shipped, search_tasks
 from tastemap.kernels.arrays import to_matrix
-from tastemap.kernels.cells import CellTree
+from tastemap.kernels.cells import CellTree, as_points
 from tastemap.kernels.matching import Wanted, positions_by_value
 from tastemap.limits import INDEX_ROWS
 from tastemap.operators.ranking import top_per_group
@@ -53,23 +53,14 @@ class VectorSearch:
         head = items.limit(INDEX_ROWS.of(items) + 1).toArrow()
         self._parts = [_Broadcast(items, head)] if len(head) <= INDEX_ROWS.of(items) else _partition(items)
 
-    def top(
-        self,
-        queries: DataFrame,
-        id_column: str,
-        k: int,
-        *,
-        excluded: DataFrame | None = None,
-        exact_ranks: int | None = None,
-    ) -> DataFrame:
+    def top(self, queries: DataFrame, id_column: str, k: int, *, excluded: DataFrame | None = None) -> DataFrame:
         """For each row of ``queries`` (``id_column``, ``vector``), its ``k`` best items, with ``rank`` from 1.
 
-        ``excluded`` lists pairs of the two id columns that must not match. A lower ``exact_ranks`` searches
-        fewer cells: that many leading ranks are still exact, and the rest are the best that were seen.
+        ``excluded`` lists pairs of the two id columns that must not match.
         """
-        if not 1 <= (exact_ranks or k) <= k:
-            raise ValueError(f"Need 1 <= exact_ranks <= k, got exact_ranks={exact_ranks} and k={k}")
-        wanted = Wanted(k, exact_ranks or k, None if self._inner_product else SIMILARITY_DECIMALS)
+        if k < 1:
+            raise ValueError(f"A list needs a positive length, not k={k}")
+        wanted = Wanted(k, None if self._inner_product else SIMILARITY_DECIMALS)
         queries = self._prepare(queries.select(F.col(id_column).alias("query_id"), "vector"))
         if excluded is not None:
             excluded = excluded.select(F.col(id_column).alias("query_id"), F.col(self._id_column).alias("item_id"))
@@ -86,10 +77,10 @@ class VectorSearch:
         return table if self._inner_product else unit_vectors(table)
 
 
-def neighbours(table: DataFrame, id_column: str, k: int, exact_ranks: int | None = None) -> DataFrame:
+def neighbours(table: DataFrame, id_column: str, k: int) -> DataFrame:
     """For each row with a nonzero vector, the ``k`` closest others: ``rank``, ``similar_id``, ``similarity``."""
     others = table.select(id_column, F.col(id_column).alias("similar_id"), "vector")
-    return VectorSearch(others, "similar_id").top(table, id_column, k, excluded=others, exact_ranks=exact_ranks)
+    return VectorSearch(others, "similar_id").top(table, id_column, k, excluded=others)
 
 
 class _Broadcast:
@@ -115,8 +106,10 @@ class _Cells:
         stride = math.ceil(max(INDEX_ROWS.of(items) / _CELLS_PER_INDEX, count / _MAX_CELLS) / _SAMPLES_PER_CELL)
         self._cell_rows = stride * _SAMPLES_PER_CELL
         sample = _by_shelf(marks(items, stride).toArrow())
-        groups = {shelf: (rows["item_id"].to_numpy(), to_matrix(rows["vector"])) for shelf, rows in sample.items()}
-        tree = CellTree([groups.get(shelf, (np.empty(0), np.empty(0))) for shelf in shelves], _SAMPLES_PER_CELL)
+        groups = dict.fromkeys(shelves, (np.empty(0), np.empty(0)))
+        for shelf, rows in sample.items():
+            groups[shelf] = rows["item_id"].to_numpy(), as_points(to_matrix(rows["vector"]))
+        tree = CellTree(list(groups.values()), _SAMPLES_PER_CELL)
 
         place = partial(search_tasks.place_items, context.broadcast(Shipped((tree, shelves))))
         self._items = materialize(items.mapInArrow(place, f"{items.schema.toDDL()}, cell bigint"))
@@ -129,9 +122,10 @@ class _Cells:
         place = partial(search_tasks.place_queries, self._layout)
         placed = materialize(queries.mapInArrow(place, "query_id bigint, vector array<double>, cell bigint"))
 
-        search = partial(search_tasks.search_first_cell, self._layout, wanted)
+        search = partial(search_tasks.search_first_cell, wanted)
         first = materialize(self._probe(placed, excluded, search, f"{_MATCHES}, vector array<double>, cell bigint"))
-        probes = first.where(F.col("cell").isNotNull()).drop("shelf", "rank")
+        bars = first.where(F.col("cell").isNotNull()).drop("rank")
+        probes = bars.mapInArrow(partial(search_tasks.further_probes, self._layout, wanted), bars.drop("shelf").schema)
         further = self._probe(probes, excluded, partial(search_tasks.search_further_cell, wanted), _MATCHES)
 
         found = first.where(F.col("cell").isNull()).select(*further.columns).unionByName(further).drop("rank")
@@ -169,15 +163,13 @@ def _tasks(queries: DataFrame) -> int:
 
 
 def _extents(items: DataFrame) -> tuple[np.ndarray, ...]:
+    """The cells, the least and greatest coordinates of their items as points, and their smallest ids."""
     size = vector_size(items)
-    extents = items.groupBy("cell").agg(
-        per_dimension("min(vector[{i}])", size),
-        per_dimension("max(vector[{i}])", size),
-        F.max(squared_length("vector", size)),
-        F.min("item_id"),
-    )
-    cells, low, high, longest, first_id = extents.toArrow().columns
-    return cells.to_numpy(), to_matrix(low), to_matrix(high), longest.to_numpy(), first_id.to_numpy()
+    measured = items.withColumn("length", F.sqrt(squared_length("vector", size)))
+    point = [*(F.expr(f"coalesce(try_divide(vector[{i}], length), 0)") for i in range(size)), "length"]
+    corners = (F.array(*map(extreme, point)) for extreme in (F.min, F.max))
+    cells, low, high, first_id = measured.groupBy("cell").agg(*corners, F.min("item_id")).toArrow().columns
+    return cells.to_numpy(), to_matrix(low), to_matrix(high), first_id.to_numpy()
 
 
 def _with_bans(queries: DataFrame, excluded: DataFrame | None, keys: list[str]) -> DataFrame:

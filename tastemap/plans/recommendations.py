@@ -107,7 +107,6 @@ def recommend_diverse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cheaper top ten for all users. Scores and leading ranks are exact; the search doesn't go far for the rest."""
+    """A top ten for all users without scoring every pair. The pruned search is exact, so it needs no tolerance."""
     shop = Shop(spark, data_dir)
-    search, exact_ranks = product_search(shop.model), recommend.APPROXIMATE_EXACT_RANKS
-    return as_recommendations(search.top(shop.users.vectors, "user_id", LIST_LENGTH, exact_ranks=exact_ranks))
+    return as_recommendations(product_search(shop.model).top(shop.users.vectors, "user_id", LIST_LENGTH))

@@ -1,12 +1,16 @@
 """The vector search against scoring every pair."""
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastemap import limits
 from tastemap.kernels.matching import Bar, ItemIndex, Wanted
+from tastemap.kernels.search_tasks import further_probes
 from tastemap.operators import search
 from tastemap.operators.search import VectorSearch
 from tests.helpers import assert_same_rows, settings_changed
@@ -56,31 +60,61 @@ def test_the_index_finds_exactly_the_best(seed, count, size, k):
     queries = np.vstack([items[:1], items[-5:], unit(random.normal(size=(10, size)))])
     # The first query may not have any of the copies that it equals, nor most other items.
     rows, banned = np.r_[np.zeros(count * 9 // 10, int), 3, 3], np.r_[ids[: count * 9 // 10], ids[-1], -1]
-    matches = ItemIndex(ids, items).search(queries, Bar.lowest(Wanted(k, k, 6), len(queries)), rows, banned)
+    matches = ItemIndex(ids, items).search(queries, Bar.lowest(Wanted(k, 6), len(queries)), rows, banned)
     assert_same_rows(as_rows(matches), brute_force(queries, ids, items, k, banned=zip(rows, banned)))
 
 
-def test_the_work_per_query_stays_small_among_many_items_and_copies(monkeypatch):
-    random, scored, score_cell = np.random.default_rng(0), [], ItemIndex._score_cell
+@pytest.mark.parametrize("size", [1, 3, 16])
+def test_inner_products_are_exact_for_zero_and_opposite_vectors(size):
+    random = np.random.default_rng(size)
+    ids = random.permutation(4_000)
+    items = np.abs(random.normal(size=(4_000, size))) * random.lognormal(size=(4_000, 1))
+    items[:4] = 0
+    queries = np.vstack([np.zeros(size), -np.ones(size), random.normal(size=(20, size))])
+    matches = ItemIndex(ids, items).search(queries, Bar.lowest(Wanted(10, None), len(queries)), *NO_BANS)
+    assert_same_rows(as_rows(matches), brute_force(queries, ids, items, 10, None))
+
+
+@pytest.fixture
+def share_scored(monkeypatch):
+    """Searches, and gives the share of all pairs that it scored."""
+    scored, score_cell = [], ItemIndex._score_cell
 
     def counting(index, cell, rows, *rest):
         scored.append(len(rows) * len(index._members[cell]))
         return score_cell(index, cell, rows, *rest)
 
+    def share(queries, items, decimals=6):
+        scored.clear()
+        bar = Bar.lowest(Wanted(10, decimals), len(queries))
+        ItemIndex(np.arange(len(items)), items).search(queries, bar, *NO_BANS)
+        return sum(scored) / len(queries) / len(items)
+
     monkeypatch.setattr(ItemIndex, "_score_cell", counting)
-    items = unit(lumpy(random, 150_000, 5))
-    ItemIndex(np.arange(len(items)), items).search(items[::100], Bar.lowest(Wanted(10, 10, 6), 1_500), *NO_BANS)
-    assert sum(scored) / 1_500 < len(items) / 50
-
-
-def test_a_shorter_search_keeps_the_leading_ranks_and_most_others():
-    random = np.random.default_rng(0)
-    ids, items, queries = np.arange(20_000), unit(random.normal(size=(20_000, 5))), unit(random.normal(size=(300, 5)))
-    matches = ItemIndex(ids, items).search(queries, Bar.lowest(Wanted(10, 4, 6), len(queries)), *NO_BANS)
-    found, exact = list(as_rows(matches)), brute_force(queries, ids, items, 10)
-    assert len(found) == len(exact)
-    assert_same_rows([row for row in found if row[1] <= 4], [row for row in exact if row[1] <= 4])
-    assert len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) >= 0.97 * len(exact)
+    return share
+
+
+def test_the_work_per_query_stays_small_among_many_items_and_copies(share_scored):
+    items = unit(lumpy(np.random.default_rng(0), 150_000, 5))
+    assert share_scored(items[::100], items) < 1 / 50
+
+
+def test_wide_search_scores_a_smaller_share_of_a_larger_catalogue(share_scored):
+    random, by_cosine, by_product = np.random.default_rng(0), [], []
+    for count in (20_000, 160_000):
+        families = random.normal(size=(count // 60, 16))
+        items = unit(families[random.integers(len(families), size=count)] + 0.3 * random.normal(size=(count, 16)))
+        by_cosine.append(share_scored(items[:300], items))
+        by_product.append(share_scored(items[:300], items * random.lognormal(0, 0.5, (count, 1)), None))
+    assert by_cosine[1] < min(0.7 * by_cosine[0], 0.25) and by_product[1] < min(0.7 * by_product[0], 0.1)
+
+
+def test_further_probes_come_in_batches_no_longer_than_the_queries():
+    items = unit(np.random.default_rng(0).normal(size=(20_000, 16)))
+    layout = SimpleNamespace(value=(ItemIndex(np.arange(len(items)), items)._tree, [""]))
+    bars = {"query_id": range(50), "shelf": [""] * 50, "item_id": [0] * 50, "score": [-1.0] * 50, "cell": [-1] * 50}
+    batch = pa.record_batch(bars | {"vector": items[:50].tolist()})
+    assert [len(probes) for probes in further_probes(layout, Wanted(10, 6), [batch])] == [50] * 64
 
 
 @pytest.mark.parametrize("index_rows", [10_000, 100], ids=["broadcast", "cells"])
