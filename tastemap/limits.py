@@ -24,5 +24,5 @@ GROUP_ROWS = Limit("spark.tastemap.groupRows", 100_000)
 # Up to this many vectors are searched by broadcast; larger tables are cut into cells and shuffled.
 INDEX_ROWS = Limit("spark.tastemap.indexRows", 200_000)
 
-# Purchases that one task learns from in one training step.
-SHARD_PURCHASES = Limit("spark.tastemap.shardPurchases", 250_000)
+# A table that streams look keys up in is stored in hash buckets of up to about this many rows.
+BUCKET_ROWS = Limit("spark.tastemap.bucketRows", 50_000)

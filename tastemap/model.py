@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class SkipGram:
-    """Training parameters. ``min_count`` is in purchases, not in buyers or units."""
+    """Training parameters. With the sentences they fix the model; no cluster setting plays a part.
+
+    ``min_count`` is in purchases, not in buyers or units. One task learns from up to ``shard_purchases`` before the
+    tasks' results are combined. Within a batch of pairs, a vector's rate times its occurrences is capped at
+    ``max_batch_step``, or a bestseller would overshoot. ``negatives`` is for negative sampling only.
+    """
 
     size: int = 5
     window: int = 5
@@ -16,6 +21,8 @@ class SkipGram:
     passes: int = 1
     sentence_length: int = 1_000
     negatives: int = 5
+    shard_purchases: int = 250_000
+    max_batch_step: float = 0.5
     seed: int = 42
 
     def __post_init__(self):
@@ -24,12 +31,23 @@ class SkipGram:
                 raise ValueError(f"{name} must be positive, not {value}")
 
 
+@dataclass(frozen=True)
+class Training:
+    """How a model was made: by which method, from how many purchases, in how many steps per pass and shards."""
+
+    trainer: str
+    purchases: int
+    steps: int
+    shards: int
+
+
 @dataclass(frozen=True)
 class Model:
-    """``vectors`` has one row per product: ``product_id`` and ``vector``."""
+    """``vectors`` has one row per product: ``product_id`` and ``vector``. Others' models have no ``training``."""
 
     vectors: DataFrame
     settings: SkipGram
+    training: Training | None = None
 
 
 @dataclass(frozen=True)

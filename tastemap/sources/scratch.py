@@ -17,16 +17,15 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder that every executor can reach.
 
-    It lasts until the enclosing ``scratch_scope`` ends, or else the application. These folders, made here
-    under a fresh name, are the only thing that the library ever removes.
+    It lasts until the enclosing ``scratch_scope`` ends, or else the application.
     """
     path = f"{_shared_root(spark)}/tastemap-{purpose}-{uuid.uuid4().hex}"
     system, made = files.resolve(spark, path)
     system.mkdirs(made)
+    system.deleteOnExit(made)
     if scope := _scope.get():
+        scope.callback(system.cancelDeleteOnExit, made)
         scope.callback(system.delete, made, True)
-    else:
-        system.deleteOnExit(made)
     return path
 
 
@@ -44,6 +43,11 @@ def scratch_scope() -> Iterator[ExitStack]:
             _scope.reset(token)
 
 
+def keep_scratch(taken: ExitStack) -> None:
+    """Let folders that were taken over from a scope last as long as if they were made now."""
+    (_scope.get() or ExitStack()).enter_context(taken.pop_all())
+
+
 def materialize(table: DataFrame, partition_by: Sequence[str] = (), session: SparkSession | None = None) -> DataFrame:
     """Compute ``table`` once and continue from the stored copy, by default in the same session.
 

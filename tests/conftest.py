@@ -12,7 +12,7 @@ from tests.helpers import settings_changed
 TIGHT_LIMITS = {
     limits.GROUP_ROWS.setting: 40,
     limits.INDEX_ROWS.setting: 12,
-    limits.SHARD_PURCHASES.setting: 400,
+    limits.BUCKET_ROWS.setting: 20,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
