@@ -1,16 +1,18 @@
 """Storing product vectors and the user table, and publishing them as a pair."""
 
-import json
+import threading
 import time
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastemap.functions.vectors import vector_size
-from tastemap.model import Model, Release, SkipGram, UserTable
+from tastemap.model import Model, Release, SkipGram, Training, UserTable
 from tastemap.operators.histories import PART_LENGTH
 from tastemap.sources import files
 
@@ -25,7 +27,7 @@ _MLLIB_NAMES = {
     "seed": "seed",
 }
 
-_USER_LINES = "user_id bigint, part bigint, products array<bigint>, purchases bigint, vector array<double>"
+_USER_LINES = "user_id bigint, part bigint, products array<bigint>, purchases bigint, vector array<double>, kind string"
 
 # One row per user, as MLlib's Word2VecModel.transform leaves it.
 _SINGLE_ROW_FIELDS = "buyed_products array<string>, product_embeddings struct<type: int, values: array<double>>"
@@ -36,10 +38,13 @@ class ModelNotFound(FileNotFoundError):
 
 
 def save_model(model: Model, path: str) -> None:
-    """Write vectors and parameters to a new folder, in a layout that MLlib's ``Word2VecModel.load`` also reads."""
+    """Write a new folder that MLlib's ``Word2VecModel.load`` also reads.
+
+    It has the vectors with any ``purchases``, the settings, and the record of the training.
+    """
     spark, settings = model.vectors.sparkSession, asdict(model.settings)
-    rows = model.vectors.selectExpr("CAST(product_id AS STRING) AS word", "CAST(vector AS ARRAY<FLOAT>) AS vector")
-    rows.write.parquet(f"{path}/data")
+    columns = "CAST(product_id AS STRING) AS word", "CAST(vector AS ARRAY<FLOAT>) AS vector"
+    model.vectors.selectExpr(*columns, *_counts_in(model.vectors)).write.parquet(f"{path}/data")
     metadata = {
         "class": "org.apache.spark.ml.feature.Word2VecModel",
         "timestamp": int(time.time() * 1000),
@@ -49,6 +54,7 @@ def save_model(model: Model, path: str) -> None:
         | {theirs: settings[ours] for ours, theirs in _MLLIB_NAMES.items()},
         "defaultParamMap": {},
         "settings": settings,
+        "training": model.training and asdict(model.training),
     }
     files.create_json(spark, f"{path}/metadata/part-00000", metadata)
 
@@ -59,10 +65,12 @@ def load_model(spark: SparkSession, path: str) -> Model:
         if not files.exists(spark, f"{path}/metadata"):
             vectors = _as_vectors(spark.read.parquet(path), "product_id")
             return Model(vectors, SkipGram(size=vector_size(vectors)))
-        metadata = json.loads(spark.read.text(f"{path}/metadata").first().value)
+        metadata = _metadata(spark, path)
         stated = metadata.get("defaultParamMap", {}) | metadata["paramMap"]
-        settings = metadata.get("settings") or {ours: stated[theirs] for ours, theirs in _MLLIB_NAMES.items()}
-        return Model(_as_vectors(spark.read.parquet(f"{path}/data"), "word"), SkipGram(**settings))
+        stated = {ours: stated[theirs] for ours, theirs in _MLLIB_NAMES.items() if theirs in stated}
+        training = metadata.get("training") and Training(**metadata["training"])
+        vectors = _as_vectors(spark.read.parquet(f"{path}/data"), "word")
+        return Model(vectors, SkipGram(**metadata.get("settings", stated)), training)
     except AnalysisException as error:
         raise ModelNotFound(f"Cannot load a model from {path}: {error.getMessage()}") from error
 
@@ -70,10 +78,11 @@ def load_model(spark: SparkSession, path: str) -> Model:
 def save_users(users: UserTable, path: str) -> None:
     """Write the user table to a new folder of JSON lines.
 
-    A user's first line has the vector and the start of the history; a long history goes on in further lines.
+    A user has one line with the vector, and one for each part of the history. The table is partitioned by this
+    ``kind``, so reading the vectors parses no history.
     """
-    heads = users.vectors.select("user_id", F.lit(0).cast("bigint").alias("part"), "purchases", "vector")
-    users.histories.join(heads, ["user_id", "part"], "left").write.json(path, ignoreNullFields=True)
+    users.vectors.select("user_id", "purchases", "vector").write.json(f"{path}/kind=vector")
+    users.histories.select("user_id", "part", "products").write.json(f"{path}/kind=history")
 
 
 def load_users(spark: SparkSession, path: str) -> UserTable:
@@ -85,8 +94,8 @@ def load_users(spark: SparkSession, path: str) -> UserTable:
     if files.format_of(path) == "parquet":
         return _from_single_rows(spark.read.schema(f"user_id bigint, {_SINGLE_ROW_FIELDS}").parquet(path))
     lines = spark.read.schema(f"{_USER_LINES}, {_SINGLE_ROW_FIELDS}").json(path, mode="FAILFAST")
-    sample = lines.select("part").first()
-    return _from_single_rows(lines) if sample and sample.part is None else _from_lines(lines)
+    sample = lines.select("product_embeddings").first()
+    return _from_single_rows(lines) if sample and sample.product_embeddings else _from_lines(lines)
 
 
 class ModelStore:
@@ -99,6 +108,8 @@ class ModelStore:
     def __init__(self, spark: SparkSession, root: str):
         self._spark, self._root = spark, root
         self._log = files.CommitLog(spark, f"{root}/published")
+        self._written: dict[int, str] = {}
+        self._readers, self._lock = Counter(), threading.Lock()
 
     def publish(self, model: Model, users: UserTable) -> Release:
         """Replace the served pair, and return it as read back."""
@@ -108,8 +119,42 @@ class ModelStore:
         self._save_users(users, users_path)
         run = self.latest_run() + 1
         self._log.append(run, {"name": name})
+        self._written[run] = name
         return self.release(run)
 
+    @contextmanager
+    def hold(self, run: int | None = None) -> Iterator[Release]:
+        """Like ``release``, and ``retire`` leaves the run alone until the block ends."""
+        with self._lock:
+            run = run or self.latest_run()
+            self._readers[run] += 1
+        try:
+            yield self.release(run)
+        finally:
+            with self._lock:
+                self._readers[run] -= 1
+
+    def retire(self, keep: int) -> None:
+        """Delete the runs that this object published, except the store's ``keep`` newest and those it holds.
+
+        Runs of other applications are never touched, and their readers are protected only by ``keep``. A run is
+        marked as retired before its files go, so an interrupted clean-up shows no half of it and can be repeated.
+        """
+        if keep < 1:
+            raise ValueError("The run in service must be kept")
+        with self._lock:
+            newest = self.latest_run()
+            for run in [run for run in self._written if run <= newest - keep and not self._readers[run]]:
+                if not files.exists(self._spark, self._retirement(run)):
+                    files.create_json(self._spark, self._retirement(run), {})
+                system, folder = files.resolve(self._spark, f"{self._root}/runs/{self._written[run]}")
+                if system.delete(folder, True) or not system.exists(folder):
+                    del self._written[run]
+
+    def runs(self) -> list[int]:
+        """The published runs that are not retired."""
+        return [run for run in range(1, self.latest_run() + 1) if not files.exists(self._spark, self._retirement(run))]
+
     def latest_run(self) -> int:
         """The number of the run in service, or 0."""
         return self._log.latest()[0]
@@ -118,6 +163,8 @@ class ModelStore:
         """Where the model and the user table in service are, or those of an earlier ``run``."""
         if not (run := run or self.latest_run()):
             raise ModelNotFound(f"Nothing has been published under {self._root}")
+        if files.exists(self._spark, self._retirement(run)):
+            raise ModelNotFound(f"Run {run} under {self._root} was retired")
         return self._paths_of(self._log.entry(run)["name"])
 
     def release(self, run: int | None = None) -> Release:
@@ -130,18 +177,34 @@ class ModelStore:
     def _save_users(self, users: UserTable, path: str) -> None:
         save_users(users, path)
 
+    def _retirement(self, run: int) -> str:
+        return f"{self._root}/retired/{run}.json"
+
     def _paths_of(self, name: str) -> tuple[str, str]:
         return f"{self._root}/runs/{name}/model", f"{self._root}/runs/{name}/users"
 
 
+def _metadata(spark: SparkSession, path: str) -> dict:
+    names = [name for name in files.names_in(spark, f"{path}/metadata") if name.startswith("part-")]
+    if not names:
+        raise ModelNotFound(f"Cannot load a model from {path}: its parameters are missing")
+    return files.read_json(spark, f"{path}/metadata/{min(names)}")
+
+
+def _counts_in(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name == "purchases"]
+
+
 def _as_vectors(rows: DataFrame, id_column: str) -> DataFrame:
-    return rows.selectExpr(f"CAST({id_column} AS BIGINT) AS product_id", "CAST(vector AS ARRAY<DOUBLE>) AS vector")
+    product, vector = f"CAST({id_column} AS BIGINT) AS product_id", "CAST(vector AS ARRAY<DOUBLE>) AS vector"
+    return rows.selectExpr(product, *_counts_in(rows), vector)
 
 
 def _from_lines(lines: DataFrame) -> UserTable:
-    return UserTable(
-        lines.where("part = 0").select("user_id", "purchases", "vector"), lines.select("user_id", "part", "products")
-    )
+    """In a table without ``kind``, the first line of a history also has the vector."""
+    vectors = lines.where("kind IS DISTINCT FROM 'history' AND purchases IS NOT NULL")
+    histories = lines.where("kind IS DISTINCT FROM 'vector'")
+    return UserTable(vectors.select("user_id", "purchases", "vector"), histories.select("user_id", "part", "products"))
 
 
 def _from_single_rows(rows: DataFrame) -> UserTable:
