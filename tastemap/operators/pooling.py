@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemap.functions.vectors import cosine, is_nonzero, per_dimension, vector_mean, vector_sum
 from tastemap.model import Model
 from tastemap.operators.histories import in_order
-from tastemap.operators.skew import attach, sharing_keys
+from tastemap.operators.skew import attach
 
 
 def pool(purchases: DataFrame, model: Model) -> DataFrame:
@@ -23,11 +23,11 @@ def pool(purchases: DataFrame, model: Model) -> DataFrame:
 
 
 def add_to_pool(pooled: DataFrame, purchases: DataFrame, model: Model) -> DataFrame:
-    """``pool`` for the buyers of further ``purchases``, given the earlier results of this function.
+    """``pool`` for the buyers of further ``purchases``, given their earlier results of this function.
 
     The rows also keep the vectors' ``total``, so that the outcome doesn't depend on how purchases were batched.
     """
-    earlier = sharing_keys(pooled, purchases, ["user_id"]).drop("vector")
+    earlier = pooled.drop("vector")
     added = _with_vectors(purchases, model, "left").selectExpr(
         "user_id", "1 AS purchases", "nvl2(vector, 1, 0) AS known_purchases", "vector AS total"
     )

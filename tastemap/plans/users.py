@@ -10,9 +10,9 @@ from tastemap.model import Model, UserTable
 from tastemap.operators.histories import entries, history_parts
 from tastemap.operators.messages import decode_purchases, decode_requests
 from tastemap.operators.pooling import pool
-from tastemap.operators.recommend import APPROXIMATE_EXACT_RANKS, LIST_LENGTH, lookup_users
+from tastemap.operators.recommend import LIST_LENGTH, lookup_users
 from tastemap.operators.search import neighbours
-from tastemap.operators.skew import attach, sharing_keys
+from tastemap.operators.skew import attach
 from tastemap.sources.scratch import materialize, scratch_folder
 from tastemap.sources.shop import Shop
 from tastemap.sources.versioned import VersionedTable
@@ -39,7 +39,7 @@ class LiveUsers:
     def add(self, purchases: DataFrame, model: Model) -> None:
         """Append the purchases that were not added before, and pool the whole histories of their buyers anew."""
         purchases = materialize(purchases)
-        stored = sharing_keys(self._table.read(), purchases, ["user_id"])
+        stored = self._table.read_keys(purchases)
         unseen = purchases.join(stored.select("user_id", F.inline("receipts")), PURCHASE, "left_anti")
         ends = stored.groupBy("user_id").agg((F.max("part") + 1).alias("stored_parts"))
         added = history_parts(unseen, entry=F.struct("transaction_id", "product_id", "timestamp"))
@@ -53,7 +53,8 @@ class LiveUsers:
         )
 
         buyers = added.groupBy("user_id").agg(F.expr("IF(min(part) = 0, 'inserted', 'updated') AS action"))
-        earlier = attach(self.read().histories, buyers, ["user_id"], "left_semi")
+        earlier = stored.where(F.col("part") != _VECTOR_PART).select("user_id", "part", "products")
+        earlier = attach(earlier, buyers, ["user_id"], "left_semi")
         vectors = pool(entries(earlier.unionByName(added.drop("receipts"))), model).join(buyers, "user_id")
         self._table.upsert(added.unionByName(vectors.withColumn("part", F.lit(_VECTOR_PART)), allowMissingColumns=True))
 
@@ -92,8 +93,8 @@ def upsert_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_users_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten look-alikes for every user. The closest few are exact; the search doesn't go far for the rest."""
-    return neighbours(Shop(spark, data_dir).users.vectors, "user_id", LIST_LENGTH, APPROXIMATE_EXACT_RANKS)
+    """Ten look-alikes for every user. The search skips most pairs and still misses none of the best."""
+    return neighbours(Shop(spark, data_dir).users.vectors, "user_id", LIST_LENGTH)
 
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,10 @@ class PurchaseLog:
 
     def merge(self, transactions: DataFrame) -> None:
         """Insert the unseen purchases among ``transactions``, with their earliest ``arrived_at`` if there is one."""
+        self.table.append(self.unseen(transactions))
+
+    def unseen(self, transactions: DataFrame) -> DataFrame:
+        """The rows that ``merge`` would insert."""
         arrival = F.col("arrived_at") if "arrived_at" in transactions.columns else F.lit(None).cast("timestamp_ntz")
         purchases = (
             drop_incomplete(transactions, TRANSACTIONS)
@@ -41,4 +45,4 @@ class PurchaseLog:
                 # A small batch then only scans its days, instead of shuffling them.
                 stored = stored.join(F.broadcast(purchases), PURCHASE, "left_semi")
             purchases = purchases.join(stored, PURCHASE, "left_anti")
-        self.table.append(purchases)
+        return purchases

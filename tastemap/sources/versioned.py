@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemap.operators.skew import attach
+from tastemap.operators.skew import attach, sharing_keys
 from tastemap.sources import files
+from tastemap.sources.buckets import bucket_finder, write_buckets
 
 # This many changes are folded into one folder, this many of those into one again, and so on.
 _FOLD = 8
@@ -36,6 +37,7 @@ class _Change(NamedTuple):
     name: str
     folds: int
     partitions: list[str]
+    buckets: int = 1
 
     def keeping(self, is_kept: Callable[[str], bool]) -> "_Change":
         return self._replace(partitions=list(filter(is_kept, self.partitions)))
@@ -72,6 +74,14 @@ class VersionedTable:
             changes = [change.keeping(lambda name: values[name] in wanted) for change in changes]
         return self._visible(changes)
 
+    def read_keys(self, keys_of: DataFrame) -> DataFrame:
+        """The current rows whose first key column occurs in another table. Only their buckets are read."""
+        changes, column = _changes_in(self._log.latest()[1]), self._key[0]
+        keys = keys_of.select(F.col(column).cast(self._stored_schema[column].dataType))
+        subfolders = bucket_finder(keys, column, max((change.buckets for change in changes), default=1))
+        near = [change._replace(partitions=subfolders(self._root(change.name), change.buckets)) for change in changes]
+        return sharing_keys(self._visible(near), keys, [column])
+
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         if not self._has_applied(delivery):
@@ -124,6 +134,8 @@ class VersionedTable:
         if "_removed" not in rows.columns:
             rows = rows.withColumn("_removed", F.lit(None))
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._stored_schema))
+        if self._key:
+            return _Change(name, folds, [""], write_buckets(rows, self._key[0], self._root(name)))
         if not self._partition_by:
             (rows.hint("rebalance") if folds else rows).write.parquet(self._root(name))
             return _Change(name, folds, [""])

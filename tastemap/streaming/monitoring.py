@@ -14,9 +14,10 @@ from tastemap.operators.cleaning import drop_incomplete
 from tastemap.operators.messages import decode, decode_purchases
 from tastemap.operators.ranking import top_per_group
 from tastemap.operators.sketches import frequent_users
-from tastemap.operators.skew import attach, sharing_keys
+from tastemap.operators.skew import attach
 from tastemap.operators.visits import timed
-from tastemap.sources.scratch import scratch_folder
+from tastemap.sources.purchase_log import PurchaseLog
+from tastemap.sources.scratch import materialize, scratch_folder
 from tastemap.sources.shop import Shop
 from tastemap.sources.topics import Topic
 from tastemap.sources.versioned import Delivery, VersionedTable
@@ -28,7 +29,10 @@ HEAVY_BUYER_COUNTERS = 2_000
 HEAVY_BUYER_SHARE = 0.002
 
 _TRENDS = "window_start timestamp_ntz, rank int, product_id bigint, purchases bigint"
-_SIGHTINGS = "transaction_id bigint, product_id bigint, user_id bigint, timestamp string, arrived_at timestamp_ntz"
+_CANDIDATES = (
+    "product_id bigint, purchases bigint, "
+    "earliest array<struct<arrived_at: timestamp_ntz, transaction_id: bigint, user_id: bigint, timestamp: string>>"
+)
 _ENTRIES = "product_id bigint, first_seen_at timestamp_ntz, entered_at timestamp_ntz, purchases bigint"
 _HEALTH = (
     "entity string, window_start timestamp_ntz, messages bigint, total_bytes bigint, unreadable bigint, late bigint"
@@ -47,7 +51,7 @@ def start_trends(transaction_messages: DataFrame, folder: str, every: str | None
 
     def rerank(changed: DataFrame, delivery: Delivery) -> None:
         # Counts only grow, so a product that neither leads nor has changed cannot get into a list.
-        leaders = sharing_keys(table.read().drop("rank"), changed, ["window_start"])
+        leaders = table.read_keys(changed).drop("rank")
         rivals = leaders.unionByName(changed).groupBy("window_start", "product_id")
         rivals = rivals.agg(F.max("purchases").alias("purchases"))
         table.upsert(top_per_group(rivals, ["window_start"], [F.desc("purchases"), "product_id"], k), delivery)
@@ -58,19 +62,30 @@ def start_trends(transaction_messages: DataFrame, folder: str, every: str | None
 def start_vocabulary_watch(
     transaction_messages: DataFrame, model: Model, folder: str, every: str | None = None
 ) -> StreamJob:
-    """Keep the products that ``model`` lacks although they have by now reached its minimum count."""
+    """Keep the products that ``model`` lacks although they have by now reached its minimum count.
+
+    Per product it remembers a count and the earliest few purchases. Copies are recognised in a log by day.
+    """
     spark, least = transaction_messages.sparkSession, model.settings.min_count
-    sightings = VersionedTable(spark, f"{folder}/sightings", _SIGHTINGS)
+    log = PurchaseLog(spark, f"{folder}/purchases")
+    candidates = VersionedTable(spark, f"{folder}/candidates", _CANDIDATES, key=["product_id"])
     table = VersionedTable(spark, f"{folder}/entries", _ENTRIES, key=["product_id"])
 
+    # The tables are committed in this order so that a repeated batch still finds what each one is made from.
     def recount(batch: DataFrame, delivery: Delivery) -> None:
-        sightings.append(attach(batch, model.vectors.select("product_id"), ["product_id"], "left_anti"), delivery)
-        touched = sharing_keys(sightings.read(), batch, ["product_id"])
-        purchases = touched.groupBy(*PURCHASE).agg(F.min("arrived_at").alias("arrived_at"))
-        counts = purchases.groupBy("product_id").agg(F.count("arrived_at").alias("purchases"))
-        first_ones = top_per_group(purchases, ["product_id"], ["arrived_at"], least).groupBy("product_id")
-        times = first_ones.agg(F.min("arrived_at").alias("first_seen_at"), F.max("arrived_at").alias("entered_at"))
-        table.upsert(times.join(counts.where(F.col("purchases") >= least), "product_id"), delivery)
+        sighted = materialize(attach(batch, model.vectors.select("product_id"), ["product_id"], "left_anti"))
+        unseen, before = materialize(log.unseen(sighted)), candidates.read_keys(sighted)
+        counts = unseen.selectExpr("product_id", "1L AS purchases").unionByName(before.drop("earliest"))
+        counts = counts.groupBy("product_id").agg(F.sum("purchases").alias("purchases"))
+        rivals = sighted.select(*PURCHASE, "arrived_at").unionByName(before.select("product_id", F.inline("earliest")))
+        rivals = rivals.groupBy(*PURCHASE).agg(F.min("arrived_at").alias("arrived_at"))
+        listed = F.sort_array(F.collect_list(F.struct("arrived_at", "transaction_id", "user_id", "timestamp")))
+        earliest = top_per_group(rivals, ["product_id"], ["arrived_at"], least).groupBy("product_id")
+        now = materialize(earliest.agg(listed.alias("earliest")).join(counts, "product_id"))
+        times = {"first_seen_at": F.array_min("earliest.arrived_at"), "entered_at": F.array_max("earliest.arrived_at")}
+        table.upsert(now.where(F.col("purchases") >= least).withColumns(times), delivery)
+        candidates.upsert(now, delivery)
+        log.table.append(unseen, delivery)
 
     records = drop_incomplete(decode(transaction_messages, TRANSACTIONS, ["arrived_at"]), TRANSACTIONS)
     return StreamJob(for_each_batch(records, recount, folder, every), table)

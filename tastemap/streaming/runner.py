@@ -4,12 +4,11 @@ Every ``start_*`` function takes ``every``: a trigger interval such as "10 secon
 or None to work off the backlog and end.
 """
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastemap.sources import files
@@ -24,7 +23,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_STARTING = threading.Lock()
+
+# A checkpoint keeps its number of state partitions for good, so choose this for the state that a job will grow to.
+STATE_PARTITIONS = "spark.tastemap.statePartitions"
 
 
 @dataclass(frozen=True)
@@ -62,8 +63,7 @@ def for_each_batch(
             if not (rows := materialize(batch, session=spark)).isEmpty():
                 handle(rows, delivery)
 
-    with _state_defaults(spark):
-        return start(stream.writeStream.outputMode("update").foreachBatch(run), checkpoint, every)
+    return start(_in_own_session(stream).writeStream.outputMode("update").foreachBatch(run), checkpoint, every)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -76,19 +76,16 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open while a stream starts, which is when it copies them."""
-    defaults = dict(_STATE_DEFAULTS)
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
-        # Each state partition commits files in every batch, and is never merged; one per core is enough.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _STARTING:
-        missing = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        for key, value in missing.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)
+def _in_own_session(stream: DataFrame) -> DataFrame:
+    """The same stream in a copy of its session with the settings for state, which other jobs then never see."""
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own, settings = spark.newSession(), _STATE_DEFAULTS | spark.conf.getAll
+    if STATE_PARTITIONS in settings:
+        settings["spark.sql.shuffle.partitions"] = settings[STATE_PARTITIONS]
+    for key, value in settings.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

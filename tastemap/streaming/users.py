@@ -1,6 +1,6 @@
 """Tables with one entry per user that follow the streams: profile, vector and top ten.
 
-A batch recomputes and rewrites only the users it touches.
+A batch reads, recomputes and rewrites only the users it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ def start_vectors(transaction_messages: DataFrame, model: Model, folder: str, ev
     vectors = _vector_table(transaction_messages.sparkSession, folder)
 
     def update(purchases: DataFrame, delivery: Delivery) -> None:
-        vectors.upsert(add_to_pool(vectors.read(), purchases, model), delivery)
+        vectors.upsert(add_to_pool(vectors.read_keys(purchases), purchases, model), delivery)
 
     return StreamJob(for_each_batch(decode_purchases(transaction_messages), update, folder, every), vectors)
 
@@ -47,7 +47,7 @@ def start_lists(
     search = product_search(model)
 
     def update(purchases: DataFrame, delivery: Delivery) -> None:
-        buyers = materialize(add_to_pool(vectors.read(), purchases, model))
+        buyers = materialize(add_to_pool(vectors.read_keys(purchases), purchases, model))
         # The vectors come last, so a batch that is repeated for the lists' sake still starts from the old ones.
         lists.upsert(as_recommendations(search.top(buyers, "user_id", k)), delivery, cleared=buyers)
         vectors.upsert(buyers, delivery)

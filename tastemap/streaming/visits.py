@@ -14,8 +14,9 @@ from tastemap.model import Model
 from tastemap.operators.cleaning import drop_incomplete
 from tastemap.operators.messages import decode, decode_requests
 from tastemap.operators.recommend import LIST_LENGTH, product_search
-from tastemap.operators.skew import attach, sharing_keys
+from tastemap.operators.skew import attach
 from tastemap.operators.visits import CONVERSION_MINUTES, SESSION_GAP_MINUTES, conversions, sessions, timed
+from tastemap.sources.buckets import KeyedCopy
 from tastemap.sources.purchase_log import PurchaseLog
 from tastemap.sources.scratch import materialize, scratch_folder
 from tastemap.sources.shop import Shop
@@ -39,7 +40,7 @@ def start_sessions(transaction_messages: DataFrame, folder: str, every: str | No
         log.merge(batch)
         purchases, reopened = batch.select(*PURCHASE), None
         if table.exists():
-            reopened = materialize(_sessions_within_reach(table.read(), batch))
+            reopened = materialize(_sessions_within_reach(table.read_keys(batch), batch))
             purchases = purchases.unionByName(_purchases_of(reopened, log))
         table.upsert(sessions(materialize(purchases.distinct())), delivery, cleared=reopened)
 
@@ -59,7 +60,7 @@ def start_conversions(
     log = PurchaseLog(spark, f"{folder}/purchases")
     asked = VersionedTable(spark, f"{folder}/requests", _REQUESTS, partition_by="day")
     table = VersionedTable(spark, f"{folder}/conversions", _CONVERSIONS, key=["request_id", "product_id"])
-    search = product_search(model)
+    search, vectors = product_search(model), KeyedCopy(user_vectors.select("user_id", "vector"), "user_id")
     received_at, bought_at, wait = F.col("received_at"), F.col("bought_at"), minutes(CONVERSION_MINUTES)
 
     def match(batch: DataFrame, delivery: Delivery) -> None:
@@ -68,7 +69,7 @@ def start_conversions(
         touched = _half_hours(batch, F.coalesce(received_at, bought_at - wait), F.coalesce(received_at, bought_at))
         reopened = materialize(_during(asked, received_at, touched))
         purchases = _during(log.table, purchase_time(), _half_hours(reopened, received_at, received_at + wait))
-        users = sharing_keys(user_vectors, reopened, ["user_id"])
+        users = vectors.read_keys(reopened)
         offers = attach(reopened, materialize(search.top(users, "user_id", LIST_LENGTH)), ["user_id"])
         table.upsert(conversions(offers, purchases), delivery)
 

@@ -2,20 +2,24 @@ import json
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.sql import functions as F
 
 from tastemap.entities import PRODUCTS, PURCHASE, TRANSACTIONS
-from tastemap.model import Model, SkipGram, UserTable
+from tastemap.model import Model, SkipGram, Training, UserTable
 from tastemap.operators.histories import entries, whole_histories
 from tastemap.operators.messages import decode, decode_purchases
 from tastemap.operators.pooling import pool
 from tastemap.plans import catalog_sql, maintenance_sql, users_sql
 from tastemap.plans.catalog import Catalog
+from tastemap.plans.common_sql import PURCHASES
 from tastemap.plans.maintenance import compact, two_deliveries
 from tastemap.plans.recommendations import recommend_stored
+from tastemap.plans.releases import adopt, release_report, retire_model_runs
 from tastemap.plans.users import LiveUsers
 from tastemap.sources.files import CommitLog
 from tastemap.sources.landed import load_history
@@ -52,6 +56,18 @@ def test_the_commit_log_finds_its_end_and_refuses_a_second_writer(spark, tmp_pat
         log.append(19, {})
 
 
+def test_looking_up_a_few_keys_reads_no_more_of_a_ten_times_larger_table(spark, tmp_path, pairs, tight_limits):
+    def rows_read(size):
+        table = VersionedTable(spark, f"{tmp_path}/{size}", "key bigint, value bigint", key=["key"])
+        table.upsert(pairs([(key, 0) for key in range(size)]))
+        table.upsert(pairs([(key, 1) for key in range(2, size, 3)]), cleared=pairs([(1, 0)]))
+        found = table.read_keys(spark.createDataFrame([(0,), (1,), (2,), (-5,)], "key int"))
+        assert_same_rows(found, [(0, 0), (2, 1)])
+        return sum(pq.read_metadata(unquote(file)).num_rows for file in found.inputFiles())
+
+    assert rows_read(1_000) < 2 * rows_read(100)
+
+
 def test_upserts_and_removals_survive_folding(spark, tmp_path, pairs):
     table = VersionedTable(spark, str(tmp_path), "key bigint, value bigint", key=["key"])
     dice, expected = random.Random(0), {}
@@ -114,10 +130,11 @@ def test_compacting_again_replaces_days_and_keeps_the_others(spark, shop, tmp_pa
 
 
 def test_a_saved_model_comes_back_with_its_parameters(spark, shop, tmp_path):
-    model = Model(shop.model.vectors, SkipGram(window=2, negatives=7, seed=-3))
+    settings = SkipGram(window=2, negatives=7, shard_purchases=9, max_batch_step=0.1, seed=-3)
+    model = Model(shop.model.vectors, settings, Training("by hand", purchases=40, steps=2, shards=3))
     save_model(model, str(tmp_path))
     loaded = load_model(spark, str(tmp_path))
-    assert loaded.settings == model.settings
+    assert (loaded.settings, loaded.training) == (model.settings, model.training)
     assert_same_rows(loaded.vectors, model.vectors, tolerance=0)
 
 
@@ -134,8 +151,8 @@ def test_the_user_table_comes_back_whole_from_lines_of_bounded_length(spark, sho
     assert_same_rows(loaded.vectors, shop.users.vectors, tolerance=0)
     original = "SELECT user_id, buyed_products, len(buyed_products) FROM stored_user_vectors"
     assert_same_rows(whole_histories(loaded.histories), sql_rows(shop.folder, original))
-    lines = [json.loads(line) for file in tmp_path.glob("users/*.json") for line in file.read_text().splitlines()]
-    assert max(len(line["products"]) for line in lines) == 1_000
+    lines = [json.loads(line) for file in tmp_path.glob("users/*/*.json") for line in file.read_text().splitlines()]
+    assert max(len(line.get("products", [])) for line in lines) == 1_000
 
 
 def test_mllib_opens_a_saved_model_and_pools_alike(spark, shop, tmp_path):
@@ -160,6 +177,45 @@ def test_a_model_and_user_table_from_mllib_give_its_synonyms(spark, shop, tmp_pa
     ]
     assert_same_rows(recommend_stored(spark, f"{tmp_path}/model", f"{tmp_path}/users"), expected, 1e-5)
 
+    report = release_report(adopt(spark, f"{tmp_path}/model", f"{tmp_path}/users", ModelStore(spark, str(tmp_path))))
+    kinds = [("product", None, fitted.getVectors().count()), ("user", True, histories.count())]
+    assert_same_rows(report.groupBy("kind", "matches_model").count(), kinds)
+
+
+def test_a_model_with_missing_or_misshapen_weights_is_not_adopted(spark, shop, tmp_path):
+    store = ModelStore(spark, f"{tmp_path}/store")
+    save_model(Model(shop.model.vectors, SkipGram(size=4)), f"{tmp_path}/misshapen")
+    save_model(Model(shop.model.vectors.limit(0), SkipGram()), f"{tmp_path}/empty")
+    with pytest.raises(ValueError, match="doesn't have 4 values"):
+        adopt(spark, f"{tmp_path}/misshapen", shop.path("stored_user_vectors"), store)
+    with pytest.raises(ModelNotFound, match="has no weights"):
+        adopt(spark, f"{tmp_path}/empty", shop.path("stored_user_vectors"), store)
+    assert not (tmp_path / "store").exists()
+
+
+def test_retiring_spares_the_served_run_held_runs_and_those_of_others(spark, shop, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    for publisher in (ModelStore(spark, str(tmp_path)), store, store, store):
+        publisher.publish(shop.model, shop.users)
+    with store.hold(2) as held:
+        store.retire(keep=1)
+        assert store.runs() == [1, 2, 4] and held.users.vectors.count() == shop.users.vectors.count()
+    store.retire(keep=1)
+    assert store.runs() == [1, 4] and len(list((tmp_path / "runs").iterdir())) == 2
+    with pytest.raises(ModelNotFound, match="was retired"):
+        store.release(3)
+    with pytest.raises(ValueError, match="must be kept"):
+        store.retire(keep=0)
+
+
+def test_stored_runs_tell_how_they_were_trained_at_every_stage(spark, odd_dir):
+    rows = retire_model_runs(spark, odd_dir).collect()
+    stages = [("published", 1), ("published", 2), ("published", 3), ("held", 1), ("held", 3), ("released", 3)]
+    assert [row[:2] for row in rows] == stages and len({row[1:] for row in rows}) == 3
+    assert all(row[2:7] == ("negative-sampling", row.run, 5, 5, 3) for row in rows)
+    assert [(rows[0].purchases,)] == sql_rows(odd_dir, f"SELECT count(*) FROM {PURCHASES}")
+    assert {"rate", "max_batch_step", "steps", "shards"} <= json.loads(rows[0].settings).keys()
+
 
 def test_a_publication_that_fails_halfway_stays_invisible(spark, shop, tmp_path):
     store, smaller = ModelStore(spark, str(tmp_path)), Model(shop.model.vectors.where("product_id = 2"), SkipGram())

@@ -9,8 +9,9 @@ import pytest
 
 from tastemap.entities import ENTITIES, PURCHASE, TRANSACTIONS, USERS
 from tastemap.functions.vectors import components
-from tastemap.model import Release
+from tastemap.model import Model, Release, SkipGram
 from tastemap.plans.common_sql import DECODED, NEW_PURCHASES, REQUESTS, closest
+from tastemap.sources.models import ModelStore
 from tastemap.sources.shop import Shop
 from tastemap.sources.versioned import VersionedTable
 from tastemap.streaming import (
@@ -25,9 +26,10 @@ from tastemap.streaming import (
     visits,
     visits_sql,
 )
+from tastemap.streaming.runner import STATE_PARTITIONS
 from tastemap.streaming.serving import Recommender, start_serving
 from tests import odd_shop
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, settings_changed, sql_rows
 
 STREAMS = ["user_messages", "product_messages", "transaction_messages", "recommend_requests"]
 
@@ -200,3 +202,40 @@ def test_every_request_gets_one_response(play, shop):
     listed = f"{REQUESTS} JOIN {closest()} USING (user_id)"
     expected = f"SELECT request_id, rank, product_id::VARCHAR, similarity FROM {listed}"
     assert_same_rows(entries, sql_rows(shop.folder, expected))
+
+
+def test_a_loaded_release_answers_without_its_user_table(spark, play, shop):
+    store = ModelStore(spark, str(play.root / "models"))
+    recommender = Recommender(store.publish(shop.model, shop.users))
+    for file in play.root.glob("models/runs/*/users/*/*.json"):
+        file.write_text("spoiled on purpose")
+    responses = start_serving(shop.request_stream(), lambda: recommender, play.folder).finish()
+    assert_matches_sql(responses.drop("run", "response"), shop.folder, serving_sql.RESPONSE_STATUSES)
+
+
+def test_junk_timestamps_do_not_pin_the_online_context(spark, play):
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "product_id bigint, vector array<double>")
+    model = Model(vectors, SkipGram(size=2, window=1, rate=1e-9))
+    for product, time in ((1, "40417"), (2, "2024-04-01 10:00:00"), (2, "2024-04-01 11:00:00")):
+        play.buy((7, product, time))
+        scores = online.start_online_training(play.live.message_stream(TRANSACTIONS), model, play.folder).finish()
+    assert_same_rows(scores.select("batch", "affinity"), [(0, None), (1, 0.0), (2, 1.0)], 1e-6)
+
+
+def test_state_partitions_are_a_setting_that_leaves_the_session_alone(spark, play, shop):
+    with settings_changed(spark, {STATE_PARTITIONS: 3}):
+        before = spark.conf.getAll
+        users.start_profiles(shop.message_stream(USERS), play.folder).finish()
+        assert spark.conf.getAll == before
+    assert sorted(folder.name for folder in play.root.glob("job/checkpoint/state/0/[0-9]*")) == ["0", "1", "2"]
+
+
+def test_lists_and_vocabulary_entries_when_nothing_fits_one_task(spark, tmp_path, shop, tight_limits):
+    play = Playback(spark, tmp_path)
+    messages, rows = play.live.message_stream(TRANSACTIONS), odd_shop.tables()["transaction_messages"]
+    for delivery in (rows[3:], rows[:6]):
+        play.deliver("transaction_messages", delivery)
+        lists = users.start_lists(messages, shop.model, f"{play.folder}/lists").finish()
+        entries = monitoring.start_vocabulary_watch(messages, shop.model, f"{play.folder}/entries").finish()
+    assert_matches_sql(lists, shop.folder, users_sql.STREAM_RECOMMENDATIONS)
+    assert_matches_sql(entries, shop.folder, monitoring_sql.STREAM_VOCABULARY_ENTRIES)
