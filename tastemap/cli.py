@@ -18,6 +18,7 @@ from tastemap.operators.recommend import LIST_LENGTH
 from tastemap.plans.maintenance import compact, publish_records
 from tastemap.plans.recommendations import recommend_stored
 from tastemap.plans.refresh import refresh
+from tastemap.plans.releases import adopt, checked_users
 from tastemap.plans.training import train_and_publish
 from tastemap.sources.files import format_of
 from tastemap.sources.landed import LandingZone, read_landed
@@ -29,7 +30,7 @@ from tastemap.streaming.ingest import start_ingest
 from tastemap.streaming.service import REFRESH_EVERY, Service
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
-_TRAINERS = {"negative-sampling": skipgram.fit, "hierarchical-softmax": hierarchical.fit}
+_TRAINERS = {skipgram.TRAINER: skipgram.fit, hierarchical.TRAINER: hierarchical.fit}
 _FOLLOWERS = {
     "profiles": users.start_profiles,
     "purchases": validation.start_cleaning,
@@ -89,6 +90,12 @@ def _recommend(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(recommend_stored(spark, *paths, arguments.k, only), arguments)
 
 
+def _adopt(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Publish a model and user table that MLlib saved, and report which users' vectors agree with the model."""
+    release = adopt(spark, arguments.model, arguments.users, ModelStore(spark, arguments.models))
+    _deliver(checked_users(release), arguments)
+
+
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Land all three topics, retrain, publish and recommend; then end."""
     zone, store = LandingZone(spark, arguments.landing), ModelStore(spark, arguments.models)
@@ -99,9 +106,10 @@ def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Ingest continuously, retrain at intervals and answer a folder of requests."""
     zone, store = LandingZone(spark, arguments.landing), ModelStore(spark, arguments.models)
     requests = stream_files(spark, arguments.requests, format_of(arguments.requests), REQUEST_SCHEMA)
-    with Service(zone, _topics(arguments), store, requests, arguments.responses, _settings(arguments)) as service:
+    options = {"settings": _settings(arguments), "keep_runs": arguments.keep_runs}
+    with Service(zone, _topics(arguments), store, requests, arguments.responses, **options) as service:
         service.run(arguments.refreshes, timedelta(minutes=arguments.minutes))
-        service.catch_up()
+        service.finish()
 
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -137,7 +145,7 @@ def _settings(arguments: argparse.Namespace) -> SkipGram:
 
 
 def _topics(arguments: argparse.Namespace) -> dict[str, Topic]:
-    return {name: topic_at(getattr(arguments, name)) for name in _ENTITIES}
+    return {name: topic_at(getattr(arguments, name), arguments.batch_size) for name in _ENTITIES}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -151,10 +159,11 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{name}", required=True, help=description)
         return added
 
-    entity, pace, training, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    entity, batches, training, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    batches.add_argument("--batch-size", type=int, help="most messages (Kafka) or files per batch")
+    pace = argparse.ArgumentParser(add_help=False, parents=[batches])
     entity.add_argument("entity", choices=_ENTITIES)
     pace.add_argument("--every", help="keep running with this trigger interval, such as '10 seconds'")
-    pace.add_argument("--batch-size", type=int, help="most messages (Kafka) or files per batch")
     for field in fields(SkipGram):
         training.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, default=field.default)
     output.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
@@ -166,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_compact, transactions=transactions, target="the compacted table")
 
     train = command(_train, training, transactions=transactions, models=models)
-    train.add_argument("--trainer", choices=_TRAINERS, default="negative-sampling")
+    train.add_argument("--trainer", choices=_TRAINERS, default=skipgram.TRAINER)
 
     recommend = command(_recommend, output)
     source = recommend.add_mutually_exclusive_group(required=True)
@@ -175,9 +184,12 @@ def _parser() -> argparse.ArgumentParser:
     recommend.add_argument("-k", type=int, default=LIST_LENGTH, help="products per user")
     recommend.add_argument("--user", type=int, action="append", help="only this user; may be repeated")
 
-    command(_refresh, training, output, **everything)
+    command(_adopt, output, model="the saved model", users="its user table", models=models)
+    command(_refresh, batches, training, output, **everything)
 
-    serve = command(_serve, training, **everything, requests=f"files of {REQUEST_SCHEMA}", responses="where to answer")
+    calls = {"requests": f"files of {REQUEST_SCHEMA}", "responses": "where to answer"}
+    serve = command(_serve, batches, training, **everything, **calls)
+    serve.add_argument("--keep-runs", type=int, help="delete the runs it published, except this many of the newest")
     serve.add_argument("--minutes", type=float, default=REFRESH_EVERY / timedelta(minutes=1), help="between refreshes")
     serve.add_argument("--refreshes", type=int, help="end after this many")
 

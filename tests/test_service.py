@@ -69,13 +69,16 @@ def test_following_a_topic_keeps_the_chosen_table(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/lists"), odd_dir, users_sql.STREAM_RECOMMENDATIONS)
 
 
-def test_the_service_answers_with_the_model_it_trained(spark, tmp_path, places):
-    (tmp_path / "landing/landed/transactions").mkdir(parents=True)
-    send_purchases(tmp_path / "landing/landed/transactions", range(20), range(100, 110))
+def test_a_new_service_lands_the_backlog_in_batches_and_trains_at_once(spark, tmp_path, places, caplog):
+    send_purchases(tmp_path / "transactions", range(10), range(100, 110))
+    send_purchases(tmp_path / "transactions", range(10, 20), range(100, 110))
     calls = [(1, datetime(2024, 6, 2), '{"user_id": 3}'), (2, datetime(2024, 6, 2), '{"user_id": 99}')]
     odd_shop.write_table("recommend_requests", calls, tmp_path / "calls.parquet")
-    main(["serve", *places, f"--requests={tmp_path}/calls.parquet", f"--responses={tmp_path}/out", "--refreshes=1"])
+    limits = "--refreshes=1", "--batch-size=1", "--keep-runs=1"
+    main(["serve", *places, f"--requests={tmp_path}/calls.parquet", f"--responses={tmp_path}/out", *limits])
 
+    assert "The refresh failed" not in caplog.text
+    assert (tmp_path / "landing/checkpoints/transactions/commits/1").exists()
     responses = response_table(spark, f"{tmp_path}/out").read()
     assert sorted(row[:3] for row in rows_of(responses)) == [(1, 1, 200), (2, 1, 400)]
     assert not spark.streams.active
@@ -98,6 +101,12 @@ def test_a_failing_refresh_is_retried_once_and_the_old_model_keeps_serving(spark
     assert rows_of(running.responses().groupBy("run").count()) == [(1, shop.requests().count())]
 
 
+def test_without_a_vocabulary_every_request_gets_an_error(spark, tmp_path):
+    calls = [(1, datetime(2024, 6, 2), '{"user_id": 3}'), (2, datetime(2024, 6, 3), None)]
+    responses = service.refresh_while_serving(spark, odd_shop.write({"recommend_requests": calls}, tmp_path))
+    assert sorted(rows_of(responses)) == [(request, None, 503, None, "There is no model yet") for request in (1, 2)]
+
+
 def test_later_requests_are_answered_by_the_newer_model(spark, small_dir):
     responses = {row.request_id: row for row in service.refresh_while_serving(spark, small_dir).collect()}
     requests = sql_rows(
