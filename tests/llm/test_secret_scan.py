@@ -112,7 +112,7 @@ def plain_row(doc_id: int | None, text: str | None) -> tuple:
 
 
 def test_pattern_secrets_equal_a_plain_reading(spark, tmp_path):
-    pieces = ["PassWord", "toKen", "api_key", "secret'", " = ", ":", '"', "AKIA", "Q7" * 6, "0f" * 16, "short", "🙂", " "]
+    pieces = ["PassWord", "toKen", "api_key", "secret'", " = ", ":", '"', "AKIA", "Q7" * 6, "0f" * 16, "xy", "🙂", " "]
     chance = random.Random(6)
     documents = ODD_DOCUMENTS + [(i, "".join(chance.choices(pieces, k=25))) for i in range(1_000, 1_400)]
     expected = [plain_row(*document) for document in documents]

@@ -41,10 +41,12 @@ def test_a_phrase_of_harmless_words_is_learned_from_a_bounded_sample(spark, as_d
     assert_same_rows(predicted, [(i,) for i in range(400, 600, 4)])
 
 
-def test_held_out_labels_are_predicted(spark, medium_dir):
-    rows = toxicity_scores(spark, medium_dir).where("held_out").join(table(spark, medium_dir, "labels"), "doc_id")
+def test_held_out_labels_are_predicted(spark, sample_data):
+    # The smaller samples hold out only a handful of toxic documents.
+    folder = str(sample_data / "sf0.1")
+    rows = toxicity_scores(spark, folder).where("held_out").join(table(spark, folder, "labels"), "doc_id")
     flagged = dict(rows.groupBy("toxic").avg("predicted").collect())
-    assert flagged[1] > 0.7 and flagged[0] < 0.03
+    assert flagged[1] > 0.9 and flagged[0] < 0.01
 
 
 def test_held_out_labels_are_never_read(spark, tmp_path):
