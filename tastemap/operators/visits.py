@@ -1,10 +1,9 @@
 """Purchases in time: shopping sessions, and purchases that follow a recommendation."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemap.functions.times import minutes, purchase_time
-from tastemap.operators.histories import in_order
+from tastemap.functions.times import half_hour_of, minutes, purchase_time
 from tastemap.operators.ordered import ordered_groups
 from tastemap.operators.skew import sharing_keys
 from tastemap.sources.scratch import materialize
@@ -18,16 +17,23 @@ def timed(purchases: DataFrame) -> DataFrame:
     return purchases.withColumn("bought_at", purchase_time()).dropna(subset="bought_at")
 
 
-def sessions(purchases: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """One row per run of a user's purchases without a pause of more than ``gap_minutes``."""
-    bought_at = F.col("bought_at")
-    opening = F.when(F.col("previous").isNull() | (bought_at > F.col("previous") + minutes(gap_minutes)), bought_at)
-    scanned = in_order(timed(purchases)).running(nearest={"previous": bought_at}).running(nearest={"opened": opening})
-    return scanned.rows.groupBy("user_id", F.coalesce(opening, "opened").alias("started_at")).agg(
-        F.max("bought_at").alias("ended_at"),
-        F.count("*").alias("purchases"),
-        F.count_distinct("product_id").alias("products"),
-    )
+def half_hour_spans(purchases: DataFrame) -> DataFrame:
+    """Per user and half hour with ``timed`` purchases: ``started_at``, ``ended_at`` and their number.
+
+    Such a span never has a pause that would end a session, and even the busiest user has only 48 of them a day.
+    """
+    half_hours = purchases.groupBy("user_id", half_hour_of(F.col("bought_at")).alias("half_hour"))
+    ends = F.min("bought_at").alias("started_at"), F.max("bought_at").alias("ended_at")
+    return half_hours.agg(*ends, F.count("*").alias("purchases")).drop("half_hour")
+
+
+def into_sessions(spans: DataFrame) -> DataFrame:
+    """Add to each span the start of its ``session``, a run of spans without a pause over ``SESSION_GAP_MINUTES``."""
+    in_order = Window.partitionBy("user_id").orderBy("started_at")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    goes_on = F.col("started_at") <= reached + minutes(SESSION_GAP_MINUTES)
+    opened = spans.withColumn("session", F.when(goes_on, None).otherwise(F.col("started_at")))
+    return opened.withColumn("session", F.max("session").over(in_order))
 
 
 def conversions(offers: DataFrame, purchases: DataFrame, within_minutes: int = CONVERSION_MINUTES) -> DataFrame:

@@ -5,7 +5,7 @@ user's rows in one task. These jobs keep the purchases in a table by day instead
 stretch of time around what a batch brings.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemap.entities import PURCHASE, TRANSACTIONS
@@ -15,7 +15,7 @@ from tastemap.operators.cleaning import drop_incomplete
 from tastemap.operators.messages import decode, decode_requests
 from tastemap.operators.recommend import LIST_LENGTH, product_search
 from tastemap.operators.skew import attach
-from tastemap.operators.visits import CONVERSION_MINUTES, SESSION_GAP_MINUTES, conversions, sessions, timed
+from tastemap.operators.visits import CONVERSION_MINUTES, conversions, half_hour_spans, into_sessions, timed
 from tastemap.sources.buckets import KeyedCopy
 from tastemap.sources.purchase_log import PurchaseLog
 from tastemap.sources.scratch import materialize, scratch_folder
@@ -24,6 +24,7 @@ from tastemap.sources.versioned import Delivery, VersionedTable
 from tastemap.streaming.runner import StreamJob, for_each_batch
 
 _SESSIONS = "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, purchases bigint, products bigint"
+_SIGHTINGS = "pair bigint, user_id bigint, product_id bigint, half_hour timestamp_ntz"
 _REQUESTS = "request_id bigint, user_id bigint, received_at timestamp_ntz, day string"
 _CONVERSIONS = (
     "request_id bigint, user_id bigint, product_id bigint, rank int, purchases bigint, first_bought_at timestamp_ntz"
@@ -31,18 +32,31 @@ _CONVERSIONS = (
 
 
 def start_sessions(transaction_messages: DataFrame, folder: str, every: str | None = None) -> StreamJob:
-    """Keep every user's shopping sessions. A late purchase can extend a session or join two."""
+    """Keep every user's shopping sessions. A late purchase can extend a session or join two.
+
+    Of the stored sessions that a batch joins, the largest is extended from its totals, and only the others' purchases
+    are read again. So a guest account that never pauses costs no more as its session grows.
+    """
     spark = transaction_messages.sparkSession
     log = PurchaseLog(spark, f"{folder}/purchases")
+    sighted = ["pair", "user_id", "product_id", "half_hour"]
+    sightings = VersionedTable(spark, f"{folder}/sightings", _SIGHTINGS, key=sighted)
     table = VersionedTable(spark, f"{folder}/sessions", _SESSIONS, key=["user_id", "started_at"])
 
+    # The tables are committed in this order so that a repeated batch still finds what each one is made from.
     def regroup(batch: DataFrame, delivery: Delivery) -> None:
-        log.merge(batch)
-        purchases, reopened = batch.select(*PURCHASE), None
-        if table.exists():
-            reopened = materialize(_sessions_within_reach(table.read_keys(batch), batch))
-            purchases = purchases.unionByName(_purchases_of(reopened, log))
-        table.upsert(sessions(materialize(purchases.distinct())), delivery, cleared=reopened)
+        unseen = materialize(timed(log.unseen(batch)).withColumn("half_hour", half_hour_of(F.col("bought_at"))))
+        spans = materialize(_touched_spans(table.read_keys(unseen), unseen))
+        totals = spans.groupBy("user_id", "session").agg(
+            F.max("ended_at").alias("ended_at"),
+            F.sum("purchases").alias("purchases"),
+            F.expr("sum(IF(is_base, products, 0)) AS base_products"),
+        )
+        totals = totals.join(_further_products(spans, unseen, log, sightings), ["user_id", "session"], "left")
+        changed = totals.selectExpr("*", "session AS started_at", "base_products + coalesce(count, 0) AS products")
+        table.upsert(changed, delivery, cleared=spans.where("is_stored"))
+        sightings.upsert(_with_pair(unseen).select(sighted).distinct(), delivery)
+        log.table.append(unseen, delivery)
 
     return StreamJob(for_each_batch(_timed_transactions(transaction_messages), regroup, folder, every), table)
 
@@ -95,30 +109,32 @@ def _timed_transactions(messages: DataFrame) -> DataFrame:
     return timed(drop_incomplete(decode(messages, TRANSACTIONS), TRANSACTIONS).select(*PURCHASE))
 
 
-def _sessions_within_reach(stored: DataFrame, purchases: DataFrame) -> DataFrame:
-    """At least the stored sessions that one of ``purchases`` would extend."""
-    gap = minutes(SESSION_GAP_MINUTES)
-    reach = _daily_spans(purchases, F.col("bought_at") - gap, F.col("bought_at") + gap)
-    daily = stored.select("user_id", "started_at", "ended_at", _days(F.col("started_at"), F.col("ended_at")))
-    overlapping = attach(daily, reach, ["user_id", "day"]).where("started_at <= last AND ended_at >= first")
-    return overlapping.select("user_id", "started_at", "ended_at").distinct()
-
-
-def _purchases_of(reopened: DataFrame, log: PurchaseLog) -> DataFrame:
-    """The purchases of these sessions, and of any whole session that lies between two of them on one day."""
-    spans = _daily_spans(reopened, F.col("started_at"), F.col("ended_at"))
-    nearby = attach(timed(log.table.read(partitions_of=spans)), spans, ["user_id", "day"])
-    return nearby.where("bought_at BETWEEN first AND last").select(*PURCHASE)
-
-
-def _daily_spans(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Per user and day, one span (``first``, ``last``) around all of the rows' spans that touch that day."""
-    daily = rows.select("user_id", first.alias("first"), last.alias("last"), _days(first, last))
-    return daily.groupBy("user_id", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-
-
-def _days(first: Column, last: Column) -> Column:
-    return F.explode(F.sequence(first.cast("date"), last.cast("date")).cast("array<string>")).alias("day")
+def _touched_spans(stored: DataFrame, unseen: DataFrame) -> DataFrame:
+    """The parts of each ``session`` with unseen purchases. Of its parts that are stored, the largest ``is_base``."""
+    spans = into_sessions(stored.unionByName(half_hour_spans(unseen), allowMissingColumns=True))
+    is_stored, session = F.col("products").isNotNull(), Window.partitionBy("user_id", "session")
+    is_largest = F.row_number().over(session.orderBy(is_stored.desc(), F.desc("purchases"), "started_at")) == 1
+    flags = {"is_stored": is_stored, "is_base": is_stored & is_largest, "is_old": F.every(is_stored).over(session)}
+    return spans.withColumns(flags).where("NOT is_old").drop("is_old")
+
+
+def _further_products(spans: DataFrame, unseen: DataFrame, log: PurchaseLog, sightings: VersionedTable) -> DataFrame:
+    """Per session, the ``count`` of its products that its base lacks."""
+    first, last = half_hour_of(F.col("started_at")), half_hour_of(F.col("ended_at"))
+    others = spans.where("NOT is_base").withColumn("half_hour", F.explode(F.sequence(first, last, minutes(30))))
+    absorbed = _during(log.table, purchase_time(), others.where("is_stored").select("user_id", "half_hour"))
+    purchases = unseen.unionByName(absorbed, allowMissingColumns=True)
+    placed = attach(purchases, others.select("user_id", "half_hour", "session").distinct(), ["user_id", "half_hour"])
+    products = materialize(_with_pair(placed.select("user_id", "session", "product_id").distinct()))
+    in_bases = sightings.read_keys(products).join(spans.where("is_base"), "user_id")
+    in_bases = in_bases.where(F.col("half_hour").between(first, last))
+    further = products.join(in_bases, ["user_id", "session", "product_id"], "left_anti")
+    return further.groupBy("user_id", "session").count()
+
+
+def _with_pair(purchases: DataFrame) -> DataFrame:
+    """A key that spreads even one user's or one product's rows over all buckets."""
+    return purchases.withColumn("pair", F.xxhash64("user_id", "product_id"))
 
 
 def _half_hours(rows: DataFrame, first: Column, last: Column) -> DataFrame:

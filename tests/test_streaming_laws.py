@@ -171,6 +171,18 @@ def test_a_late_purchase_joins_two_sessions_even_after_a_crash_between_the_write
     assert rows_of(run()) == [(1, datetime(2024, 4, 1, 23, 10), datetime(2024, 4, 2, 0, 40), 4, 2)]
 
 
+def test_a_growing_session_does_not_read_its_earlier_days_again(play):
+    def run():
+        return visits.start_sessions(play.live.message_stream(TRANSACTIONS), play.folder).finish()
+
+    play.buy((7, 5, "2024-04-01 23:10:00"), (7, 6, "2024-04-01 23:40:00"), (7, 8, "2024-04-01 09:00:00"))
+    run()
+    [first_day] = play.root.glob("job/purchases/data/*/day=2024-04-01/*.parquet")
+    first_day.write_text("spoiled on purpose")
+    play.buy((7, 5, "2024-04-02 00:05:00"), (7, 8, "2024-04-02 00:35:00"))
+    assert max(rows_of(run())) == (7, datetime(2024, 4, 1, 23, 10), datetime(2024, 4, 2, 0, 35), 4, 3)
+
+
 def test_conversions(play, shop):
     streams = play.live.request_stream(), play.live.message_stream(TRANSACTIONS)
     found = play.shuffled(lambda: visits.start_conversions(*streams, shop.model, shop.users.vectors, play.folder))
