@@ -42,11 +42,23 @@ class PieceTokenizer:
 
         @F.arrow_udf("string")
         def decoded(lists: pa.Array) -> pa.Array:
-            rows = range(0, len(lists), _DECODE_ROWS)
-            return pa.concat_arrays([decoder.value(lists[row : row + _DECODE_ROWS]) for row in rows])
+            return decoder.value(lists)
 
         return decoded(F.coalesce(ids, F.array()))
 
+    def encode_and_verify(self, text: Column | str) -> Column:
+        """A struct of ``piece_ids`` and ``round_trip``: whether they decode to the text.
+
+        Both steps share one Python worker, which halves the memory of applying ``encode`` and then ``decode``.
+        """
+        encoder, decoder = self._encoder, self._decoder
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = _encode(*encoder.value, texts)
+            return pa.StructArray.from_arrays([ids, pc.equal(decoder.value(ids), texts)], ["piece_ids", "round_trip"])
+
+        return text_function(both, "struct<piece_ids: array<int>, round_trip: boolean>", _SLICE_BYTES)(text)
+
 
 def _encode(normaliser: Normaliser, lexicon: Lexicon, texts: pa.Array) -> pa.Array:
     """Where no piece reaches over the start of a word, every path passes through it, and words are searched alone."""
@@ -79,6 +91,10 @@ class _Decoder:
         self._lead = re.compile(f"{SPACE}*" if model.squeezes_spaces else f"{SPACE}?" * model.adds_leading_space)
 
     def __call__(self, lists: pa.Array) -> pa.Array:
+        starts = range(0, len(lists), _DECODE_ROWS)
+        return pa.concat_arrays([self._texts(lists[start : start + _DECODE_ROWS]) for start in starts])
+
+    def _texts(self, lists: pa.Array) -> pa.Array:
         ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
         spelled = self._spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
         offsets = lists.offsets.to_numpy()

@@ -14,7 +14,7 @@ from tastemap.llm.quality_classifier import fit_quality
 from tastemap.llm.quality_rules import fit_rules
 from tastemap.llm.secret_scan import MASK, PATTERNS, scan_secrets
 from tastemap.llm.simhash import near_duplicate_groups
-from tastemap.llm.text import as_text
+from tastemap.llm.text import with_fields
 from tastemap.llm.text_statistics import with_counts
 from tastemap.llm.token_counts import TokenCounter
 from tastemap.llm.tokenizer_files import default_path
@@ -135,12 +135,8 @@ def token_counts(spark: SparkSession, data_dir: str, ranks_path: str | None = No
 def encoded(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id``, ``piece_ids``, ``n_pieces`` and ``round_trip`` for each of the ``documents``."""
     tokenizer = PieceTokenizer(documents.sparkSession, model_path or default_path(PIECE_MODEL))
-    return documents.select("doc_id", "text", tokenizer.encode("text").alias("piece_ids")).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("bigint").alias("n_pieces"),
-        (tokenizer.decode("piece_ids") == as_text("text")).alias("round_trip"),
-    )
+    verified = with_fields(documents.select("doc_id", "text"), tokenizer.encode_and_verify("text"))
+    return verified.select("doc_id", "piece_ids", F.size("piece_ids").cast("bigint").alias("n_pieces"), "round_trip")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
