@@ -1,5 +1,7 @@
 """Human judgements of documents: joining them to rows, and calibrating scores by them."""
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,13 @@ from pyspark.sql import functions as F
 from tastemap.operators.skew import attach
 
 
+class _Pool(NamedTuple):
+    first: float
+    last: float
+    level: float
+    weight: float
+
+
 def with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``rows`` whose ``doc_id`` has a ``label`` in ``labels``, with that label.
 
@@ -18,12 +27,17 @@ def with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def isotonic(points: list[tuple[float, float, float]]) -> tuple[np.ndarray, np.ndarray]:
-    """The knots (x, y) of the rising curve closest to points (x, y, weight), by pooling adjacent violators."""
+    """The knots (x, y) of the rising curve closest to points (x, y, weight), by pooling adjacent violators.
+
+    The curve is level from the first to the last x of each pool.
+    """
     pools = []
     for x, y, weight in sorted(points):
-        pool = np.array([x, y, 1.0]) * weight
-        while pools and pools[-1][1] * pool[2] > pool[1] * pools[-1][2]:
-            pool += pools.pop()
+        pool = _Pool(x, x, y, weight)
+        while pools and pools[-1].level > pool.level:
+            before = pools.pop()
+            both = before.weight + pool.weight
+            pool = _Pool(before.first, x, (before.level * before.weight + pool.level * pool.weight) / both, both)
         pools.append(pool)
-    x, y, weight = np.transpose(pools)
-    return x / weight, np.clip(y / weight, 0, 1)
+    knots = {x: pool.level for pool in pools for x in (pool.first, pool.last)}
+    return np.array(list(knots)), np.clip(list(knots.values()), 0, 1)

@@ -82,7 +82,7 @@ def test_fourier_features_approximate_the_gaussian_kernel():
 
 def test_isotonic_regression_pools_what_falls():
     x, y = isotonic([(4, 0.9, 1), (1, 0.1, 1), (2, 0.8, 1), (3, 0.4, 3)])
-    assert (x, y) == (pytest.approx([1, 2.75, 4]), pytest.approx([0.1, 0.5, 0.9]))
+    assert (x, y) == (pytest.approx([1, 2, 3, 4]), pytest.approx([0.1, 0.5, 0.5, 0.9]))
 
 
 def test_the_majority_label_counts(spark):
