@@ -141,7 +141,25 @@ class Lexicon:
         self._bytes = {int(piece.text[3:5], 16): numbers[piece.text] for piece in model.pieces if piece.kind == BYTE}
         self._unknown = ([piece.kind for piece in model.pieces].index(UNKNOWN),)
         self._fallback_weight = max(weight for _, weight, _ in arcs.values()) + _UNKNOWN_PENALTY
-        self.spans_words = any(SPACE in text.lstrip(SPACE) for text in arcs) or SPACE not in arcs
+        self._spans_words = any(SPACE in text.lstrip(SPACE) for text in arcs) or SPACE not in arcs
+        # Without byte fallback, neighbouring unknown characters share a piece, so no character is sure to stand alone.
+        joining = {character.encode()[0] for text in arcs if len(text) > 1 for character in text}
+        self._lone_leads = bytes(bool(self._bytes) and byte not in joining and byte >> 6 != 2 for byte in range(256))
+
+    def sure_borders(self, data: np.ndarray) -> np.ndarray:
+        """Marks positions in normalised UTF-8 that no arc reaches over, so that the stretches between are independent.
+
+        These are the starts of words, and the edges of characters that occur in no longer piece, such as line breaks.
+        """
+        borders = np.zeros(len(data) + 1, bool)
+        if not self._spans_words:
+            first, second, third = SPACE.encode()
+            spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+            borders[spaces] = True
+            borders[spaces + 3] = False
+        lone = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._lone_leads), bool))
+        borders[lone] = borders[lone[data[lone] < 0x80] + 1] = True
+        return borders
 
     def shortest_paths(self, inputs: Iterable[str]) -> pa.ListArray:
         """The output of the shortest path for each normalised input. Among equal ones the longest last piece wins.

@@ -61,14 +61,9 @@ class PieceTokenizer:
 
 
 def _encode(normaliser: Normaliser, lexicon: Lexicon, texts: pa.Array) -> pa.Array:
-    """Where no piece reaches over the start of a word, every path passes through it, and words are searched alone."""
+    """Every path passes through the sure borders, so each distinct stretch between them is searched only once."""
     data, offsets = utf8(normaliser(texts))
-    is_cut = np.zeros(len(data) + 1, bool)
-    if not lexicon.spans_words:
-        first, second, third = SPACE.encode()
-        spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-        is_cut[spaces] = True
-        is_cut[spaces + 3] = False
+    is_cut = lexicon.sure_borders(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = from_utf8(data, cuts).dictionary_encode()
