@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastemap.sources import files
@@ -79,13 +79,14 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 def _in_own_session(stream: DataFrame) -> DataFrame:
     """The same stream in a copy of its session with the settings for state, which other jobs then never see."""
     spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
-    own, settings = spark.newSession(), _STATE_DEFAULTS | spark.conf.getAll
-    if STATE_PARTITIONS in settings:
-        settings["spark.sql.shuffle.partitions"] = settings[STATE_PARTITIONS]
-    for key, value in settings.items() - own.conf.getAll.items():
-        own.conf.set(key, value)
-    stream.createGlobalTempView(view)
+    stream.createTempView(view)
     try:
-        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        moved = own.table(view)
     finally:
-        spark.catalog.dropGlobalTempView(view)
+        spark.catalog.dropTempView(view)
+    for key, value in _STATE_DEFAULTS.items():
+        own.conf.set(key, spark.conf.get(key, None) or value)
+    if partitions := spark.conf.get(STATE_PARTITIONS, None):
+        own.conf.set("spark.sql.shuffle.partitions", partitions)
+    return moved
