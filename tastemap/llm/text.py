@@ -29,7 +29,8 @@ ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 
 def as_text(text: Column | str) -> Column:
     """The column as valid UTF-8. Null becomes the empty text, and broken bytes become U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    column = F.col(text) if isinstance(text, str) else text
+    return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit("")))
 
 
 def unused_name(table: DataFrame, name: str) -> str:
