@@ -51,9 +51,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``: one with the smallest id."""
     key = unused_name(documents, "identity")
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = documents.select(identity.alias(key), fingerprint("text", shingle_words).alias("fingerprint"))
-    keepers = _grouped(rows, radius).groupBy("component").agg(F.min(key).alias(key))
+    identity = F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text")))
+    rows = documents.select("doc_id", identity.alias(key), fingerprint("text", shingle_words).alias("fingerprint"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", key))
+    keepers = _grouped(rows, radius).groupBy("component").agg(first[key].alias(key))
     distinct = documents.withColumn(key, identity).dropDuplicates([key])
     return distinct.join(keepers, key, "left_semi").drop(key)
 
