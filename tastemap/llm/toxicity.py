@@ -97,8 +97,8 @@ def _sample(documents: DataFrame, labels: DataFrame, settings: ToxicityTraining)
     first = [usable.where(F.col("label") == label).orderBy(*order).limit(settings.sample_documents) for label in (0, 1)]
     running = F.sum("bytes").over(Window.partitionBy("label").orderBy(*order))
     chosen = first[0].union(first[1]).withColumn("bytes", running).where(F.col("bytes") <= settings.sample_bytes)
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
-    sample = sample.repartition(documents.sparkSession.sparkContext.defaultParallelism, "text").distinct()
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "label").distinct()
+    sample = sample.repartition(documents.sparkSession.sparkContext.defaultParallelism)
     fold = F.pmod(F.xxhash64("text"), F.lit(settings.folds))
     return materialize(sample.withColumn("fold", fold)), toxic / (labelled + 1)
 
