@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.kernels import Shipped
+from tastemap.kernels.arrays import to_lists
 from tastemap.llm.kneser_ney import MIN_DOCUMENTS, ClassModels, Usage
 from tastemap.llm.labels import isotonic, with_label
-from tastemap.llm.text import ALPHANUMERIC, Words, as_text, offsets_of, text_function, with_fields
+from tastemap.llm.text import ALPHANUMERIC, Words, as_text, hashes, offsets_of, text_function, with_fields
 from tastemap.sources.scratch import materialize
 
 _SLICE_BYTES = 2 << 20
+_SKETCHES, _SKETCH_WORDS = 8, 5
 _SCORES = ("ordinary_likelihood", "toxic_likelihood", "score")
 
 
@@ -64,7 +66,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from a bounded sample of the ``documents`` (doc_id, text) that ``labels`` (doc_id, label) covers.
 
-    Copies of a text count once. Scores are calibrated on each text's likelihoods under models that left out its fold.
+    Near copies count once. Scores are calibrated on each text's likelihoods under models that left out its fold.
     Unless both classes occur, every score is the share of toxic labels, with one more ordinary document assumed.
     """
     sample, toxic_share = _sample(documents, labels, settings)
@@ -97,12 +99,37 @@ def _sample(documents: DataFrame, labels: DataFrame, settings: ToxicityTraining)
     first = [usable.where(F.col("label") == label).orderBy(*order).limit(settings.sample_documents) for label in (0, 1)]
     running = F.sum("bytes").over(Window.partitionBy("label").orderBy(*order))
     chosen = first[0].union(first[1]).withColumn("bytes", running).where(F.col("bytes") <= settings.sample_bytes)
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "label").distinct()
-    sample = sample.repartition(documents.sparkSession.sparkContext.defaultParallelism)
+    sample = _without_near_copies(texts.join(F.broadcast(chosen), "doc_id").select("text", "label").distinct())
     fold = F.pmod(F.xxhash64("text"), F.lit(settings.folds))
     return materialize(sample.withColumn("fold", fold)), toxic / (labelled + 1)
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """Of texts that agree in any of a few min-hashes, keep one. A hundred near copies are not a hundred witnesses."""
+    spread = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism)
+    sketches = text_function(_sketches, "array<bigint>")("text")
+    sketched = materialize(spread.withColumns({"witness": F.xxhash64("text", "label"), "sketches": sketches}))
+    claims = sketched.select("witness", F.explode("sketches").alias("sketch"))
+    firsts = claims.groupBy("sketch").agg(F.min("witness").alias("witness"))
+    unrivalled = firsts.groupBy("witness").count().where(F.col("count") == _SKETCHES)
+    return sketched.join(F.broadcast(unrivalled), "witness", "left_semi").select("text", "label")
+
+
+def _sketches(texts: pa.Array) -> pa.Array:
+    """Per text, a few sums of two min-hashes over its runs of words."""
+    words = Words(pc.ascii_lower(texts), ALPHANUMERIC)
+    tokens, spellings = words.tokens()
+    firsts, runs = offsets_of(words.counts + 1)[:-1], np.zeros(len(tokens), np.uint64)
+    own = hashes(spellings)[tokens]
+    factors = np.random.default_rng(0).integers(2**64, size=2 * _SKETCHES, dtype=np.uint64) | 1
+    for _ in range(_SKETCH_WORDS):
+        runs = np.roll(runs, 1) * factors[0]
+        runs[firsts] = 0
+        runs += own
+    least = np.array([np.minimum.reduceat(runs * factor, firsts) for factor in factors])
+    return to_lists((least[::2] + least[1::2]).T.view(np.int64))
+
+
 def _class_models(sample: DataFrame, settings: ToxicityTraining) -> tuple[pa.Array, list[ClassModels]]:
     """The vocabulary, and models without each fold in turn, then with all. Spark counts; only sums are gathered."""
 

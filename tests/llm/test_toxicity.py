@@ -41,6 +41,13 @@ def test_a_phrase_of_harmless_words_is_learned_from_a_bounded_sample(spark, as_d
     assert_same_rows(predicted, [(i,) for i in range(400, 600, 4)])
 
 
+def test_near_copies_of_one_toxic_text_do_not_make_its_words_toxic(spark, as_documents):
+    texts = [prose(i) for i in range(100)] + [f"{prose(500, 400)} {i}" for i in range(50)]
+    labels = spark.range(150).selectExpr("id AS doc_id", "CAST(id >= 100 AS INT) AS label")
+    [row] = fit_toxicity(as_documents(texts), labels).apply(as_documents([prose(500, 40)])).collect()
+    assert row.toxic_likelihood == pytest.approx(row.ordinary_likelihood)
+
+
 def test_held_out_labels_are_predicted(spark, sample_data):
     # The smaller samples hold out only a handful of toxic documents.
     folder = str(sample_data / "sf0.1")
