@@ -12,7 +12,7 @@ from tastemap.llm.language_model import InterpolatedModel
 from tastemap.llm.pieces import PieceTokenizer
 from tastemap.llm.quality_classifier import fit_quality
 from tastemap.llm.quality_rules import fit_rules
-from tastemap.llm.secret_scan import MASK, PATTERNS, scan_secrets
+from tastemap.llm.secret_scan import MASK, PATTERNS, scan_secrets, secrets_in
 from tastemap.llm.simhash import near_duplicate_groups
 from tastemap.llm.text import with_fields
 from tastemap.llm.text_statistics import with_counts
@@ -126,7 +126,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Each text's number of tokens, before and after its secrets are redacted, and how much had to be recounted."""
     counter = TokenCounter(spark, ranks_path or default_path(TOKEN_RANKS))
-    indexed = counter.index(scan_secrets(_texts(spark, data_dir))).withColumn("unredacted", F.col("n_tokens"))
+    texts = _texts(spark, data_dir).withColumn("secrets", secrets_in("text"))
+    indexed = counter.index(texts).withColumn("unredacted", F.col("n_tokens"))
     redactions = F.transform("secrets", lambda secret: secret.withField("replacement", F.lit(MASK)))
     counts = ["unredacted AS n_tokens", "n_tokens AS n_tokens_redacted", "size(secrets) AS n_edits", "recounted_chars"]
     return counter.edit(indexed, redactions).selectExpr("doc_id", *counts)

@@ -7,7 +7,7 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.key_formats import is_signed_token, key_kind
@@ -54,8 +54,17 @@ def scan_secrets(documents: DataFrame, mask: str = MASK) -> DataFrame:
     or hex, and ``wrapped_secret`` for an encoded text that holds one of these. ``mask`` replaces each stretch of
     secrets. A null or empty text has none and stays as it is. Earlier columns of the two names are replaced.
     """
-    found = text_function(partial(_scan, mask), _FINDINGS)("text")
-    return with_fields(documents, found).withColumn("redacted_text", F.coalesce("redacted_text", "text"))
+    scanned = with_fields(documents, _findings("text", mask))
+    return scanned.withColumn("redacted_text", F.coalesce("redacted_text", "text"))
+
+
+def secrets_in(text: Column | str) -> Column:
+    """The ``secrets`` of ``scan_secrets`` as a column, which can share its Python worker with other columns."""
+    return _findings(text, MASK)["secrets"]
+
+
+def _findings(text: Column | str, mask: str) -> Column:
+    return text_function(partial(_scan, mask), _FINDINGS)(text)
 
 
 def _scan(mask: str, texts: pa.Array) -> pa.Array:
