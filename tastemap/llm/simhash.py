@@ -44,7 +44,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     Other columns are ignored.
     """
     rows = _grouped(documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")), radius)
-    smallest = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    smallest = materialize(rows.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return attach(rows, smallest, ["component"]).select("doc_id", "fingerprint", "component_id")
 
 
