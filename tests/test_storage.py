@@ -21,6 +21,7 @@ from tastemap.plans.maintenance import compact, two_deliveries
 from tastemap.plans.recommendations import recommend_stored
 from tastemap.plans.releases import adopt, release_report, retire_model_runs
 from tastemap.plans.users import LiveUsers
+from tastemap.sources.buckets import KeyedCopy
 from tastemap.sources.files import CommitLog
 from tastemap.sources.landed import load_history
 from tastemap.sources.models import ModelNotFound, ModelStore, load_model, load_users, save_model, save_users
@@ -68,6 +69,13 @@ def test_looking_up_a_few_keys_reads_no_more_of_a_ten_times_larger_table(spark,
     assert rows_read(1_000) < 2 * rows_read(100)
 
 
+def test_a_keyed_copy_answers_no_few_and_all_keys(pairs, tight_limits):
+    rows = [(key, -key) for key in range(100)]
+    copy = KeyedCopy(pairs(rows), "key")
+    for wanted in ([], rows[:2], rows):
+        assert_same_rows(copy.read_keys(pairs(wanted * 2)), wanted)
+
+
 def test_upserts_and_removals_survive_folding(spark, tmp_path, pairs):
     table = VersionedTable(spark, str(tmp_path), "key bigint, value bigint", key=["key"])
     dice, expected = random.Random(0), {}
