@@ -58,7 +58,7 @@ class KeyedCopy:
         """The rows whose key occurs in another table."""
         names = bucket_finder(keys_of, self._column, self._buckets)(self._folder, self._buckets)
         near = keys_of.sparkSession.read.schema(self._schema).parquet(*(f"{self._folder}/{name}" for name in names))
-        return sharing_keys(near, keys_of, [self._column])
+        return sharing_keys(near.select(*self._schema.names), keys_of, [self._column])
 
 
 def _bucket(column: str, buckets: int) -> Column:
