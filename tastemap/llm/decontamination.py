@@ -66,7 +66,29 @@ def decontaminate(
         packed = documents.select(digest, "doc_id", F.array(F.struct("*")).alias("row"))
         matched = attach(packed, materialize(matches), ["digest"], "left").select(F.inline("row"), earlier)
         scanned = with_fields(matched, findings(items, earlier)).drop(earlier)
-    return scanned.withColumn("clean_text", F.coalesce("clean_text", "text"))
+    return scanned.withColumn("clean_text", F.coalesce("clean_text", F.col("text").cast("string")))
+
+
+def remove_passages(
+    documents: DataFrame, benchmark: DataFrame, max_share: float = 1.0, max_cuts: int = 3, **matching
+) -> DataFrame:
+    """The ``documents`` (doc_id, text) with a ``text`` in which ``decontaminate``, given ``matching``, finds nothing.
+
+    A cut can join the halves of another passage, so texts that were cut, and only these, are scanned again. A row is
+    dropped if it loses over ``max_share`` of its words, or still matches after ``max_cuts`` passes. ``n_cut`` is the
+    number of words lost, and replaces a column of that name; all others stay. Null and empty texts stay as they are.
+    """
+    row = F.struct("*").withField("text", F.lit("")).alias("row")
+    pending, finished = documents.select("doc_id", "text", row, F.lit(0).alias("n_cut")), []
+    for _ in range(max_cuts + 1):
+        lost, original = F.col("n_cut") + F.col("n_hit"), F.col("n_cut") + F.col("n_words")
+        cut = decontaminate(pending, benchmark, **matching).where(lost <= max_share * original)
+        cut = materialize(cut.select("doc_id", F.col("clean_text").alias("text"), "row", lost.alias("n_cut"), "n_hit"))
+        finished.append(cut.where("n_hit = 0"))
+        if (pending := cut.where("n_hit > 0")).isEmpty():
+            break
+    row = F.col("row").withField("text", F.col("text")).withField("n_cut", F.col("n_cut"))
+    return reduce(DataFrame.union, finished).select(row.alias("row")).select("row.*")
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:

@@ -3,9 +3,10 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tastemap.llm import queries_sql
-from tastemap.llm.decontamination import decontaminate
+from tastemap.llm.decontamination import decontaminate, remove_passages
 from tastemap.llm.queries import benchmark_overlap, table
 from tastemap.llm.suffix_automaton import SuffixAutomaton
 from tests.helpers import assert_same_rows
@@ -73,3 +74,11 @@ def test_a_benchmark_in_several_blocks_gives_the_same_rows(spark, leaky_corpus,
     documents, benchmark = (table(spark, leaky_corpus, name) for name in ("documents", "benchmark"))
     whole = decontaminate(documents, benchmark)
     assert_same_rows(decontaminate(documents, benchmark, block_bytes=300), whole)
+
+
+def test_nested_passages_are_cut_until_none_is_left_or_the_text_is_dropped(spark, as_documents):
+    benchmark = spark.createDataFrame([(1, "a b")], ["item_id", "text"])
+    texts = ["x a b y", "x a a b b y", "x a a a b b b y", "b a", "", None]
+    cleaned = remove_passages(as_documents(texts).withColumn("items", F.lit("own")), benchmark, max_cuts=2)
+    expected = [(0, "x \n y", 2), (1, "x \n y", 4), (3, "b a", 0), (4, "", 0), (5, None, 0)]
+    assert_same_rows(cleaned, [(doc_id, text, "own", n_cut) for doc_id, text, n_cut in expected])
