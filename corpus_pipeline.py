@@ -5,10 +5,10 @@ tables. All but the last return the columns of ``docs``. Null and empty texts pa
 one of them stays, as does one of any repeated rows. An empty table gives an empty result.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.llm.decontamination import decontaminate
+from tastemap.llm.decontamination import remove_passages
 from tastemap.llm.queries import TOXICITY_THRESHOLD, encoded, table, training_labels
 from tastemap.llm.secret_scan import scan_secrets
 from tastemap.llm.simhash import drop_near_duplicates
@@ -22,7 +22,7 @@ MAX_BENCHMARK_SHARE = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop all that are more likely toxic than not."""
     scored = fit_toxicity(docs, training_labels(spark, sf_dir, "toxic")).apply(_packed(docs))
-    return scored.where(F.col("score") < TOXICITY_THRESHOLD).select("document.*")
+    return _unpacked(scored.where(F.col("score") < TOXICITY_THRESHOLD))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,14 +31,14 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out, and drop documents that consist mostly of them."""
-    scanned = decontaminate(_packed(docs), table(spark, sf_dir, "benchmark"))
-    return _rewritten(scanned.where(F.col("n_hit") <= MAX_BENCHMARK_SHARE * F.col("n_words")), "clean_text")
+    """Cut benchmark passages out until none is left, and drop documents that consist mostly of them."""
+    cleaned = remove_passages(_packed(docs), table(spark, sf_dir, "benchmark"), MAX_BENCHMARK_SHARE)
+    return _unpacked(cleaned, is_changed=F.col("n_cut") > 0)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret, and keep the document."""
-    return _rewritten(scan_secrets(_packed(docs)), "redacted_text")
+    return _unpacked(scan_secrets(_packed(docs)), "redacted_text", is_changed=F.size("secrets") > 0)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,14 +64,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """The text beside the whole row, whose columns are then safe from those that an operator adds."""
-    return docs.select("text", F.struct("*").alias("document"))
+    """Id and text beside the rest of the row, whose columns are then safe from those that an operator adds."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("document"))
 
 
-def _rewritten(packed: DataFrame, new_text: str) -> DataFrame:
-    """The packed documents with their new text, and with its length in ``n_chars`` where the text has changed."""
-    document = F.col("document").withField("text", F.col(new_text))
-    if "n_chars" in packed.schema["document"].dataType.names:
-        length = F.when(F.col("text") != F.col(new_text), F.length(new_text)).otherwise(F.col("document.n_chars"))
+def _unpacked(packed: DataFrame, text: str = "text", is_changed: Column | None = None) -> DataFrame:
+    """The packed documents with the given ``text``, and with its length in ``n_chars`` where it ``is_changed``."""
+    document = F.col("document").withField("text", F.col(text))
+    if is_changed is not None and "n_chars" in packed.schema["document"].dataType.names:
+        length = F.when(is_changed, F.length(text)).otherwise(F.col("document.n_chars"))
         document = document.withField("n_chars", length)
     return packed.select(document.alias("document")).select("document.*")
