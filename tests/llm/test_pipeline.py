@@ -54,3 +54,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     decoded = PieceTokenizer(spark, default_path(queries.PIECE_MODEL)).decode("piece_ids")
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert_same_rows(encoded.select("doc_id", decoded), [(doc_id, text or "") for doc_id, text in clean + changed])
+
+
+def test_a_benchmark_too_large_for_one_broadcast_is_removed_whole(spark, tmp_path):
+    questions = [f"{prose(seed, 30)} {str(seed) * 400_000}" for seed in (900, 901)]
+    documents = [(seed, f"{prose(1)} {prose(seed, 30)}") for seed in (900, 901, 902)]
+    folder = write_tables(tmp_path, documents=documents, benchmark=list(enumerate(questions)))
+    kept = corpus_pipeline.remove_benchmark_passages(spark, queries.table(spark, folder, "documents"), folder)
+    assert_same_rows(kept.select("doc_id", "text"), [(900, f"{prose(1)} \n."), (901, f"{prose(1)} \n."), documents[2]])
+
+
+def test_a_cut_that_joins_the_halves_of_another_passage_leaves_no_leak(spark, tmp_path):
+    first, second, inner = "one two three four five six", "seven eight nine ten eleven twelve", "what is asked"
+    documents = [(1, f"{prose(1)} {first} {inner} {second} {prose(2)}"), (2, f"{first} {inner} {second} end")]
+    folder = write_tables(tmp_path, documents=documents, benchmark=[(1, f"{first} {second}"), (2, inner)])
+    kept = corpus_pipeline.remove_benchmark_passages(spark, queries.table(spark, folder, "documents"), folder)
+    assert_same_rows(kept.select("doc_id", "text"), [(1, f"{prose(1)} \n {prose(2)}")])
