@@ -4,6 +4,7 @@ import base64
 import json
 import re
 from contextlib import suppress
+from typing import NamedTuple
 
 # ASN.1 tags, and the bit that marks an item made of further items.
 _INTEGER, _OCTETS, _OID, _SEQUENCE, _CONSTRUCTED = 0x02, 0x04, 0x06, 0x30, 0x20
@@ -14,6 +15,15 @@ _PKCS = bytes.fromhex("2a864886f70d01")
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# OpenPGP packet tags (RFC 9580): a secret key, and what follows one (signature, subkeys, trust, user id, attribute).
+_SECRET_KEY, _KEY_COMPANIONS = 5, {2, 7, 12, 13, 14, 17}
+
+# The public fields of each OpenPGP algorithm (RSA, Elgamal, DSA, ECDH, ECDSA, EdDSA): integers and short strings.
+_PUBLIC_FIELDS = {1: "ii", 16: "iii", 17: "iiii", 18: "sis", 19: "si", 22: "si"}
+
+# How an OpenPGP key says that it is encrypted, and the numbers of the ciphers and key derivations.
+_PROTECTIONS, _CIPHERS, _DERIVATIONS = (253, 254, 255), range(1, 14), (0, 1, 3, 4)
+
 # The lengths in bytes that signatures have under each algorithm of RFC 7518, 8037 and 8812.
 _SIGNATURE_BYTES = {
     "HS256": {32},
@@ -27,10 +37,23 @@ _SIGNATURE_BYTES = {
 }
 
 
-def key_kind(data: bytes) -> str | None:
-    """The kind of private key that ``data`` encodes from its first byte to its last, if any."""
+class Key(NamedTuple):
+    kind: str
+    size: int
+
+
+def leading_key(data: bytes | memoryview) -> Key | None:
+    """The whole private key that ``data`` begins with, if any: in DER, as OpenSSH stores it, or as OpenPGP packets."""
+    reader = _Reader(data)
+    if data[:1] == bytes([_SEQUENCE]):
+        read = _der_kind
+    elif data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC:
+        read = _openssh_kind
+    else:
+        read = _openpgp_kind
     with suppress(ValueError):
-        return _openssh_kind(data) if data.startswith(_OPENSSH_MAGIC) else _der_kind(data)
+        if kind := read(reader):
+            return Key(kind, len(data) - len(reader.rest))
     return None
 
 
@@ -46,7 +69,7 @@ def is_signed_token(token: str) -> bool:
 
 
 class _Reader:
-    def __init__(self, data: bytes):
+    def __init__(self, data: bytes | memoryview):
         self.rest = memoryview(data)
 
     def take(self, size: int) -> bytes:
@@ -62,23 +85,25 @@ class _Reader:
         return self.take(self.number(4))
 
 
-def _der_items(data: bytes, depth: int = 0) -> list[tuple[int, bytes | list]]:
-    """The (tag, content) items whose lengths, at every depth, exactly fill ``data``."""
+def _der_item(reader: _Reader, depth: int = 0) -> tuple[int, bytes | list]:
     if depth > _MAX_NESTING:
         raise ValueError("nested deeper than any key")
+    tag, size = reader.take(2)
+    content = reader.take(reader.number(size - 0x80) if size >= 0x80 else size)
+    return tag, _der_items(content, depth + 1) if tag & _CONSTRUCTED else content
+
+
+def _der_items(data: bytes, depth: int = 0) -> list[tuple[int, bytes | list]]:
+    """The (tag, content) items whose lengths, at every depth, exactly fill ``data``."""
     reader, items = _Reader(data), []
     while reader.rest:
-        tag, size = reader.take(2)
-        content = reader.take(reader.number(size - 0x80) if size >= 0x80 else size)
-        items.append((tag, _der_items(content, depth + 1) if tag & _CONSTRUCTED else content))
+        items.append(_der_item(reader, depth))
     return items
 
 
-def _der_kind(data: bytes) -> str | None:
+def _der_kind(reader: _Reader) -> str | None:
     """Public keys and certificates are well-formed too, but have none of these shapes."""
-    if data[:1] != bytes([_SEQUENCE]):
-        return None
-    [(_, fields)] = _der_items(data)
+    _, fields = _der_item(reader)
     tags, values = zip(*fields)
     if tags[:9] == (_INTEGER,) * 9 and values[0] in (b"\0", b"\1"):
         return "rsa_key"
@@ -99,11 +124,56 @@ def _algorithm(fields: list) -> bytes:
     return fields[0][1] if fields and fields[0][0] == _OID else b""
 
 
-def _openssh_kind(data: bytes) -> str | None:
-    reader = _Reader(data[len(_OPENSSH_MAGIC) :])
+def _openssh_kind(reader: _Reader) -> str | None:
+    reader.take(len(_OPENSSH_MAGIC))
     cipher, _derivation, _options = reader.string(), reader.string(), reader.string()
     key_types = [_Reader(reader.string()).string() for _ in range(reader.number(4))]
     private = reader.string()
     # An unencrypted private section begins with the same check number twice.
     is_sound = private and len(private) % 8 == 0 and (cipher != b"none" or private[:4] == private[4:8])
-    return "openssh_key" if key_types and is_sound and not reader.rest else None
+    return "openssh_key" if key_types and is_sound else None
+
+
+def _openpgp_kind(reader: _Reader) -> str | None:
+    """Reads on over the packets that belong to the key, since its subkeys are just as secret."""
+    if not _is_secret_key(_Reader(_packet(reader, {_SECRET_KEY}))):
+        return None
+    ahead = _Reader(reader.rest)
+    with suppress(ValueError):
+        while _packet(ahead, _KEY_COMPANIONS):
+            reader.rest = ahead.rest
+    return "openpgp_key"
+
+
+def _packet(reader: _Reader, tags: set[int]) -> bytes:
+    """The body of the next packet, which must have one of the ``tags``, in the current or the legacy framing."""
+    header = reader.number(1)
+    is_legacy = not header & 0x40
+    if not header & 0x80 or (header >> 2 & 0x0F if is_legacy else header & 0x3F) not in tags:
+        raise ValueError("not a packet of a key")
+    if is_legacy:
+        return reader.take(reader.number(1 << (header & 3)))
+    size = reader.number(1)
+    if 224 <= size < 255:
+        raise ValueError("the packets of a key have no partial lengths")
+    if size >= 192:
+        size = reader.number(4) if size == 255 else ((size - 192) << 8) + reader.number(1) + 192
+    return reader.take(size)
+
+
+def _is_secret_key(body: _Reader) -> bool:
+    """Whether a version 4 key has sound public fields, then a secret part with a right checksum or a known cipher."""
+    version, _created, algorithm = body.number(1), body.number(4), body.number(1)
+    if version != 4 or algorithm not in _PUBLIC_FIELDS:
+        return False
+    for field in _PUBLIC_FIELDS[algorithm]:
+        if field == "s":
+            body.take(body.number(1))
+        elif (bits := body.number(2)) != body.number((bits + 7) // 8).bit_length():
+            return False
+    if protection := body.number(1):
+        cipher = body.number(1)
+        # Only the first kind of protection names a mode as well.
+        body.take(protection == _PROTECTIONS[0])
+        return protection in _PROTECTIONS and cipher in _CIPHERS and body.number(1) in _DERIVATIONS
+    return len(body.rest) > 2 and sum(body.rest[:-2]) % 2**16 == int.from_bytes(body.rest[-2:])

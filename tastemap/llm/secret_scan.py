@@ -1,16 +1,20 @@
 """Finding and redacting secrets. Encoded keys and tokens are reported only once their structure confirms them."""
 
 import base64
+import math
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.llm.key_formats import is_signed_token, key_kind
+from tastemap.llm.key_formats import is_signed_token, leading_key
 from tastemap.llm.text import merged, spliced, text_function, with_fields
 
 MASK = "[REDACTED]"
@@ -22,8 +26,8 @@ PATTERNS = (
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 
-# A line break inside an encoded key, also as it is written in a JSON string, with any indentation.
-_BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*")
+# A line break inside an encoded key, also as it is written in a JSON string or flattened to a space, with indentation.
+_BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n| )[ \t]*+")
 _TOKEN = re.compile(r"(?<![\w-])e[wy][\w-]{12,}+\.[\w-]*+\.[\w-]{43,}+", re.ASCII)
 
 # Every secret leaves one of these traces. Texts without any are passed over in a single linear scan.
@@ -33,16 +37,21 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa
 _FINDINGS = "struct<secrets: array<struct<kind: string, start: int, end: int>>, redacted_text: string>"
 
 
+class _Encoding(NamedTuple):
+    runs: re.Pattern
+    digit_bits: int
+    decode: Callable[[str], bytes]
+
+
 def _wrapped(alphabet: str) -> re.Pattern:
-    """A long run of ``alphabet`` over one or more lines. A short last line may or may not belong to it."""
-    line, last = f"[{alphabet}]{{40,}}+", f"{_BREAK.pattern}[{alphabet}]++={{0,2}}"
-    lines = f"{line}(?:{_BREAK.pattern}{line})*+={{0,2}}"
-    return re.compile(rf"(?:\\n|(?<![{alphabet}]))(?P<longer>(?P<shorter>{lines})(?:(?<!=){last})?)")
+    """A long run of ``alphabet`` over one or more lines, of which the last may be short."""
+    line, last = f"[{alphabet}]{{40,}}+", f"{_BREAK.pattern}[{alphabet}]++"
+    return re.compile(rf"(?:\\n|(?<![{alphabet}]))({line}(?:{_BREAK.pattern}{line})*+(?:{last})?={{0,2}})")
 
 
 _ENCODINGS = (
-    (_wrapped("A-Za-z0-9+/"), lambda encoded: base64.b64decode(encoded + "==")),
-    (_wrapped("0-9A-Fa-f"), bytes.fromhex),
+    _Encoding(_wrapped("A-Za-z0-9+/"), 6, base64.b64decode),
+    _Encoding(_wrapped("0-9A-Fa-f"), 4, bytes.fromhex),
 )
 
 
@@ -50,12 +59,12 @@ def scan_secrets(documents: DataFrame, mask: str = MASK) -> DataFrame:
     """Every row of ``documents`` with the ``secrets`` in its ``text``, and ``redacted_text``.
 
     A secret is (kind, start, end) in code points, end exclusive. They are ordered by start, then as in
-    ``PATTERNS``, and may overlap. The confirmed kinds come last: ``signed_token``, those of ``key_kind`` in base64
-    or hex, and ``wrapped_secret`` for an encoded text that holds one of these. ``mask`` replaces each stretch of
+    ``PATTERNS``, and may overlap. The confirmed kinds come last: ``signed_token``, those of ``leading_key`` in
+    base64 or hex, and ``wrapped_secret`` for encoded lines that hold one of these. ``mask`` replaces each stretch of
     secrets. A null or empty text has none and stays as it is. Earlier columns of the two names are replaced.
     """
     scanned = with_fields(documents, _findings("text", mask))
-    return scanned.withColumn("redacted_text", F.coalesce("redacted_text", "text"))
+    return scanned.withColumn("redacted_text", F.coalesce("redacted_text", F.col("text").cast("string")))
 
 
 def secrets_in(text: Column | str) -> Column:
@@ -88,17 +97,31 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     for match in _TOKEN.finditer(text):
         if is_signed_token(match[0]):
             yield "signed_token", *match.span()
-    for candidates, decode in _ENCODINGS:
-        for match in candidates.finditer(text):
-            for start, end in sorted({match.span("shorter"), match.span("longer")}):
-                if kind := _decoded_kind(_BREAK.sub("", text[start:end]), decode):
-                    yield kind, start, end if kind != "wrapped_secret" else match.end()
-                    break
-
-
-def _decoded_kind(encoded: str, decode: Callable[[str], bytes]) -> str | None:
-    try:
-        data = decode(encoded)
-    except ValueError:
-        return None
-    return key_kind(data) or ("wrapped_secret" if any(_confirmed(data.decode("latin-1"))) else None)
+    for encoding in _ENCODINGS:
+        for run in encoding.runs.finditer(text):
+            yield from _decoded_secrets(text, *run.span(1), encoding)
+
+
+def _decoded_secrets(text: str, start: int, end: int, encoding: _Encoding) -> Iterator[tuple[str, int, int]]:
+    """The secrets in a run of encoded lines, each with the span of the lines that hold it.
+
+    A run can be a list of keys and digests, so a key may begin at any line. The run is decoded once for each
+    position within a group of digits at which lines begin, which keeps the decoding linear.
+    """
+    bits, breaks = encoding.digit_bits, list(_BREAK.finditer(text, start, end))
+    lines = list(zip([start, *(gap.end() for gap in breaks)], [*(gap.start() for gap in breaks), end]))
+    offsets = list(accumulate((stop - first for first, stop in lines[:-1]), initial=0))
+    joined, group = _BREAK.sub("", text[start:end]).rstrip("="), math.lcm(bits, 8) // bits
+
+    def in_text(shift: int, first_byte: int, end_byte: int) -> tuple[int, int]:
+        first, last = (bisect_right(offsets, shift + bit // bits) - 1 for bit in (8 * first_byte, 8 * end_byte - 1))
+        return lines[first][0], lines[last][1]
+
+    for shift in sorted({offset % group for offset in offsets}):
+        digits = joined[shift:]
+        data = encoding.decode(digits + "A" * (-len(digits) % group))[: len(digits) * bits // 8]
+        for place in ((offset - shift) * bits // 8 for offset in offsets if offset % group == shift):
+            if key := leading_key(memoryview(data)[place:]):
+                yield key.kind, *in_text(shift, place, place + key.size)
+        for span in merged(in_text(shift, *inner) for _, *inner in _confirmed(data.decode("latin-1"))):
+            yield "wrapped_secret", *span

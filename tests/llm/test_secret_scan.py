@@ -9,7 +9,7 @@ import textwrap
 
 import pytest
 
-from tastemap.llm.key_formats import key_kind
+from tastemap.llm.key_formats import leading_key
 from tastemap.llm.queries import secret_spans
 from tastemap.llm.secret_scan import scan_secrets
 from tests.helpers import assert_same_rows
@@ -36,6 +36,13 @@ def strings(*contents: bytes) -> bytes:
     return b"".join(len(content).to_bytes(4) + content for content in contents)
 
 
+def openpgp_key(header: bytes, protection: bytes = b"") -> bytes:
+    """A packet with an RSA key, after a ``header`` that ends where a length of two bytes belongs."""
+    public, secret = b"\4" + noise(4) + b"\1\2\0\x80" + noise(63) + b"\0\x11\1\0\1", noise(130)
+    body = public + (protection + secret if protection else b"\0" + secret + (sum(secret) % 2**16).to_bytes(2))
+    return header + len(body).to_bytes(2) + body
+
+
 def encoded(data: bytes, line_break: str = "") -> str:
     return line_break.join(textwrap.wrap(base64.b64encode(data).decode(), 64))
 
@@ -56,14 +63,15 @@ KEYS = {
     + strings(b"none", b"none", b"")
     + (1).to_bytes(4)
     + strings(strings(b"ssh-ed25519", noise(32)), b"samesame" + noise(128)),
+    "openpgp_key": openpgp_key(b"\x95"),
 }
 
 
 @pytest.mark.parametrize("kind", KEYS)
 def test_a_key_is_confirmed_only_when_whole(kind):
     key = KEYS[kind]
-    assert key_kind(key) == kind
-    assert not any(key_kind(key[:length]) for length in range(len(key))) and not key_kind(key + b"\0")
+    assert leading_key(key) == leading_key(key + b"\0") == (kind, len(key))
+    assert not any(leading_key(key[:length]) for length in range(len(key)))
 
 
 def test_keys_are_found_in_every_wrapping(as_documents):
@@ -75,6 +83,8 @@ def test_keys_are_found_in_every_wrapping(as_documents):
             (kind, "é🙂 -----BEGIN KEY-----\r\n", encoded(key, "\r\n"), "\r\n-----END KEY-----"),
             (kind, '{"key": "-----BEGIN KEY-----\\n', encoded(key, "\\n"), '\\n-----END KEY-----"}'),
             (kind, "key: |\n  ", encoded(key, "\n  "), "\nnext line"),
+            (kind, "-----BEGIN KEY----- ", encoded(key, " "), " -----END KEY-----"),
+            (kind, f"{'Z' * 41}\n", encoded(key, "\n"), f"\n{'Z' * 43} and more"),
             (kind, "see ", key.hex().upper(), " there"),
             ("wrapped_secret", "data: ", encoded(armoured.encode()), " "),
         ]
@@ -84,6 +94,22 @@ def test_keys_are_found_in_every_wrapping(as_documents):
         assert row.redacted_text == f"{before}#{after}"
 
 
+def test_every_key_of_a_list_is_found(as_documents):
+    listed = [KEYS["pkcs8_key"], KEYS["ec_key"], KEYS["pkcs8_key"]]
+    texts = ["\n".join(encoded(key).rstrip("=") for key in listed), " ".join(key.hex().upper() for key in listed)]
+    assert_same_rows(scan_secrets(as_documents(texts), mask="#").select("redacted_text"), [("#\n#\n#",), ("# # #",)])
+
+
+def test_an_openpgp_key_includes_its_subkeys_and_needs_sound_fields():
+    encrypted = openpgp_key(b"\xc5\xff\0\0", b"\xfe\x09\x03")
+    ring = encrypted + b"\xcd\x06nobody" + b"\xc2\xc0\x08" + noise(200) + openpgp_key(b"\x9d")
+    assert leading_key(ring + b"more") == ("openpgp_key", len(ring))
+    plain = KEYS["openpgp_key"]
+    wrong_checksum, wrong_bits = plain[:-1] + bytes([plain[-1] ^ 1]), plain[:11] + b"\1" + plain[12:]
+    public, unknown_cipher = openpgp_key(b"\x99"), openpgp_key(b"\x95", b"\xfe\x63\x03")
+    assert not any(map(leading_key, [wrong_checksum, wrong_bits, public, unknown_cipher]))
+
+
 def test_lookalikes_are_not_reported(as_documents):
     wrong_inner_length = bytearray(KEYS["rsa_key"])
     wrong_inner_length[8] += 1
@@ -93,7 +119,7 @@ def test_lookalikes_are_not_reported(as_documents):
     public_key = item(0x30, algorithm("2a864886f70d010101"), item(3, b"\0" + noise(140)))
     texts = [encoded(data, "\n") for data in (noise(600), bytes(wrong_inner_length), bottomless, public_key)]
     texts += [token({"alg": "HS512"}, 32), token({"typ": "unsigned"}, 32), token({"alg": ["HS256"]}, 32)]
-    texts += ["eyJ" * 99_999]
+    texts += ["eyJ" * 99_999, base64.encodebytes(noise(3_000_000)).decode()]
     scanned = scan_secrets(as_documents(texts))
     assert_same_rows(scanned.select("secrets", "redacted_text"), [([], text) for text in texts])
 
