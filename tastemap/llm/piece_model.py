@@ -27,6 +27,11 @@ class PieceModel:
     adds_leading_space: bool
     squeezes_spaces: bool
 
+    @property
+    def symbols(self) -> list[str]:
+        """The user-defined pieces, such as markup and turn markers, longest first."""
+        return sorted((piece.text for piece in self.pieces if piece.kind == USER_DEFINED), key=len, reverse=True)
+
 
 def parse_model(data: bytes) -> PieceModel:
     """Read a unigram or BPE model. Models that would be encoded wrongly are refused."""
@@ -45,8 +50,8 @@ def parse_model(data: bytes) -> PieceModel:
     marks_word_ends, escapes_spaces = trainer.get(24, False), normaliser.get(5, True)
     if model.kind not in (UNIGRAM, BPE) or not {NORMAL, UNKNOWN} <= kinds:
         raise ValueError("Not a unigram or BPE SentencePiece model")
-    if kinds & {USER_DEFINED, UNUSED} or marks_word_ends or not escapes_spaces:
-        raise ValueError("User-defined or unused pieces, and other ways to mark spaces, are not supported")
+    if UNUSED in kinds or marks_word_ends or not escapes_spaces or any(" " in symbol for symbol in model.symbols):
+        raise ValueError("Unused pieces, and other ways to mark spaces, are not supported")
     return model
 
 

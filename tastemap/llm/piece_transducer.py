@@ -5,6 +5,7 @@ encoding is the output of the shortest path through its composition with the thr
 """
 
 import math
+import re
 from collections.abc import Iterable
 from itertools import pairwise
 
@@ -18,22 +19,32 @@ SPACE = "▁"
 
 # A character outside the vocabulary costs this much more than the dearest piece.
 _UNKNOWN_PENALTY = 10.0
+
+# In a unigram model, a user-defined symbol earns this much for each byte after its first.
+_SYMBOL_BONUS = 0.1
+
 _MAX_REMEMBERED_ARCS = 400_000
 
 # The text that an arc reads, its weight, and the ids that it writes.
 Arc = tuple[str, float, tuple[int, ...]]
 
 
+def _any_of(symbols: Iterable[str]) -> re.Pattern:
+    """Matches the UTF-8 of the first of the ``symbols`` that fits, and nothing if there are none."""
+    return re.compile(b"|".join(re.escape(symbol.encode()) for symbol in symbols) or b"(?!)")
+
+
 class Normaliser:
     """A cascade of deterministic transducers without weights, so that composing a text with it gives one text.
 
-    The first is the model's character map; the others are regular rewrite rules for spaces.
+    The first is the model's character map, which copies user-defined symbols as they are; the others are regular
+    rewrite rules for spaces.
     """
 
     def __init__(self, model: PieceModel):
         trie_end = 4 + int.from_bytes(model.character_map[:4], "little")
         self._units = np.frombuffer(model.character_map[4:trie_end], "<u4").tolist()
-        self._outputs = model.character_map[trie_end:]
+        self._outputs, self._symbol = model.character_map[trie_end:], _any_of(model.symbols)
         self._rules = [("  +", " "), (f"^ |[ {SPACE}]+$", "")] if model.squeezes_spaces else []
         self._rules += [("(?s)^(.)", r" \1")] if model.adds_leading_space else []
 
@@ -53,6 +64,10 @@ class Normaliser:
 
         root = children(0)
         while start < len(text):
+            if symbol := self._symbol.match(text, start):
+                mapped += symbol[0]
+                start = symbol.end()
+                continue
             base, end, output = root, start + 1, text[start : start + 1]
             for position in range(start, len(text)):
                 state = base ^ text[position]
@@ -122,7 +137,8 @@ class Lexicon:
     """Reads pieces and writes their ids, at minus the score in a unigram model and at one each in a BPE model.
 
     A state is the longest beginning of a piece that the input ends in, and lists the arcs that end there. A character
-    that is no piece has a fallback arc, which writes its UTF-8 bytes or else the unknown piece.
+    that is no piece has a fallback arc, which writes its UTF-8 bytes or else the unknown piece. A user-defined symbol
+    is a very cheap arc in a unigram model; in a BPE model every path must take the leftmost longest ones.
     """
 
     def __init__(self, model: PieceModel):
@@ -133,6 +149,8 @@ class Lexicon:
             arcs = {text: (text, 1.0, (numbers[text],)) for text in scores if self._filter.reaches(text)}
         else:
             arcs = {text: (text, -score, (numbers[text],)) for text, score in scores.items()}
+            arcs |= {text: (text, _SYMBOL_BONUS * (1 - len(text.encode())), (numbers[text],)) for text in model.symbols}
+        self._forced = {text: numbers[text] for text in model.symbols if model.kind == BPE}
         self._arcs: dict[str, list[Arc]] = {
             state: [arcs[state[start:]] for start in range(len(state)) if state[start:] in arcs]
             for state in {text[:length] for text in arcs for length in range(len(text) + 1)}
@@ -146,10 +164,11 @@ class Lexicon:
         joining = {character.encode()[0] for text in arcs if len(text) > 1 for character in text}
         self._lone_leads = bytes(bool(self._bytes) and byte not in joining and byte >> 6 != 2 for byte in range(256))
 
-    def sure_borders(self, data: np.ndarray) -> np.ndarray:
-        """Marks positions in normalised UTF-8 that no arc reaches over, so that the stretches between are independent.
+    def sure_borders(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The positions in normalised UTF-8 that no arc reaches over, so that the stretches between are independent.
 
-        These are the starts of words, and the edges of characters that occur in no longer piece, such as line breaks.
+        These are the ``offsets`` between texts, the starts of words, and the edges of forced symbols and of characters
+        that occur in no longer piece, such as line breaks.
         """
         borders = np.zeros(len(data) + 1, bool)
         if not self._spans_words:
@@ -159,7 +178,13 @@ class Lexicon:
             borders[spaces + 3] = False
         lone = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._lone_leads), bool))
         borders[lone] = borders[lone[data[lone] < 0x80] + 1] = True
-        return borders
+        if self._forced:
+            symbol, joined = _any_of(self._forced), data.tobytes()
+            for start, end in (match.span() for text in pairwise(offsets) for match in symbol.finditer(joined, *text)):
+                borders[start:end] = False
+                borders[start] = borders[end] = True
+        borders[offsets] = True
+        return np.flatnonzero(borders)
 
     def shortest_paths(self, inputs: Iterable[str]) -> pa.ListArray:
         """The output of the shortest path for each normalised input. Among equal ones the longest last piece wins.
@@ -170,6 +195,10 @@ class Lexicon:
         arcs_into, characters, follows = self._arcs, self._characters, self._filter
         lattice, previous, ids, offsets = [("", 0.0, "", ())], "", [], [0]
         for text in inputs:
+            if text in self._forced:
+                ids.append(self._forced[text])
+                offsets.append(len(ids))
+                continue
             shared = 0
             for ours, theirs in zip(text, previous):
                 if ours != theirs:

@@ -63,9 +63,7 @@ class PieceTokenizer:
 def _encode(normaliser: Normaliser, lexicon: Lexicon, texts: pa.Array) -> pa.Array:
     """Every path passes through the sure borders, so each distinct stretch between them is searched only once."""
     data, offsets = utf8(normaliser(texts))
-    is_cut = lexicon.sure_borders(data)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
+    cuts = lexicon.sure_borders(data, offsets)
     words = from_utf8(data, cuts).dictionary_encode()
     order = pc.sort_indices(words.dictionary)
     paths = lexicon.shortest_paths(words.dictionary.take(order).to_pylist())

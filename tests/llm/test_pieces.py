@@ -4,7 +4,7 @@ import struct
 import pytest
 import sentencepiece
 
-from tastemap.llm.piece_model import BPE, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, parse_model
+from tastemap.llm.piece_model import BPE, NORMAL, UNIGRAM, UNKNOWN, UNUSED, USER_DEFINED, parse_model
 from tastemap.llm.pieces import PieceTokenizer
 from tastemap.llm.queries import PIECE_MODEL, sentencepiece_ids
 from tastemap.llm.tokenizer_files import default_path
@@ -26,14 +26,15 @@ def field(number: int, content: bytes) -> bytes:
     return bytes([number << 3 | 2, *length, size]) + content
 
 
-def made_up_model(kind: int, last_piece: int = NORMAL) -> bytes:
+def made_up_model(kind: int, last_piece: int = NORMAL, symbols: tuple[str, ...] = ()) -> bytes:
     """A vocabulary written by hand, without byte fallback, under the library's NFKC rules."""
     texts = [*"▁abehint", *"th he the ▁t ▁the aa ab aab in int hint ▁a tea ee".split()]
     scores = random.Random(8).choices(range(-40, -20), k=len(texts))
     kinds = [NORMAL] * (len(texts) - 1) + [last_piece]
+    special = [("<unk>", 0, UNKNOWN), *((symbol, 0, USER_DEFINED) for symbol in symbols)]
     pieces = (
         field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score / 4) + bytes([0x18, piece_kind]))
-        for text, score, piece_kind in [("<unk>", 0, UNKNOWN), *zip(texts, scores, kinds)]
+        for text, score, piece_kind in [*special, *zip(texts, scores, kinds)]
     )
     rules = sentencepiece.SentencePieceNormalizer(
         rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
@@ -58,10 +59,12 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, tmp_path, library)
 
 
 @pytest.mark.parametrize("kind", [UNIGRAM, BPE])
-def test_other_models_and_normalisers_equal_the_library(spark, as_documents, tmp_path, kind):
-    (tmp_path / "small.model").write_bytes(made_up_model(kind))
-    theirs = sentencepiece.SentencePieceProcessor(model_proto=made_up_model(kind))
-    ours, texts = PieceTokenizer(spark, str(tmp_path / "small.model")), jumbles(1_000)
+@pytest.mark.parametrize("symbols", [(), ("<s>", "\n", "ﬁ", "ing", "inga", "a▁b", "<0x")], ids=len)
+def test_other_models_and_normalisers_equal_the_library(spark, as_documents, tmp_path, kind, symbols):
+    model = made_up_model(kind, symbols=symbols)
+    (tmp_path / "small.model").write_bytes(model)
+    theirs = sentencepiece.SentencePieceProcessor(model_proto=model)
+    ours, texts = PieceTokenizer(spark, str(tmp_path / "small.model")), ["a", "b", "a b", *jumbles(1_000)]
     result = as_documents(texts).select("text", ours.encode("text"), ours.decode(ours.encode("text")))
     expected = [(text, theirs.encode(text), theirs.decode(theirs.encode(text))) for text in texts]
     assert_same_rows(result.toDF("text", "ids", "decoded"), expected)
@@ -75,7 +78,7 @@ def test_odd_ids_decode_to_something(spark, library):
     assert_same_rows(rows.select("ids", PieceTokenizer(spark, default_path(PIECE_MODEL)).decode("ids")), cases)
 
 
-@pytest.mark.parametrize("data", [b"", b"plain text", made_up_model(BPE, USER_DEFINED), made_up_model(3)], ids=len)
+@pytest.mark.parametrize("data", [b"", b"plain text", made_up_model(BPE, UNUSED), made_up_model(3)], ids=len)
 def test_unusable_models_are_refused(data):
     with pytest.raises(ValueError):
         parse_model(data)
