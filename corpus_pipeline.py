@@ -5,6 +5,8 @@ tables. All but the last return the columns of ``docs``. Null and empty texts pa
 one of them stays, as does one of any repeated rows. An empty table gives an empty result.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tastemap.llm.queries import TOXICITY_THRESHOLD, encoded, table, training_la
 from tastemap.llm.secret_scan import scan_secrets
 from tastemap.llm.simhash import drop_near_duplicates
 from tastemap.llm.toxicity import fit_toxicity
-from tastemap.sources.scratch import materialize
+from tastemap.sources.scratch import keep_scratch, materialize, scratch_scope
 
 # A document with more of its words than this in benchmark passages is a copy of the test, not a text that quotes it.
 MAX_BENCHMARK_SHARE = 0.5
@@ -56,10 +58,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet in the shared scratch folder and reread."""
-    docs = table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``. Each result is stored as Parquet in the shared scratch folder and reread.
+
+    Once it is stored, the stage's working tables and the result before it are freed, so that copies of the corpus
+    don't pile up.
+    """
+    docs, stored = table(spark, sf_dir, "documents"), ExitStack()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with stored, scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            with scratch_scope() as scope:
+                docs, stored = materialize(result), scope.pop_all()
+    keep_scratch(stored)
     return docs
 
 
