@@ -5,7 +5,8 @@ import corpus_pipeline
 from tastemap.llm import queries
 from tastemap.llm.pieces import PieceTokenizer
 from tastemap.llm.tokenizer_files import default_path
-from tastemap.sources.scratch import materialize
+from tastemap.sources import files
+from tastemap.sources.scratch import materialize, scratch_folder
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import prose, write_tables
 
@@ -70,3 +71,12 @@ def test_a_cut_that_joins_the_halves_of_another_passage_leaves_no_leak(spark, tm
     folder = write_tables(tmp_path, documents=documents, benchmark=[(1, f"{first} {second}"), (2, inner)])
     kept = corpus_pipeline.remove_benchmark_passages(spark, queries.table(spark, folder, "documents"), folder)
     assert_same_rows(kept.select("doc_id", "text"), [(1, f"{prose(1)} \n {prose(2)}")])
+
+
+def test_a_run_keeps_only_its_last_result_in_the_scratch_folder(spark, tmp_path):
+    folder = write_tables(tmp_path, documents=[(1, prose(1)), (2, prose(1)), (3, prose(3))])
+    root = scratch_folder(spark, "probe").rpartition("/")[0]
+    before = set(files.names_in(spark, root))
+    result = corpus_pipeline.run(spark, folder)
+    assert len(set(files.names_in(spark, root)) - before) == 1
+    assert_same_rows(result.select("doc_id", "round_trip"), [(1, True), (3, True)])
