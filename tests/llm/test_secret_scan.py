@@ -128,7 +128,7 @@ def plain_row(doc_id: int | None, text: str | None) -> tuple:
     text = text or ""
     assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {
-        "assign": [m.span(2) for m in re.finditer(assignment, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 8],
+        "assign": [m.span() for m in re.finditer(assignment, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 8],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32],
     }
@@ -148,3 +148,10 @@ def test_pattern_secrets_equal_a_plain_reading(spark, tmp_path):
 
 def test_clean_and_null_texts_stay_as_they_are(odd_documents):
     assert_same_rows(scan_secrets(odd_documents).select("doc_id", "redacted_text"), ODD_DOCUMENTS)
+
+
+def test_an_assignment_is_reported_whole_but_only_its_value_is_masked(spark, tmp_path, as_documents):
+    text = "🙂 Token = 'abcdefgh', secret=short"
+    reported = secret_spans(spark, write_tables(tmp_path, documents=[(1, text)]))
+    assert_same_rows(reported, [(1, 1, 0, 0, hashlib.sha256(b"assign:2:19").hexdigest(), "assign:2:19")])
+    assert scan_secrets(as_documents([text]), mask="#").first().redacted_text == "🙂 Token = '#', secret=short"
