@@ -249,3 +249,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+@pytest.mark.parametrize(("stored", "changed"), [(50, 3), (3, 50)])
+def test_changes_with_and_without_buckets_are_read_together(spark, tmp_path, tight_limits, stored, changed):
+    table = VersionedTable(spark, str(tmp_path), "id bigint, state string", key=["id"])
+    table.replace(spark.range(stored).withColumn("state", F.lit("old")))
+    table.upsert(spark.range(changed).withColumn("state", F.lit("new")))
+    expected = [(key, "new" if key < changed else "old") for key in range(50)]
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(table.read_keys(spark.range(2, 4)), expected[2:4])
