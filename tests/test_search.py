@@ -157,3 +157,18 @@ def test_an_empty_list_length_is_refused(spark):
     items = table(spark, "item", [1], np.ones((1, 2)))
     with pytest.raises(ValueError, match="k=0"):
         VectorSearch(items, "item").top(items, "item", 0)
+
+
+def test_a_wide_search_sorts_little_more_than_it_returns(monkeypatch):
+    random, sorted_rows, lexsort = np.random.default_rng(0), [], np.lexsort
+    items, queries = unit(random.normal(size=(30_000, 16))), unit(random.normal(size=(200, 16)))
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorted_rows.append(len(keys[0])) or lexsort(keys))
+    ItemIndex(np.arange(len(items)), items).search(queries, Bar.lowest(Wanted(10, 6), len(queries)), *NO_BANS)
+    assert max(sorted_rows) < 11 * len(queries)
+
+
+def test_scores_too_close_for_single_precision_are_told_apart():
+    random = np.random.default_rng(0)
+    ids, items, queries = np.arange(3_000), 1 + random.normal(size=(3_000, 16)) / 1e9, random.normal(size=(30, 16))
+    matches = ItemIndex(ids, items).search(queries, Bar.lowest(Wanted(10, None), len(queries)), *NO_BANS)
+    assert_same_rows(as_rows(matches), brute_force(queries, ids, items, 10, None))
