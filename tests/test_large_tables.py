@@ -1,5 +1,6 @@
 """The ways that large tables take give the plain results, and move or hold no more than they need."""
 
+from tastemap.learning import factorization
 from tastemap.model import Model, SkipGram
 from tastemap.operators.pooling import pool
 from tests.helpers import assert_same_rows
@@ -13,3 +14,11 @@ def test_a_large_model_is_pooled_without_a_vector_per_purchase(spark, tight_limi
     assert "FlatMapCoGroupsInArrow" in plan_of(pooled) and "partial_count" not in plan_of(pooled)
     expected = [(7, 200, 100, [24.75, 0.5]), (1, 4, 3, [2.25, 0.75]), (2**60, 1, 0, [0, 0]), (None, 1, 1, [3, 1])]
     assert_same_rows(pooled, expected)
+
+
+def test_many_ratings_share_each_copy_of_a_factor(spark, tight_limits, monkeypatch):
+    copies, solve = [], factorization._solve
+    monkeypatch.setattr(factorization, "_solve", lambda *given: copies.append(given[0].needed.count()) or solve(*given))
+    bought = spark.range(900).selectExpr("id DIV 30 AS user_id", "id % 30 AS product_id")
+    users, products = factorization.factorize(bought, factors=2, iterations=1)
+    assert users.count() == products.count() == 30 and max(copies) <= 4 * 30
