@@ -1,9 +1,12 @@
 """The ways that large tables take give the plain results, and move or hold no more than they need."""
 
-from tastemap.learning import factorization
+import pytest
+
+from tastemap.learning import descent, factorization, hierarchical, skipgram
 from tastemap.model import Model, SkipGram
 from tastemap.operators.pooling import pool
-from tests.helpers import assert_same_rows
+from tastemap.sources.scratch import materialize
+from tests.helpers import assert_same_rows, rows_of
 from tests.test_physical_plans import plan_of
 
 
@@ -22,3 +25,26 @@ def test_many_ratings_share_each_copy_of_a_factor(spark, tight_limits, monkeypat
     bought = spark.range(900).selectExpr("id DIV 30 AS user_id", "id % 30 AS product_id")
     users, products = factorization.factorize(bought, factors=2, iterations=1)
     assert users.count() == products.count() == 30 and max(copies) <= 4 * 30
+
+
+@pytest.fixture
+def sentences(spark):
+    products = "transform(sequence(1, 10), place -> pmod(xxhash64(id, place), 20)) AS products"
+    return materialize(spark.range(40 * spark.sparkContext.defaultParallelism).selectExpr(products))
+
+
+@pytest.fixture
+def moves(monkeypatch):
+    """The table of moves of each training step."""
+    seen, learn = [], descent._learn
+    monkeypatch.setattr(descent, "_learn", lambda *given: seen.append(learn(*given)) or seen[-1])
+    return seen
+
+
+@pytest.mark.parametrize("trainer", [skipgram, hierarchical], ids=["sampling", "tree"])
+def test_bundled_shards_exchange_fewer_vectors_and_learn_the_same(sentences, moves, monkeypatch, trainer):
+    monkeypatch.setattr(descent, "_MAX_STEPS", 1)
+    bundled = rows_of(trainer.fit(sentences, SkipGram(shard_purchases=100)).vectors)
+    monkeypatch.setattr(descent, "_MAX_BUNDLE_SHARDS", 1)
+    assert_same_rows(trainer.fit(sentences, SkipGram(shard_purchases=100)).vectors, bundled)
+    assert 3 * moves[0].count() < moves[1].count()
