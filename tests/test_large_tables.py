@@ -1,7 +1,9 @@
 """The ways that large tables take give the plain results, and move or hold no more than they need."""
 
+import numpy as np
 import pytest
 
+from tastemap.kernels import skipgram as kernel
 from tastemap.learning import descent, factorization, hierarchical, skipgram
 from tastemap.model import Model, SkipGram
 from tastemap.operators.pooling import pool
@@ -48,3 +50,11 @@ def test_bundled_shards_exchange_fewer_vectors_and_learn_the_same(sentences, mov
     monkeypatch.setattr(descent, "_MAX_BUNDLE_SHARDS", 1)
     assert_same_rows(trainer.fit(sentences, SkipGram(shard_purchases=100)).vectors, bundled)
     assert 3 * moves[0].count() < moves[1].count()
+
+
+def test_the_rate_of_a_repeated_row_is_capped_without_sorting_the_batch(monkeypatch):
+    own = kernel._Copy(kernel.Step(5, 5, 0.25, 0.25, 0.5, 0, 1.0), np.arange(3), np.zeros((3, 2), np.float32))
+    monkeypatch.delattr(np, "unique")
+    for rows in ([2], [0, 2, 0, 0, 0], [0]):
+        own.add(np.array(rows), np.float32([[1, 2]] * len(rows)), rate=0.25)
+    assert own.vectors.tolist() == [[0.75, 1.5], [0, 0], [0.5, 1]]
