@@ -1,6 +1,7 @@
 """The ways that large tables take give the plain results, and move or hold no more than they need."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tastemap.kernels import skipgram as kernel
@@ -58,3 +59,9 @@ def test_the_rate_of_a_repeated_row_is_capped_without_sorting_the_batch(monkeypa
     for rows in ([2], [0, 2, 0, 0, 0], [0]):
         own.add(np.array(rows), np.float32([[1, 2]] * len(rows)), rate=0.25)
     assert own.vectors.tolist() == [[0.75, 1.5], [0, 0], [0.5, 1]]
+
+
+@pytest.mark.parametrize(("leaves", "nodes"), [([2, 6, 14, 30, 31], [1, 3, 7, 15]), ([1], [])])
+def test_each_node_above_a_bundle_is_listed_once(leaves, nodes):
+    above = kernel.nodes_above(pa.table({"bundle": [0] * len(leaves), "leaf": leaves}))
+    assert sorted(above["id"].to_pylist()) == nodes
