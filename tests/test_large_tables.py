@@ -65,3 +65,11 @@ def test_the_rate_of_a_repeated_row_is_capped_without_sorting_the_batch(monkeypa
 def test_each_node_above_a_bundle_is_listed_once(leaves, nodes):
     above = kernel.nodes_above(pa.table({"bundle": [0] * len(leaves), "leaf": leaves}))
     assert sorted(above["id"].to_pylist()) == nodes
+
+
+@pytest.mark.parametrize("trainer", [skipgram, hierarchical], ids=["sampling", "tree"])
+def test_no_training_step_sends_the_model_through_the_driver(sentences, monkeypatch, trainer):
+    steps = []
+    monkeypatch.setattr(descent, "materialize", lambda weights: steps.append(weights) or materialize(weights))
+    trainer.fit(sentences)
+    assert steps[0].collect() and "Broadcast" not in plan_of(steps[0])
