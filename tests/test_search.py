@@ -172,3 +172,21 @@ def test_scores_too_close_for_single_precision_are_told_apart():
     ids, items, queries = np.arange(3_000), 1 + random.normal(size=(3_000, 16)) / 1e9, random.normal(size=(30, 16))
     matches = ItemIndex(ids, items).search(queries, Bar.lowest(Wanted(10, None), len(queries)), *NO_BANS)
     assert_same_rows(as_rows(matches), brute_force(queries, ids, items, 10, None))
+
+
+def test_shelves_that_fit_a_task_are_searched_without_merging_lists(spark):
+    random = np.random.default_rng(3)
+    ids, items, queries = np.arange(140), unit(random.normal(size=(140, 3))), unit(random.normal(size=(20, 3)))
+    shelved = table(spark, "item", ids, items).selectExpr("*", "string(least(item DIV 20, 4)) AS aisle")
+    asking, banned = table(spark, "query", range(20), queries), [(3, item) for item in range(1, 139)]
+    with settings_changed(spark, {limits.INDEX_ROWS.setting: 45}):
+        small, mixed = (VectorSearch(rows, "item", shelf="aisle") for rows in (shelved.where("item < 80"), shelved))
+        assert "Window" not in small.top(asking, "query", 3)._jdf.queryExecution().executedPlan().toString()
+        found = mixed.top(asking, "query", 3, excluded=spark.createDataFrame(banned, ["query", "item"]))
+        assert mixed.top(asking.limit(0), "query", 3).isEmpty()
+    expected = [
+        (row, str(aisle), *match)
+        for aisle, own in enumerate(np.split(ids, [20, 40, 60, 80]))
+        for row, *match in brute_force(queries, own, items[own], 3, banned=banned)
+    ]
+    assert_same_rows(found, expected)
