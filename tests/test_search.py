@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tastemap import limits
 from tastemap.kernels.matching import Bar, ItemIndex, Wanted
-from tastemap.kernels.search_tasks import further_probes
+from tastemap.kernels.search_tasks import further_probes, search_shelves, search_tile
 from tastemap.operators import search
 from tastemap.operators.search import VectorSearch
 from tests.helpers import assert_same_rows, settings_changed
@@ -190,3 +190,12 @@ def test_shelves_that_fit_a_task_are_searched_without_merging_lists(spark):
         for row, *match in brute_force(queries, own, items[own], 3, banned=banned)
     ]
     assert_same_rows(found, expected)
+
+
+def test_long_lists_are_searched_for_fewer_queries_at_a_time(monkeypatch):
+    vectors, sizes, run = unit(np.random.default_rng(0).normal(size=(3_000, 3))).tolist(), [], ItemIndex.search
+    monkeypatch.setattr(ItemIndex, "search", lambda *given: sizes.append(len(given[1])) or run(*given))
+    queries = pa.table({"query_id": range(3_000), "vector": vectors, "banned": pa.nulls(3_000, pa.list_(pa.int64()))})
+    items = pa.table({"item_id": range(300), "shelf": [""] * 300, "vector": vectors[:300]})
+    assert len(search_tile(search_shelves, Wanted(250, 6), queries, items)) == 3_000 * 250
+    assert sizes == [1_000] * 3
