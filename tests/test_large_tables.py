@@ -7,6 +7,7 @@ import pytest
 from tastemap.kernels import skipgram as kernel
 from tastemap.learning import descent, factorization, hierarchical, skipgram
 from tastemap.model import Model, SkipGram
+from tastemap.operators.histories import hold_out_last
 from tastemap.operators.pooling import pool
 from tastemap.sources.scratch import materialize
 from tests.helpers import assert_same_rows, rows_of
@@ -73,3 +74,17 @@ def test_no_training_step_sends_the_model_through_the_driver(sentences, monkeypa
     monkeypatch.setattr(descent, "materialize", lambda weights: steps.append(weights) or materialize(weights))
     trainer.fit(sentences)
     assert steps[0].collect() and "Broadcast" not in plan_of(steps[0])
+
+
+@pytest.fixture
+def purchases(spark):
+    """User 0 buys once, user 1 twice, and user 2 all the rest."""
+    user, time = "least((id + 1) DIV 2, 2) AS user_id", "'2024-01-01 00:00:00' AS timestamp"
+    return spark.range(500).selectExpr("id AS transaction_id", "id % 9 AS product_id", user, time)
+
+
+def test_only_the_ends_of_histories_are_joined_to_hold_out_the_last(purchases, tight_limits):
+    remaining, held_out = hold_out_last(purchases)
+    assert_same_rows(held_out.select("user_id", "transaction_id", "train_purchases"), [(1, 2, 1), (2, 499, 496)])
+    assert_same_rows(remaining, purchases.where("transaction_id NOT IN (2, 499)"))
+    assert "Union" in plan_of(remaining).partition("Join")[0]

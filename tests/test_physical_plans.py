@@ -6,7 +6,7 @@ import pytest
 
 from tastemap.entities import TRANSACTIONS
 from tastemap.operators.messages import decode_purchases
-from tastemap.plans import quality, recommendations, sales, users
+from tastemap.plans import evaluation, quality, recommendations, sales, users
 from tastemap.sources.shop import Shop
 from tests.helpers import settings_changed
 
@@ -47,3 +47,7 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, small_dir):
 @pytest.mark.parametrize("job", [users.pool_user_vectors, quality.orphan_purchases, sales.segment_bestsellers])
 def test_a_table_above_the_threshold_is_not_broadcast(spark, small_dir, tight_limits, job):
     assert not re.search("Broadcast|Cartesian", plan_of(job(spark, small_dir)))
+
+
+def test_the_users_lists_are_not_broadcast_to_be_scored(spark, small_dir):
+    assert "BroadcastHashJoin [user_id" not in plan_of(evaluation.evaluate_stored_model(spark, small_dir))
