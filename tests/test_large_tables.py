@@ -7,10 +7,10 @@ import pytest
 from tastemap.kernels import skipgram as kernel
 from tastemap.learning import descent, factorization, hierarchical, skipgram
 from tastemap.model import Model, SkipGram
-from tastemap.operators.histories import hold_out_last
+from tastemap.operators.histories import history_parts, hold_out_last
 from tastemap.operators.pooling import pool
 from tastemap.sources.scratch import materialize
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, settings_changed
 from tests.test_physical_plans import plan_of
 
 
@@ -88,3 +88,11 @@ def test_only_the_ends_of_histories_are_joined_to_hold_out_the_last(purchases, t
     assert_same_rows(held_out.select("user_id", "transaction_id", "train_purchases"), [(1, 2, 1), (2, 499, 496)])
     assert_same_rows(remaining, purchases.where("transaction_id NOT IN (2, 499)"))
     assert "Union" in plan_of(remaining).partition("Join")[0]
+
+
+def test_long_histories_are_numbered_by_runs_that_need_not_end_with_a_part(spark, purchases, tight_limits):
+    with settings_changed(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 17}):
+        parts = history_parts(purchases, length=7, entry="transaction_id")
+    longest = [(2, part, list(range(start, min(start + 7, 500)))) for part, start in enumerate(range(3, 500, 7))]
+    assert_same_rows(parts, [(0, 0, [0]), (1, 0, [1, 2]), *longest])
+    assert "Range (" not in plan_of(parts)
