@@ -1,5 +1,7 @@
 """The ways that large tables take give the plain results, and move or hold no more than they need."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from tastemap.kernels import skipgram as kernel
 from tastemap.learning import descent, factorization, hierarchical, skipgram
 from tastemap.model import Model, SkipGram
+from tastemap.operators.evaluation import daily_coverage
 from tastemap.operators.histories import history_parts, hold_out_last
 from tastemap.operators.pooling import pool
 from tastemap.sources.scratch import materialize
@@ -96,3 +99,10 @@ def test_long_histories_are_numbered_by_runs_that_need_not_end_with_a_part(spark
     longest = [(2, part, list(range(start, min(start + 7, 500)))) for part, start in enumerate(range(3, 500, 7))]
     assert_same_rows(parts, [(0, 0, [0]), (1, 0, [1, 2]), *longest])
     assert "Range (" not in plan_of(parts)
+
+
+def test_daily_coverage_keeps_no_group_per_known_product(spark, purchases, any_limits):
+    model = Model(spark.range(7).toDF("product_id"), SkipGram())
+    coverage = daily_coverage(purchases, model, spark.range(2).toDF("user_id"))
+    assert_same_rows(coverage, [("2024-01-01", 500, 390, 3, 2, 3 / 500)])
+    assert not re.search(r"keys=\[[^]]*product_id", plan_of(coverage))
