@@ -58,7 +58,7 @@ def test_bundled_shards_exchange_fewer_vectors_and_learn_the_same(sentences, mov
 
 
 def test_the_rate_of_a_repeated_row_is_capped_without_sorting_the_batch(monkeypatch):
-    own = kernel._Copy(kernel.Step(5, 5, 0.25, 0.25, 0.5, 0, 1.0), np.arange(3), np.zeros((3, 2), np.float32))
+    own = kernel._Copy(kernel.Step(5, 5, 0.25, 0.25, 0.5, 0), np.arange(3), np.zeros((3, 2), np.float32))
     monkeypatch.delattr(np, "unique")
     for rows in ([2], [0, 2, 0, 0, 0], [0]):
         own.add(np.array(rows), np.float32([[1, 2]] * len(rows)), rate=0.25)
