@@ -5,13 +5,15 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tastemap.kernels import skipgram as kernel
 from tastemap.learning import descent, factorization, hierarchical, skipgram
 from tastemap.model import Model, SkipGram
 from tastemap.operators.evaluation import daily_coverage
-from tastemap.operators.histories import history_parts, hold_out_last
+from tastemap.operators.histories import history_parts, hold_out_last, sorted_histories
 from tastemap.operators.pooling import pool
+from tastemap.plans.evaluation import evaluate_trained_model
 from tastemap.sources.scratch import materialize
 from tests.helpers import assert_same_rows, rows_of, settings_changed
 from tests.test_physical_plans import plan_of
@@ -101,6 +103,32 @@ def test_long_histories_are_numbered_by_runs_that_need_not_end_with_a_part(spark
     assert "Range (" not in plan_of(parts)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 17])
+def test_sorted_histories_lose_exactly_their_last_purchase(spark, any_limits, batch_rows):
+    lengths = {user: 1 + user % 9 for user in range(40)} | {2**60: 151}
+    histories = {user: [place * 7 % 11 for place in range(length)] for user, length in lengths.items()}
+    rows = [(at % 2, item, user, f"{at // 2:03}") for user, items in histories.items() for at, item in enumerate(items)]
+    bought = spark.createDataFrame(rows[::-1], ["transaction_id", "product_id", "user_id", "timestamp"])
+    with settings_changed(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        remaining, held_out = hold_out_last(sorted_histories(bought))
+    assert_same_rows(held_out, [(user, items[-1], len(items) - 1) for user, items in histories.items() if items[1:]])
+    kept = {user: items[:-1] or items for user, items in histories.items()}
+    parts = [(user, at // 3, items[at : at + 3]) for user, items in kept.items() for at in range(0, len(items), 3)]
+    assert_same_rows(history_parts(remaining, length=3), parts)
+    with pytest.raises(ValueError, match="only product_id"):
+        history_parts(remaining, entry="transaction_id")
+
+
+def test_evaluating_a_new_model_sorts_the_purchases_once_and_stores_no_copy(purchases, tmp_path, monkeypatch):
+    purchases.selectExpr("*", "1 AS quantity").write.parquet(str(tmp_path / "landed_transactions.parquet"))
+    stored, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given: stored.append(given[0]._df) or write(*given))
+    ranked = evaluate_trained_model(purchases.sparkSession, str(tmp_path))
+    assert_same_rows(ranked.drop("hit_rank"), [(1, 2, 1, True), (2, 4, 496, True)])
+    assert sum(bool(re.search(r"Sort \[.*timestamp", plan_of(table))) for table in stored) == 1
+    assert not any("timestamp" in table.columns for table in stored)
+
+
 def test_daily_coverage_keeps_no_group_per_known_product(spark, purchases, any_limits):
     model = Model(spark.range(7).toDF("product_id"), SkipGram())
     coverage = daily_coverage(purchases, model, spark.range(2).toDF("user_id"))
