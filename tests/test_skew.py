@@ -1,16 +1,18 @@
 """Hot keys are split over tasks, and the results are those of the plain join or window."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tastemap import limits
+from tastemap.entities import TRANSACTIONS
 from tastemap.operators import ordered
 from tastemap.operators.ordered import ordered_groups
 from tastemap.operators.skew import attach
+from tastemap.plans.sales import bought_together
 from tests.helpers import assert_same_rows, rows_of, settings_changed
 
 ROWS = 3_000
@@ -45,6 +47,28 @@ def test_preceding_values_reach_across_several_stretches(spark, rows, tight_limi
     assert_same_rows(found, rows.withColumn("before", F.collect_list("id").over(window)))
 
 
+@pytest.mark.parametrize("count", [2_000, 8_000])
+@pytest.mark.parametrize("key", ["id DIV 10", "IF(id % 5 = 0, -1, id DIV 10)"], ids=["even", "hot"])
+def test_a_task_that_lists_preceding_values_does_not_grow_with_the_table(spark, count, key):
+    table = spark.range(count).selectExpr(f"{key} AS key", "id")
+    with settings_changed(spark, {limits.GROUP_ROWS.setting: 2_000 // (2 * spark.sparkContext.defaultParallelism)}):
+        found = ordered_groups(table, ["key"], ["id"]).preceding("id", 5, "before").rows
+        tasks = Counter(task for task, _ in rows_of(found.select(F.spark_partition_id(), "before")))
+        assert tasks.total() == count and max(tasks.values()) <= 6 * limits.GROUP_ROWS.of(table)
+
+
+def test_partners_ignore_copies_and_incomplete_rows_however_histories_are_spread(spark, tmp_path, any_limits):
+    # Made-up transactions: a guest who alternates between two products, copies, a reused id, nulls and empty text.
+    guest = [(number, 1 + number % 2, 7, 1, "t") for number in range(1_000)]
+    odd = [(0, 3, 1, 1, ""), (0, 3, 1, 2, ""), (0, 1, 1, None, "t"), (0, 3, 1, 1, "u"), (0, 4, 2, 1, "t")]
+    incomplete = [(None, 5, 1, 1, "t"), (1, None, 1, 1, "t"), (1, 5, None, 1, "t"), (1, 5, 1, 1, None), (None,) * 5]
+    landed = spark.createDataFrame(guest * 2 + odd + incomplete, TRANSACTIONS.schema)
+    landed.write.parquet(str(tmp_path / "landed_transactions.parquet"))
+    met = 999 + 997 + 995
+    expected = [(1, 1, 2, met, met / (met + 2)), (1, 2, 3, 2, 2 / (met + 2)), (2, 1, 1, met, 1.0), (3, 1, 1, 2, 1.0)]
+    assert_same_rows(bought_together(spark, str(tmp_path)), expected)
+
+
 def test_parts_are_cut_by_position_in_the_whole_group(rows, any_limits):
     groups = defaultdict(list)
     for key, _, number, _ in sorted(rows_of(rows)):
