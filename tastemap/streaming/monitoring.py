Shuffle only the best changed counts in stream_trending_products

Symptom: stream_trending_products shuffles 108 MB for 30 MB of messages.
Evidence: Every changed count, 3.4 million rows and 38 MB, was shuffled to be merged with the stored leaders, although only ten per window can get into a list.
Fix: Cut the changed counts to the best of each window before merging them. Counts only grow, so the lists stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 914 -> 794 s, shuffle 1.24 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.63 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 470 -> 140 MB; at 6 GB of input CPU 4507 -> 3176 s, shuffle 6.35 -> 3.75 GB, spill 1.32 -> 0.00 GB, read 2.45 -> 3.42 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 1309 -> 302 MB; with hot keys, at 1 GB of input CPU 811 -> 704 s, shuffle 1.24 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.63 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 470 -> 140 MB.

@@ -49,12 +49,13 @@ def start_trends(transaction_messages: DataFrame, folder: str, every: str | None
     counts = timed(decode_purchases(transaction_messages)).select(window_start, "product_id")
     counts = counts.groupBy("window_start", "product_id").agg(F.count("*").alias("purchases"))
 
+    def best(products: DataFrame) -> DataFrame:
+        return top_per_group(products, ["window_start"], [F.desc("purchases"), "product_id"], k)
+
     def rerank(changed: DataFrame, delivery: Delivery) -> None:
-        # Counts only grow, so a product that neither leads nor has changed cannot get into a list.
-        leaders = table.read_keys(changed).drop("rank")
-        rivals = leaders.unionByName(changed).groupBy("window_start", "product_id")
-        rivals = rivals.agg(F.max("purchases").alias("purchases"))
-        table.upsert(top_per_group(rivals, ["window_start"], [F.desc("purchases"), "product_id"], k), delivery)
+        # Counts only grow, so a product that neither leads nor is among the best changed ones cannot get into a list.
+        rivals = table.read_keys(changed).unionByName(best(changed)).groupBy("window_start", "product_id")
+        table.upsert(best(rivals.agg(F.max("purchases").alias("purchases"))), delivery)
 
     return StreamJob(for_each_batch(counts, rerank, folder, every), table)
 

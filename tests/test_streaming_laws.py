@@ -30,6 +30,7 @@ from tastemap.streaming.runner import STATE_PARTITIONS
 from tastemap.streaming.serving import Recommender, start_serving
 from tests import odd_shop
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, settings_changed, sql_rows
+from tests.test_physical_plans import plan_of
 
 STREAMS = ["user_messages", "product_messages", "transaction_messages", "recommend_requests"]
 
@@ -130,6 +131,30 @@ def test_trends(play, shop):
     assert_matches_sql(trends, shop.folder, monitoring_sql.STREAM_TRENDING_PRODUCTS)
 
 
+def test_changed_counts_are_cut_to_the_best_before_they_are_shuffled(play, monkeypatch):
+    plans = []
+    monkeypatch.setattr(VersionedTable, "upsert", lambda _, rows, delivery: plans.append(plan_of(rows)))
+    play.buy((1, 1, "2024-04-01 10:00:00"))
+    monitoring.start_trends(play.live.message_stream(TRANSACTIONS), play.folder).finish()
+    assert "WindowGroupLimit" in plans[0].rpartition("Exchange")[2]
+
+
+def test_trend_leaders_are_overtaken_only_by_distinct_valid_purchases(play):
+    def assert_leaders(*leaders):
+        trends = monitoring.start_trends(play.live.message_stream(TRANSACTIONS), play.folder, k=2).finish()
+        starts = [datetime(2024, 4, 1, *start) for start in ((8, 30), (9, 0), (9, 30), (10, 0))]
+        assert_same_rows(trends, [(start, rank, *row) for start in starts for rank, row in enumerate(leaders, 1)])
+
+    time = "2024-04-01 10:00:00"
+    play.buy((None, 9, time), (1, None, time), (1, 9, None), (1, 9, ""), (1, 9, "2024-02-30 10:00:00"))
+    assert_leaders()
+    play.buy((1, 5, time), (2, 5, time), (3, 5, time), (1, 6, time), (1, 7, time), (1, 7, time))
+    assert_leaders((5, 3), (6, 1))
+    # Product 6 sells again but is passed by two others, of which only one wins the tie with the unchanged leader.
+    play.buy((2, 6, time), *((user, product, time) for user in (1, 2, 3) for product in (4, 7)))
+    assert_leaders((4, 3), (5, 3))
+
+
 def test_vocabulary_entries(play, shop):
     messages = play.live.message_stream(TRANSACTIONS)
     entries = play.shuffled(lambda: monitoring.start_vocabulary_watch(messages, shop.model, play.folder))
