@@ -7,13 +7,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tastemap.entities import TRANSACTIONS
 from tastemap.kernels import skipgram as kernel
 from tastemap.learning import descent, factorization, hierarchical, skipgram
 from tastemap.model import Model, SkipGram
+from tastemap.operators.cleaning import clean
 from tastemap.operators.evaluation import daily_coverage
 from tastemap.operators.histories import history_parts, hold_out_last, sorted_histories
 from tastemap.operators.pooling import pool
 from tastemap.plans.evaluation import evaluate_trained_model
+from tastemap.plans.training import train
 from tastemap.sources.scratch import materialize
 from tests.helpers import assert_same_rows, rows_of, settings_changed
 from tests.test_physical_plans import plan_of
@@ -129,6 +132,18 @@ def test_evaluating_a_new_model_sorts_the_purchases_once_and_stores_no_copy(purc
     assert not any("timestamp" in table.columns for table in stored)
 
 
+def test_training_pools_its_stored_histories_without_another_copy(spark, purchases, tight_limits):
+    # Made-up odd rows: reused ids, a product too rare for a vector, empty text and nulls.
+    odd = [(0, 99, 3, ""), (0, 1, 0, "t"), (None, 1, 4, "t"), (1, None, 4, "t"), (1, 1, None, "t"), (1, 1, 4, None)]
+    landed = purchases.union(purchases).union(spark.createDataFrame(odd, TRANSACTIONS.required_schema))
+    model, users = train(clean(landed, TRANSACTIONS))
+    assert "FlatMapCoGroupsInArrow" in plan_of(users.vectors)
+    assert set(users.vectors.inputFiles()) == {*users.histories.inputFiles(), *model.vectors.inputFiles()}
+    pooled = rows_of(users.vectors)
+    assert_same_rows([row[:3] for row in pooled], [(0, 2, 2), (1, 2, 2), (2, 497, 497), (3, 1, 0)])
+    assert_same_rows(pooled, pool(clean(landed, TRANSACTIONS), model))
+
+
 def test_daily_coverage_keeps_no_group_per_known_product(spark, purchases, any_limits):
     model = Model(spark.range(7).toDF("product_id"), SkipGram())
     coverage = daily_coverage(purchases, model, spark.range(2).toDF("user_id"))
