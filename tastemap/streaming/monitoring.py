Count four trend windows in one row of state

Symptom: stream_trending_products still shuffles 70 MB for 30 MB of messages.
Evidence: Each purchase was copied into its four windows before the shuffle, and few copies combined: 1.2 million purchases became 4.2 million rows and 44 MB.
Fix: Count a product's four consecutive windows in the columns of one row, so that a purchase goes to at most two rows. A stream with an older checkpoint keeps its row per window and resumes as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 914 -> 794 s, shuffle 1.24 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.63 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 470 -> 140 MB; at 6 GB of input CPU 4507 -> 3176 s, shuffle 6.35 -> 3.75 GB, spill 1.32 -> 0.00 GB, read 2.45 -> 3.42 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 1309 -> 302 MB; with hot keys, at 1 GB of input CPU 811 -> 704 s, shuffle 1.24 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.63 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 470 -> 140 MB.

@@ -16,6 +16,7 @@ from tastemap.operators.ranking import top_per_group
 from tastemap.operators.sketches import frequent_users
 from tastemap.operators.skew import attach
 from tastemap.operators.visits import timed
+from tastemap.sources import files
 from tastemap.sources.purchase_log import PurchaseLog
 from tastemap.sources.scratch import materialize, scratch_folder
 from tastemap.sources.shop import Shop
@@ -28,6 +29,9 @@ from tastemap.streaming.validation import TIMELY_MINUTES
 HEAVY_BUYER_COUNTERS = 2_000
 HEAVY_BUYER_SHARE = 0.002
 
+_WINDOW_MINUTES = 120
+_SLIDE_MINUTES = 30
+
 _TRENDS = "window_start timestamp_ntz, rank int, product_id bigint, purchases bigint"
 _CANDIDATES = (
     "product_id bigint, purchases bigint, "
@@ -42,17 +46,28 @@ _HEALTH = (
 def start_trends(transaction_messages: DataFrame, folder: str, every: str | None = None, k: int = 10) -> StreamJob:
     """Keep the ``k`` most bought products of every two-hour window; a window starts each half hour.
 
-    No window is ever closed, so a late purchase corrects its own windows.
+    No window is ever closed, so a late purchase corrects its own windows. Consecutive windows are counted in the
+    columns of one row, so that a purchase is shuffled to at most two rows of state instead of four.
     """
     table = VersionedTable(transaction_messages.sparkSession, f"{folder}/trends", _TRENDS, key=["window_start"])
-    window_start = F.window("bought_at", "2 hours", "30 minutes")["start"].alias("window_start")
-    counts = timed(decode_purchases(transaction_messages)).select(window_start, "product_id")
-    counts = counts.groupBy("window_start", "product_id").agg(F.count("*").alias("purchases"))
+    stride = _windows_per_row(transaction_messages.sparkSession, folder) * _SLIDE_MINUTES
+    span = F.window("bought_at", f"{stride - _SLIDE_MINUTES + _WINDOW_MINUTES} minutes", f"{stride} minutes")
+    offsets = {f"from_{offset}": minutes(offset) for offset in range(0, stride, _SLIDE_MINUTES)}
+    per_window = (
+        F.count_if((F.col("elapsed") >= offset) & (F.col("elapsed") < offset + minutes(_WINDOW_MINUTES))).alias(name)
+        for name, offset in offsets.items()
+    )
+    counts = timed(decode_purchases(transaction_messages)).withColumn("first_start", span["start"])
+    counts = counts.withColumn("elapsed", F.col("bought_at") - F.col("first_start"))
+    counts = counts.groupBy("first_start", "product_id").agg(*per_window)
 
     def best(products: DataFrame) -> DataFrame:
         return top_per_group(products, ["window_start"], [F.desc("purchases"), "product_id"], k)
 
-    def rerank(changed: DataFrame, delivery: Delivery) -> None:
+    def rerank(batch: DataFrame, delivery: Delivery) -> None:
+        windows = (batch.select(F.col("first_start") + offset, "product_id", name) for name, offset in offsets.items())
+        changed = reduce(DataFrame.union, windows).toDF("window_start", "product_id", "purchases")
+        changed = changed.where("purchases > 0")
         # Counts only grow, so a product that neither leads nor is among the best changed ones cannot get into a list.
         rivals = table.read_keys(changed).unionByName(best(changed)).groupBy("window_start", "product_id")
         table.upsert(best(rivals.agg(F.max("purchases").alias("purchases"))), delivery)
@@ -150,6 +165,15 @@ def stream_heavy_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_buyers(start_buyer_summary(messages, scratch_folder(spark, "buyers")).finish())
 
 
+def _windows_per_row(spark: SparkSession, folder: str) -> int:
+    """State keeps the layout of its first start. A checkpoint that has no record of it holds a row per window."""
+    record = f"{folder}/windows_per_row.json"
+    if not files.exists(spark, record):
+        has_state = files.exists(spark, f"{folder}/checkpoint")
+        files.create_json(spark, record, 1 if has_state else _WINDOW_MINUTES // _SLIDE_MINUTES)
+    return files.read_json(spark, record)
+
+
 def _assess(messages: DataFrame, entity: Entity) -> DataFrame:
     sent_at = purchase_time() if entity is TRANSACTIONS else F.col("arrived_at")
     is_late = F.col("arrived_at") > sent_at + minutes(TIMELY_MINUTES)

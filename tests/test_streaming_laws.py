@@ -6,10 +6,13 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastemap.entities import ENTITIES, PURCHASE, TRANSACTIONS, USERS
 from tastemap.functions.vectors import components
 from tastemap.model import Model, Release, SkipGram
+from tastemap.operators.messages import decode_purchases
+from tastemap.operators.visits import timed
 from tastemap.plans.common_sql import DECODED, NEW_PURCHASES, REQUESTS, closest
 from tastemap.sources.models import ModelStore
 from tastemap.sources.shop import Shop
@@ -26,7 +29,7 @@ from tastemap.streaming import (
     visits,
     visits_sql,
 )
-from tastemap.streaming.runner import STATE_PARTITIONS
+from tastemap.streaming.runner import STATE_PARTITIONS, for_each_batch
 from tastemap.streaming.serving import Recommender, start_serving
 from tests import odd_shop
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, settings_changed, sql_rows
@@ -65,6 +68,11 @@ class Playback:
         return result
 
 
+def counts_per_window(messages):
+    start = F.window("bought_at", "2 hours", "30 minutes")["start"].alias("window_start")
+    return timed(decode_purchases(messages)).select(start, "product_id").groupBy("window_start", "product_id").count()
+
+
 @pytest.fixture(params=["usual_limits", pytest.param("tight_limits", marks=pytest.mark.thorough)])
 def play(request, spark, tmp_path):
     if request.param == "tight_limits":
@@ -139,6 +147,27 @@ def test_changed_counts_are_cut_to_the_best_before_they_are_shuffled(play, monke
     assert "WindowGroupLimit" in plans[0].rpartition("Exchange")[2]
 
 
+def test_a_purchase_reaches_its_four_windows_through_at_most_two_rows_of_state(spark, play):
+    edges = ["2024-04-01 10:00:00", "2024-04-01 11:29:59", "2024-04-01 11:30:00", "1969-12-31 22:59:59"]
+    near_clock_changes = ["2024-04-07 04:10:00", "2024-09-29 03:10:00", "2024-09-29 04:10:00"]
+    times = edges + near_clock_changes
+    play.buy(*((1, product, time) for product, time in enumerate(times)))
+    with settings_changed(spark, {"spark.sql.codegen.fallback": False}):
+        job = monitoring.start_trends(play.live.message_stream(TRANSACTIONS), play.folder)
+        assert_same_rows(job.finish().drop("rank"), counts_per_window(play.live.messages(TRANSACTIONS)))
+    updated = {state.operatorName: state.numRowsUpdated for state in job.query.recentProgress[0].stateOperators}
+    assert 0 < updated["stateStoreSave"] <= 2 * len(times)
+
+
+def test_trends_resume_from_state_with_a_row_per_window(play):
+    messages, time = play.live.message_stream(TRANSACTIONS), "2024-04-01 10:00:00"
+    play.buy((1, 1, time), (2, 1, time))
+    for_each_batch(counts_per_window(messages), lambda *_: None, play.folder, None).awaitTermination()
+    for user in (3, 4):
+        play.buy((1, 1, time), (user, 1, time))
+        assert_same_rows(monitoring.start_trends(messages, play.folder).finish().select("purchases"), [(user,)] * 4)
+
+
 def test_trend_leaders_are_overtaken_only_by_distinct_valid_purchases(play):
     def assert_leaders(*leaders):
         trends = monitoring.start_trends(play.live.message_stream(TRANSACTIONS), play.folder, k=2).finish()
